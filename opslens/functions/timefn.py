@@ -50,6 +50,16 @@ def floor_minute(seconds: Column) -> Column:
     return seconds - F.pmod(seconds, F.lit(60))
 
 
+def let(value: Column, body) -> Column:
+    """Bind ``value`` once and evaluate ``body(value)``.
+
+    Catalyst would otherwise copy a shared sub-expression into every place
+    that reads it (including pushed-down filters); a one-element
+    ``transform`` gives it a single evaluation and keeps plans small.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def calendar_age(later: Column, earlier: Column) -> Column:
     """Calendar interval ``later - earlier`` of two ``timestamp_ntz`` wall times.
 
@@ -59,30 +69,41 @@ def calendar_age(later: Column, earlier: Column) -> Column:
     ``later`` precedes ``earlier`` the interval of the swapped pair is negated.
     Returns ``struct(years, months, days, hours, minutes, seconds)``.
     """
-    swap = later < earlier
-    hi = F.when(swap, earlier).otherwise(later)
-    lo = F.when(swap, later).otherwise(earlier)
-    sign = F.when(swap, F.lit(-1)).otherwise(F.lit(1))
-
     def tod(ts: Column) -> Column:
         return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
-    secs0 = tod(hi) - tod(lo)
-    day_borrow = F.when(secs0 < 0, 1).otherwise(0)
-    secs = secs0 + day_borrow * SECONDS_PER_DAY
-    days0 = F.dayofmonth(hi) - F.dayofmonth(lo) - day_borrow
-    month_len = F.dayofmonth(F.last_day(F.to_date(lo)))
-    month_borrow = F.when(days0 < 0, 1).otherwise(0)
-    days = days0 + month_borrow * month_len
-    months0 = F.month(hi) - F.month(lo) - month_borrow
-    year_borrow = F.when(months0 < 0, 1).otherwise(0)
-    months = months0 + year_borrow * 12
-    years = F.year(hi) - F.year(lo) - year_borrow
-    return F.struct(
-        (sign * years).alias("years"),
-        (sign * months).alias("months"),
-        (sign * days).alias("days"),
-        (sign * F.floor(secs / 3600)).cast("int").alias("hours"),
-        (sign * F.floor(F.pmod(secs, F.lit(3600)) / 60)).cast("int").alias("minutes"),
-        (sign * F.pmod(secs, F.lit(60))).cast("int").alias("seconds"),
-    )
+    def fields(p: Column) -> Column:
+        swap = p["a"] < p["b"]
+        hi = F.when(swap, p["b"]).otherwise(p["a"])
+        lo = F.when(swap, p["a"]).otherwise(p["b"])
+        return F.struct(
+            F.when(swap, F.lit(-1)).otherwise(F.lit(1)).alias("sign"),
+            F.year(hi).alias("hy"), F.month(hi).alias("hm"), F.dayofmonth(hi).alias("hd"),
+            tod(hi).alias("ht"),
+            F.year(lo).alias("ly"), F.month(lo).alias("lm"), F.dayofmonth(lo).alias("ld"),
+            tod(lo).alias("lt"), F.dayofmonth(F.last_day(F.to_date(lo))).alias("llen"))
+
+    def borrow(f: Column) -> Column:
+        secs0 = f["ht"] - f["lt"]
+        day_borrow = F.when(secs0 < 0, 1).otherwise(0)
+        days0 = f["hd"] - f["ld"] - day_borrow
+        return F.struct(f["sign"].alias("sign"), f["hy"].alias("hy"), f["ly"].alias("ly"),
+                        f["hm"].alias("hm"), f["lm"].alias("lm"), f["llen"].alias("llen"),
+                        (secs0 + day_borrow * SECONDS_PER_DAY).alias("secs"), days0.alias("days0"))
+
+    def parts(b: Column) -> Column:
+        month_borrow = F.when(b["days0"] < 0, 1).otherwise(0)
+        days = b["days0"] + month_borrow * b["llen"]
+        months0 = b["hm"] - b["lm"] - month_borrow
+        year_borrow = F.when(months0 < 0, 1).otherwise(0)
+        sign, secs = b["sign"], b["secs"]
+        return F.struct(
+            (sign * (b["hy"] - b["ly"] - year_borrow)).alias("years"),
+            (sign * (months0 + year_borrow * 12)).alias("months"),
+            (sign * days).alias("days"),
+            (sign * F.floor(secs / 3600)).cast("int").alias("hours"),
+            (sign * F.floor(F.pmod(secs, F.lit(3600)) / 60)).cast("int").alias("minutes"),
+            (sign * F.pmod(secs, F.lit(60))).cast("int").alias("seconds"))
+
+    pair = F.struct(later.alias("a"), earlier.alias("b"))
+    return let(let(let(pair, fields), borrow), parts)
