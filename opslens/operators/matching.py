@@ -57,24 +57,28 @@ def value_grams(value: Column) -> Column:
 
 
 def pattern_join(terms: DataFrame, entities: DataFrame, term_col: str = "term",
-                 mode_col: str = "mode", value_col: str = "value") -> DataFrame:
+                 mode_col: str = "mode", value_col: str = "value",
+                 keys: list[str] | None = None) -> DataFrame:
     """All (term row, entity row) pairs whose value matches the term under its mode.
 
-    ``terms`` and ``entities`` must not share column names other than none;
-    every term row is kept with each matching entity row exactly once.
+    ``keys`` are extra columns present on both sides that must be equal (for
+    example the entity kind and field a term applies to); apart from them
+    the two inputs must not share column names.  Each term row meets each
+    matching entity row exactly once.
     """
+    keys = list(keys or [])
     term, mode, value = F.col(term_col), F.col(mode_col), F.col(value_col)
     pred = match_predicate(value, term, mode)
 
-    exact_terms = terms.filter(mode == "exact")
-    exact = exact_terms.join(entities, exact_terms[term_col] == entities[value_col])
+    exact_terms = terms.filter(mode == "exact").withColumnRenamed(term_col, "_exact")
+    exact = (exact_terms.join(entities.withColumn("_exact", F.col(value_col)), keys + ["_exact"])
+             .withColumn(term_col, F.col("_exact")).drop("_exact"))
 
     fuzzy = terms.filter(mode != "exact").withColumn("_gram", term_gram(term))
     keyed = fuzzy.filter(F.col("_gram").isNotNull())
     short = fuzzy.filter(F.col("_gram").isNull()).drop("_gram")
 
-    ent_cols = entities.columns
-    indexed = entities.select(*ent_cols, F.explode(value_grams(value)).alias("_gram"))
-    by_gram = keyed.join(indexed, "_gram").filter(pred).drop("_gram")
-    by_loop = short.join(entities, pred)
-    return exact.unionByName(by_gram).unionByName(by_loop)
+    indexed = entities.select("*", F.explode(value_grams(value)).alias("_gram"))
+    by_gram = keyed.join(indexed, keys + ["_gram"]).filter(pred).drop("_gram")
+    by_rest = short.join(entities, keys).filter(pred) if keys else short.join(entities, pred)
+    return exact.unionByName(by_gram).unionByName(by_rest)
