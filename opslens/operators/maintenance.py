@@ -18,13 +18,14 @@ START_HORIZON_SECONDS = 1_209_600
 MAX_NAME_CHARS = 128
 
 
-def maintenance_periods(maintenances: DataFrame) -> DataFrame:
+def maintenance_periods(maintenances: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per maintenance and time period, with ``end_date = start_date + period``."""
+    carry = list(carry or [])
     return maintenances.select(
-        "maintenanceid", "name", "description", "maintenance_type",
+        "maintenanceid", "name", "description", "maintenance_type", *carry,
         F.explode("timeperiods").alias("tp")
     ).select(
-        "maintenanceid", "name", "description", "maintenance_type",
+        "maintenanceid", "name", "description", "maintenance_type", *carry,
         F.col("tp.timeperiodid").alias("timeperiodid"),
         F.col("tp.timeperiod_type").alias("timeperiod_type"),
         F.col("tp.start_date").alias("start_date"),
@@ -38,17 +39,20 @@ def _band(pct: Column) -> Column:
             .when(pct >= 40, "#EAB839").otherwise("green"))
 
 
-def maintenance_board(maintenances: DataFrame, as_of: int, tz: str,
+def maintenance_board(maintenances: DataFrame, as_of: int | Column, tz: str,
                       legacy: bool = False) -> DataFrame:
     """Current and upcoming periods with time left, percentage left and colour band.
 
     ``legacy=False`` counts true minutes and a true 14-day horizon.
     ``legacy=True`` reproduces the original dashboard formula: minutes from
     a calendar interval of wall times with 43,200 minutes a month and 1,140
-    a day, and a horizon on the interval's day and month parts.
+    a day, and a horizon on the interval's day and month parts.  ``as_of``
+    may be a column, so each snapshot row can carry its own board time.
     """
-    p = maintenance_periods(maintenances)
-    as_of_l = F.lit(as_of).cast("bigint")
+    maintenances = maintenances.withColumn(
+        "_as_of", (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("bigint"))
+    p = maintenance_periods(maintenances, carry=["_as_of"])
+    as_of_l = F.col("_as_of")
     p = p.filter((F.col("period") < MAX_PERIOD_SECONDS)
                  & (as_of_l < F.col("end_date") + END_GRACE_SECONDS))
     left = F.col("end_date") - as_of_l
