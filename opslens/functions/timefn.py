@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 SECONDS_PER_DAY = 86400
 
@@ -21,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def utc_wall(epoch: Column | str) -> Column:
     """UTC wall time of epoch seconds, as ``timestamp_ntz``."""
-    return F.timestamp_add("SECOND", _col(epoch), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _col(epoch), _epoch_ntz())
 
 
 def local_wall(epoch: Column | str, tz: str) -> Column:
@@ -42,7 +44,7 @@ def local_date(epoch: Column | str, tz: str) -> Column:
 def wall_to_epoch(wall_ntz: Column, tz: str) -> Column:
     """Epoch seconds of a wall time read in zone ``tz``."""
     utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), wall_ntz)
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, utc)
+    return F.timestamp_diff("SECOND", _epoch_ntz(), utc)
 
 
 def floor_minute(seconds: Column) -> Column:
