@@ -1,0 +1,15 @@
+"""Each job with reference SQL returns exactly the rows DuckDB computes from the same tables."""
+
+import pytest
+
+from opslens.jobs import catalogue
+from opslens.plans import sql as reference_sql
+import oracle
+
+JOBS = catalogue()
+
+
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_job_matches_reference_sql(spark, sf001, name):
+    problems = oracle.diff(JOBS[name](spark, sf001), reference_sql.load(name), sf001)
+    assert not problems, "\n".join(problems)
