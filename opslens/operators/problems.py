@@ -167,13 +167,17 @@ def problems_from_events(events: DataFrame,
     """
     ev = _chunked_trigger_events(events, chunk_seconds)
     rec = F.when(F.col("value") == 0, F.struct(*EVENT_ORDER))
-    following = (Window.partitionBy("objectid", "chunk").orderBy(*EVENT_ORDER)
-                 .rowsBetween(1, Window.unboundedFollowing))
+    # "Earliest recovery among the following rows" as a running min in reverse
+    # order: a frame growing from the partition start is evaluated incrementally,
+    # while a frame running to the partition end would be re-aggregated per row.
+    newest_first = [F.col(c).desc() for c in EVENT_ORDER]
+    following = (Window.partitionBy("objectid", "chunk").orderBy(*newest_first)
+                 .rowsBetween(Window.unboundedPreceding, -1))
     ev = ev.withColumn("next_rec", F.min(rec).over(following))
 
     chunk_first = ev.groupBy("objectid", "chunk").agg(F.min(rec).alias("first_rec"))
-    later = Window.partitionBy("objectid").orderBy("chunk").rowsBetween(
-        1, Window.unboundedFollowing)
+    later = Window.partitionBy("objectid").orderBy(F.col("chunk").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     chunk_after = chunk_first.select(
         "objectid", "chunk", F.min("first_rec").over(later).alias("after_rec"))
 
@@ -407,8 +411,11 @@ def event_load_split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(~F.col("severity").between(0, 5), F.lit("severity outside 0..5"))
               .when(~F.col("source").isin(0, 1, 2, 3), F.lit("unknown source")))
     tagged = events.withColumn("reason", reason)
+    # Range-partitioning on (date, eventid) puts each date in few tasks, splits a
+    # large date over several, and serves the dedup of copies in the same shuffle.
     clean = (tagged.filter(F.col("reason").isNull()).drop("reason")
-             .dropDuplicates(["eventid"])
-             .withColumn("event_date", utc_date("clock")))
+             .withColumn("event_date", utc_date("clock"))
+             .repartitionByRange("event_date", "eventid")
+             .dropDuplicates(["event_date", "eventid"]))
     quarantine = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["eventid"])
     return clean, quarantine

@@ -39,6 +39,12 @@ def report_csv_sink(report: DataFrame, path: str, columns: list[str] | None = No
     if columns:
         keep = list(columns) + [c for c in (partition_by or []) if c not in columns]
         report = report.select(*keep)
+    if partition_by:
+        # Rows of one folder meet in one task (range partitions), so each folder
+        # gets one file instead of one per task; an explicit partition count
+        # keeps the many folder writes spread over all cores.
+        parallelism = report.sparkSession.sparkContext.defaultParallelism
+        report = report.repartitionByRange(max(parallelism, 1), *partition_by)
     writer = (report.write.mode(mode)
               .option("sep", ";").option("header", True).option("quoteAll", True)
               .option("escape", '"').option("encoding", "UTF-8"))
