@@ -14,7 +14,7 @@ from opslens.session import fresh_path
 from opslens.sources.sinks import write_and_read, write_table
 from opslens.sources.tables import Tables
 
-# Board time of reference for the shipped snapshots: 2026-01-01 00:00 UTC.
+# Board time for the shipped snapshots: 2026-01-01 00:00 UTC.
 DEFAULT_AS_OF = 1767225600
 DEFAULT_TZ = "Europe/Moscow"
 # Group-name prefix that scopes the open-problem view.

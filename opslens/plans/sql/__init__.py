@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result plain SQL can state, one file per job.
+"""Independent SQL for the jobs whose result plain SQL can state, one file per job.
 
 Each file is independent DuckDB SQL over the snapshot tables registered as
 views under their table names; the test suite compares it with the Spark job.

@@ -52,7 +52,7 @@ def test_ldif_membership(spark):
     assert rows == {("G1", "a"), ("G1", "b"), ("g2", None)}
 
 
-def test_plan_of_the_reference_example(spark):
+def test_plan_of_the_worked_example(spark):
     desired = _desired(spark)
     groups, users = _snapshot(spark)
     current = d.current_memberships(groups)
