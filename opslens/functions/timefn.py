@@ -109,3 +109,21 @@ def calendar_age(later: Column, earlier: Column) -> Column:
 
     pair = F.struct(later.alias("a"), earlier.alias("b"))
     return let(let(let(pair, fields), borrow), parts)
+
+
+def duration_seconds(text: Column | str) -> Column:
+    """Seconds of a duration text such as ``1d;6h;30m``.
+
+    Parts are separated by ``;``; ``<n>d``, ``<n>h`` and ``<n>m`` add days,
+    hours and minutes, and any other part counts one hour.
+    """
+    parts = F.filter(F.split(F.trim(_col(text)), ";"), lambda p: F.trim(p) != "")
+
+    def seconds(p: Column) -> Column:
+        m = F.regexp_extract(F.trim(p), r"^(\d+)\s*([dhm])$", 0)
+        n = F.regexp_extract(F.trim(p), r"^(\d+)", 1).try_cast("bigint")
+        unit = F.lower(F.regexp_extract(F.trim(p), r"([dhmDHM])$", 1))
+        per = F.when(unit == "d", 86400).when(unit == "h", 3600).otherwise(60)
+        return F.when(m != "", n * per).otherwise(F.lit(3600).cast("bigint"))
+
+    return F.aggregate(F.transform(parts, seconds), F.lit(0).cast("bigint"), lambda a, x: a + x)

@@ -145,7 +145,7 @@ def apply_sync(current: DataFrame, groups: DataFrame, users: DataFrame,
     disabled = disable.select(F.lower("username").alias("luser"),
                               F.lower(F.lit(holding_group)).alias("lgroup"))
     created = create_users.select(F.lower("username").alias("luser"),
-                                  F.explode(F.transform("groups", F.lower)).alias("lgroup"))
+                                  F.explode(F.transform("groups", lambda x: F.lower(x))).alias("lgroup"))
     members = (keep.unionByName(drifted).unionByName(disabled).unionByName(created)
                .select(F.lower("lgroup").alias("lgroup"), "luser").distinct())
     group_names = (groups.select(F.lower("name").alias("lgroup"), F.col("name").alias("gname"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.text import clean_host_list, has_word_char
-from opslens.functions.timefn import let, local_date, wall_to_epoch
+from opslens.functions.timefn import duration_seconds, let, local_date, wall_to_epoch
 from opslens.operators.maintenance import MAX_NAME_CHARS, maintenance_periods
 from opslens.operators.matching import pattern_join
 from opslens.operators.topology import host_groups
@@ -235,11 +235,14 @@ def maintenance_apply(maintenances: DataFrame, plan: DataFrame) -> tuple[DataFra
     Creates sharing a name become one maintenance with their distinct
     periods; a create needs at least one host or group.  Updates append their
     period, replace the hosts when the plan supplies any, and extend
-    ``active_till`` to cover the new window.  ``noUpdate`` and ``ambiguous``
+    ``active_till`` to cover the new window.  A plan may give ``period_text``
+    (``1d;6h;30m``) instead of ``period``.  ``noUpdate`` and ``ambiguous``
     rows change nothing.  New ids are derived from the natural key (name,
     and name plus window for periods), so re-applying a plan is idempotent.
     Returns the next snapshot and the rejected plan rows.
     """
+    if "period_text" in plan.columns:
+        plan = plan.withColumn("period", F.coalesce("period", duration_seconds(F.col("period_text"))))
     creates = plan.filter(F.col("action") == "create")
     bad = creates.filter((F.size("hostids") == 0) & (F.size("groupids") == 0))
     creates = creates.join(bad.select("work_id"), "work_id", "left_anti")

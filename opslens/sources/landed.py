@@ -121,6 +121,32 @@ def ldap_toml_team_names(files: DataFrame) -> DataFrame:
     ).filter(F.col("team_name") != "")
 
 
+def ldap_toml_group_mappings(files: DataFrame) -> DataFrame:
+    """``(org_id, group_dn, group, org_role)`` per ``[[servers.group_mappings]]`` block."""
+    toml = files_where(files, pattern=r"^/etc/dashboards/org-\d+/ldap\.toml$")
+    blocks = toml.select(
+        F.regexp_extract("path", r"org-(\d+)/", 1).cast("bigint").alias("file_org"),
+        F.explode(F.split("content", r"\[\[servers\.group_mappings\]\]")).alias("block"))
+    dn = F.regexp_extract("block", r'(?im)^group_dn\s*=\s*"([^"]*)"', 1)
+    org = F.regexp_extract("block", r"(?im)^org_id\s*=\s*(\d+)", 1)
+    return blocks.select(
+        F.coalesce(F.nullif(org, F.lit("")).cast("bigint"), F.col("file_org")).alias("org_id"),
+        dn.alias("group_dn"), F.regexp_extract(dn, r"(?i)cn=([^,]*)", 1).alias("group"),
+        F.regexp_extract("block", r'(?im)^org_role\s*=\s*"([^"]*)"', 1).alias("org_role")
+    ).filter((F.col("group_dn") != "") & ~F.col("group_dn").contains("*"))
+
+
+def directory_accounts(records: DataFrame) -> DataFrame:
+    """``(user, display_name)`` of user entries: account name and the DN's first CN."""
+    rec = F.col("record")
+    users = records.select(
+        F.regexp_replace(_attr(rec, "sAMAccountName"), r"(?U)\s", "").alias("user"),
+        F.regexp_extract(_attr(rec, "dn"), r"(?i)CN=([^,]+)", 1).alias("display_name"),
+        F.exists(_attrs(rec, "objectClass"), lambda c: F.lower(c) == "group").alias("is_group"))
+    return users.filter(~F.col("is_group") & (F.col("user") != "")).select(
+        "user", "display_name").dropDuplicates(["user"])
+
+
 def dashboard_team_ingest(files: DataFrame) -> DataFrame:
     """One row per team element of archived team search responses."""
     arch = files_where(files, suffix="teams-search.json")
