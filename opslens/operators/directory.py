@@ -168,3 +168,38 @@ def teams_to_create(mapped: DataFrame, teams: DataFrame) -> DataFrame:
             .join(existing, ["org_id", "lname"], "left_anti")
             .groupBy("org_id", "lname").agg(F.min("team_name").alias("team_name"))
             .select("org_id", "team_name"))
+
+
+def dashboard_user_memberships(mappings: DataFrame, desired: DataFrame,
+                               teams: DataFrame) -> DataFrame:
+    """Dashboard organization and team memberships implied by directory group mappings.
+
+    Organization rows: each directory user in a mapped group gets the role of
+    the first matching group mapping of the organization's file.  A ``*``
+    mapping (every directory user) is one row with login ``*``; it applies to
+    users that no earlier group mapping matched.  Team rows: members of a
+    directory group belong to the organization's team of the same name,
+    ignoring case.  Columns: ``kind`` (org or team), ``org_id``, ``team_id``,
+    ``team_name``, ``login`` and ``role``.
+    """
+    members = desired.filter(F.col("user").isNotNull()).select(
+        F.lower("group").alias("lgroup"), F.col("user").alias("login")).distinct()
+    named = mappings.filter(F.col("group").isNotNull()).join(
+        members, F.lower(mappings["group"]) == members["lgroup"])
+    star = mappings.filter(F.col("group").isNull()).groupBy("org_id").agg(
+        F.min_by("org_role", "pos").alias("role"), F.min("pos").alias("star_pos"))
+    chosen = named.groupBy("org_id", F.lower("login").alias("llogin")).agg(
+        F.min_by(F.struct("pos", "login", "org_role"), "pos").alias("m"))
+    before_star = chosen.join(star.select("org_id", "star_pos"), "org_id", "left").filter(
+        F.col("star_pos").isNull() | (F.col("m.pos") < F.col("star_pos")))
+    null_team = [F.lit(None).cast("bigint").alias("team_id"), F.lit(None).cast("string").alias("team_name")]
+    org_rows = before_star.select(
+        F.lit("org").alias("kind"), "org_id", *null_team, F.col("m.login").alias("login"),
+        F.col("m.org_role").alias("role")).unionByName(star.select(
+            F.lit("org").alias("kind"), "org_id", *null_team, F.lit("*").alias("login"), "role"))
+    team_rows = (teams.select("org_id", "team_id", F.col("name").alias("team_name"),
+                              F.lower("name").alias("lgroup"))
+                 .join(members, "lgroup")
+                 .select(F.lit("team").alias("kind"), "org_id", "team_id", "team_name", "login",
+                         F.lit("Member").alias("role")).distinct())
+    return org_rows.unionByName(team_rows)

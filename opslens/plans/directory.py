@@ -115,3 +115,11 @@ def api_snapshot_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     write_table(errors, f"{out_dir}/errors")
     write_table(hosts, f"{out_dir}/hosts")
     return spark.read.parquet(f"{out_dir}/hosts")
+
+
+def dashboard_user_memberships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Organization roles and team memberships of directory users on the dashboard server."""
+    files = Tables(spark, base_dir).landed_files
+    return d.dashboard_user_memberships(landed.ldap_toml_group_mappings(files),
+                                        landed.directory_membership(landed.ldif_records(files)),
+                                        landed.dashboard_team_ingest(files))

@@ -122,18 +122,23 @@ def ldap_toml_team_names(files: DataFrame) -> DataFrame:
 
 
 def ldap_toml_group_mappings(files: DataFrame) -> DataFrame:
-    """``(org_id, group_dn, group, org_role)`` per ``[[servers.group_mappings]]`` block."""
+    """``(org_id, pos, group_dn, group, org_role)`` per ``[[servers.group_mappings]]`` block.
+
+    ``pos`` is the block's order in its file; a ``*`` DN (every directory
+    user) is kept with a null ``group``.
+    """
     toml = files_where(files, pattern=r"^/etc/dashboards/org-\d+/ldap\.toml$")
     blocks = toml.select(
         F.regexp_extract("path", r"org-(\d+)/", 1).cast("bigint").alias("file_org"),
-        F.explode(F.split("content", r"\[\[servers\.group_mappings\]\]")).alias("block"))
+        F.posexplode(F.split("content", r"\[\[servers\.group_mappings\]\]")).alias("pos", "block"))
     dn = F.regexp_extract("block", r'(?im)^group_dn\s*=\s*"([^"]*)"', 1)
     org = F.regexp_extract("block", r"(?im)^org_id\s*=\s*(\d+)", 1)
     return blocks.select(
         F.coalesce(F.nullif(org, F.lit("")).cast("bigint"), F.col("file_org")).alias("org_id"),
-        dn.alias("group_dn"), F.regexp_extract(dn, r"(?i)cn=([^,]*)", 1).alias("group"),
+        F.col("pos").cast("int").alias("pos"), dn.alias("group_dn"),
+        F.when(dn != "*", F.regexp_extract(dn, r"(?i)cn=([^,]*)", 1)).alias("group"),
         F.regexp_extract("block", r'(?im)^org_role\s*=\s*"([^"]*)"', 1).alias("org_role")
-    ).filter((F.col("group_dn") != "") & ~F.col("group_dn").contains("*"))
+    ).filter(F.col("group_dn") != "")
 
 
 def directory_accounts(records: DataFrame) -> DataFrame:

@@ -115,3 +115,19 @@ def test_api_archive_error_wins_and_invalid_json(spark):
         (1, 0, 10, None, 5)]
     assert {(r.file_id, r.code) for r in errors.collect()} == {(2, -1), (3, None)}
     assert errors.filter(F.col("file_id") == 3).count() == 1
+
+
+def test_dashboard_memberships_first_mapping_wins(spark):
+    toml = ('[[servers.group_mappings]]\ngroup_dn = "cn=G1,ou=Groups,dc=x"\norg_id = 3\norg_role = "Admin"\n\n'
+            '[[servers.group_mappings]]\ngroup_dn = "cn=g1,ou=Other,dc=x"\norg_id = 3\norg_role = "Viewer"\n\n'
+            '[[servers.group_mappings]]\ngroup_dn = "*"\norg_role = "Viewer"\n')
+    files = table(spark, "landed_files", [
+        dict(file_id=1, path="/etc/dashboards/org-3/ldap.toml", content=toml),
+        dict(file_id=2, path="/dumps/d.ldif", content=LDIF),
+        dict(file_id=3, path="/archive/dashboards/org-3/teams-search.json",
+             content='{"teams": [{"id": 9, "orgId": 3, "name": "g1", "email": "", "memberCount": 0}]}')])
+    rows = {(r.kind, r.org_id, r.team_id, r.login, r.role) for r in d.dashboard_user_memberships(
+        landed.ldap_toml_group_mappings(files), _desired(spark), landed.dashboard_team_ingest(files)).collect()}
+    assert rows == {("org", 3, None, "a", "Admin"), ("org", 3, None, "b", "Admin"),
+                    ("org", 3, None, "*", "Viewer"), ("team", 3, 9, "a", "Member"),
+                    ("team", 3, 9, "b", "Member")}
