@@ -69,11 +69,18 @@ def current_problems(events: DataFrame, triggers: DataFrame, items: DataFrame,
     """
     latest = latest_unacked_events(
         events.filter((F.col("source") == 0) & (F.col("object") == 0)))
-    relevant = triggers.join(latest.select(F.col("objectid").alias("triggerid")),
-                             "triggerid", "left_semi")
-    on_hosts = firing_trigger_hosts(relevant, items, hosts)
+    # The per-trigger aggregate is used once: it meets the firing triggers
+    # first, so only their function items are unnested and joined on.
+    firing = triggers.filter(F.col("value") == 1).select(
+        F.col("triggerid").alias("objectid"), F.col("functions.itemid").alias("itemids"))
+    monitored_names = hosts.filter(F.col("status") == 0).select("host")
+    on_hosts = (latest.join(firing, "objectid")
+                .select("*", F.explode(F.array_distinct("itemids")).alias("itemid"))
+                .join(items.select("itemid", "hostid"), "itemid")
+                .join(hosts.select("hostid", "host"), "hostid")
+                .join(monitored_names, "host", "left_semi"))
     age = F.lit(as_of).cast("bigint") - F.col("clock")
-    return (latest.join(on_hosts, latest["objectid"] == on_hosts["triggerid"])
+    return (on_hosts.withColumn("triggerid", F.col("objectid"))
             .select(
                 "host", "eventid", "triggerid",
                 decode("severity", SEVERITY_LABELS).alias("severity_label"),
@@ -121,17 +128,16 @@ def open_problems(problems: DataFrame, triggers: DataFrame, items: DataFrame,
     """
     candidates = problems.filter((F.col("r_clock") == 0) & (F.col("acknowledged") == 0))
     candidates = dependency_suppression(candidates, problems, triggers)
-    enabled = triggers.filter((F.col("value") == 1) & (F.col("status") == 0))
-    enabled = enabled.join(candidates.select(F.col("objectid").alias("triggerid")),
-                           "triggerid", "left_semi")
+    enabled = triggers.filter((F.col("value") == 1) & (F.col("status") == 0)).select(
+        F.col("triggerid").alias("objectid"), F.col("functions.itemid").alias("itemids"))
     scoped_hosts = hosts_in_group_pattern(hosts, prefixes).select(
         "hostid", "host", "maintenance_status")
-    on_hosts = (trigger_items(enabled)
+    on_hosts = (candidates.join(enabled, "objectid")
+                .select("*", F.explode(F.array_distinct("itemids")).alias("itemid"))
                 .join(items.filter(F.col("status") == 0).select("itemid", "hostid"), "itemid")
-                .join(scoped_hosts, "hostid")
-                .select("triggerid", "host", "maintenance_status").distinct())
+                .join(scoped_hosts, "hostid"))
     age = F.lit(as_of).cast("bigint") - F.col("clock")
-    return (candidates.join(on_hosts, candidates["objectid"] == on_hosts["triggerid"])
+    return (on_hosts
             .select(
                 "host", "eventid",
                 (F.col("maintenance_status") == 1).alias("in_maintenance"),
