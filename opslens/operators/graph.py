@@ -16,12 +16,16 @@ from opslens.operators.topology import dependency_edges
 from opslens.session import work_dir
 
 
-def dependency_closure(triggers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def dependency_closure(triggers: DataFrame, max_rounds: int = 10_000,
+                       consolidate_every: int = 8) -> DataFrame:
     """All ``(triggerid, upstream_id, hops)`` reachable by one or more edges.
 
     ``hops`` is the shortest path length; a trigger never lists itself, so a
     cycle would still terminate.  Upstream ids missing from ``triggers`` are
-    reported but have no edges of their own.
+    reported but have no edges of their own.  Each round's new pairs are
+    checkpointed; the pairs seen so far are the union of those checkpoints,
+    re-checkpointed as one table every ``consolidate_every`` rounds so the
+    plan stays small on long chains.
     """
     spark = triggers.sparkSession
     work_dir(spark)
@@ -29,8 +33,8 @@ def dependency_closure(triggers: DataFrame, max_rounds: int = 10_000) -> DataFra
     edges = edges.checkpoint()
     step = edges.select(F.col("triggerid").alias("via"), F.col("upstream_id").alias("next_id"))
 
-    closure = edges.withColumn("hops", F.lit(1))
-    frontier = closure
+    frontier = edges.withColumn("hops", F.lit(1))
+    seen = frontier
     hops = 1
     while hops < max_rounds:
         hops += 1
@@ -39,14 +43,16 @@ def dependency_closure(triggers: DataFrame, max_rounds: int = 10_000) -> DataFra
                     .select("triggerid", F.col("next_id").alias("upstream_id"))
                     .filter(F.col("triggerid") != F.col("upstream_id"))
                     .distinct()
-                    .join(closure.select("triggerid", "upstream_id"),
+                    .join(seen.select("triggerid", "upstream_id"),
                           ["triggerid", "upstream_id"], "left_anti")
                     .withColumn("hops", F.lit(hops)))
         frontier = extended.checkpoint()
         if frontier.isEmpty():
             break
-        closure = closure.unionByName(frontier).checkpoint()
-    return closure.select("triggerid", "upstream_id", F.col("hops").cast("int").alias("hops"))
+        seen = seen.unionByName(frontier)
+        if hops % consolidate_every == 0:
+            seen = seen.checkpoint()
+    return seen.select("triggerid", "upstream_id", F.col("hops").cast("int").alias("hops"))
 
 
 def root_cause_problems(problems: DataFrame, closure: DataFrame) -> DataFrame:

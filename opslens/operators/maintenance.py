@@ -112,18 +112,18 @@ def plan_name_pattern(plan_name: Column) -> Column:
 def maintenance_match(work: DataFrame, maintenances: DataFrame) -> DataFrame:
     """Maintenances whose name matches a work order's pattern, or whose description
     matches the pattern followed by ``*``.  One row per (work_id, maintenanceid)."""
-    terms = work.select("work_id", plan_name_pattern(F.col("plan_name")).alias("term"))
-    by_name = pattern_join(
-        terms.withColumn("mode", F.lit("wildcard")),
-        maintenances.select("maintenanceid", F.col("name").alias("value")))
-    by_desc = pattern_join(
-        terms.select("work_id", F.concat("term", F.lit("*")).alias("term"),
-                     F.lit("wildcard").alias("mode")),
-        maintenances.select("maintenanceid", F.col("description").alias("value")))
-    hits = (by_name.select("work_id", "maintenanceid", F.lit(1).alias("n"), F.lit(0).alias("d"))
-            .unionByName(by_desc.select("work_id", "maintenanceid", F.lit(0).alias("n"),
-                                        F.lit(1).alias("d"))))
-    agg = hits.groupBy("work_id", "maintenanceid").agg(F.max("n").alias("n"), F.max("d").alias("d"))
+    pattern = plan_name_pattern(F.col("plan_name"))
+    terms = work.select("work_id", F.inline(F.array(
+        F.struct(F.lit("name").alias("field"), pattern.alias("term")),
+        F.struct(F.lit("description").alias("field"), F.concat(pattern, F.lit("*")).alias("term"))
+    ))).withColumn("mode", F.lit("wildcard"))
+    values = maintenances.select("maintenanceid", F.inline(F.array(
+        F.struct(F.lit("name").alias("field"), F.col("name").alias("value")),
+        F.struct(F.lit("description").alias("field"), F.col("description").alias("value")))))
+    hits = pattern_join(terms, values, keys=["field"])
+    agg = hits.groupBy("work_id", "maintenanceid").agg(
+        F.max(F.when(F.col("field") == "name", 1).otherwise(0)).alias("n"),
+        F.max(F.when(F.col("field") == "description", 1).otherwise(0)).alias("d"))
     return agg.select(
         "work_id", "maintenanceid",
         F.when((F.col("n") == 1) & (F.col("d") == 1), "both")
