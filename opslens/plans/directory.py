@@ -76,10 +76,11 @@ def directory_sync_plan(spark: SparkSession, base_dir: str, run_id: int = 1,
                         audit_path: str | None = None) -> DataFrame:
     """Dry-run change log of one sync run, appended to an audit table keyed by run_id."""
     t = Tables(spark, base_dir)
-    _, _, groups, users, drift, disable = _plan_parts(t, gui_access, role_id, holding_group)
+    desired, _, groups, users, drift, disable = _plan_parts(t, gui_access, role_id, holding_group)
     log = d.sync_change_log(groups, users, drift, disable, run_id, holding_group)
     audit_path = audit_path or fresh_path(spark, "directory_sync_audit")
     write_table(log, audit_path, partition_by=["run_id"], mode="append")
+    desired.unpersist()
     written = spark.read.parquet(audit_path).filter(F.col("run_id") == run_id)
     return written.select(F.col("run_id").cast("bigint").alias("run_id"),
                           *[c for c in log.columns if c != "run_id"])
@@ -91,11 +92,12 @@ def directory_sync_apply(spark: SparkSession, base_dir: str,
                          out_path: str | None = None) -> DataFrame:
     """Apply the sync plan; write the resulting memberships to a new path."""
     t = Tables(spark, base_dir)
-    _, current, groups, users, drift, disable = _plan_parts(t, gui_access, role_id, holding_group)
+    desired, current, groups, users, drift, disable = _plan_parts(t, gui_access, role_id, holding_group)
     result = d.apply_sync(current, t.user_groups, t.access_users, groups, users, drift, disable,
                           holding_group)
     out_path = out_path or fresh_path(spark, "user_group_memberships_next")
     write_table(result, out_path)
+    desired.unpersist()
     return spark.read.parquet(out_path)
 
 

@@ -90,7 +90,6 @@ def _change_plan(spark: SparkSession, base_dir: str, work_date: str, as_of: int,
                  tz: str) -> tuple[DataFrame, DataFrame, Tables]:
     t = Tables(spark, base_dir)
     day_orders, _ = pw.planned_work_scan(t.work_orders, work_date)
-    day_orders = day_orders.persist()
     windows, rejected = pw.planned_work_windows(day_orders, as_of, tz)
     targets = pw.planned_work_targets(day_orders, t.hosts)
     matches = mops.maintenance_match(day_orders.filter(has_word_char("plan_name")),
@@ -114,9 +113,15 @@ def planned_work_change_plan(spark: SparkSession, base_dir: str,
 def maintenance_apply(spark: SparkSession, base_dir: str, work_date: str = DEFAULT_WORK_DATE,
                       as_of: int = DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
                       out_path: str | None = None) -> DataFrame:
-    """Apply the day's change plan and write the next maintenance snapshot to a new path."""
-    plan, _, t = _change_plan(spark, base_dir, work_date, as_of, tz)
-    next_snapshot, _ = pw.maintenance_apply(t.maintenances, plan)
+    """Apply the day's change plan and write the next maintenance snapshot to a new path.
+
+    The dry-run plan is written first and the stored plan is applied, so the
+    plan is computed once and the applied plan is the one that was recorded.
+    """
     out_path = out_path or fresh_path(spark, "maintenances_next")
+    plan = planned_work_change_plan(spark, base_dir, work_date, as_of, tz,
+                                    out_path=f"{out_path}_plan")
+    next_snapshot, rejected = pw.maintenance_apply(Tables(spark, base_dir).maintenances, plan)
+    write_table(rejected, f"{out_path}_rejects")
     write_table(next_snapshot, out_path)
     return spark.read.parquet(out_path)
