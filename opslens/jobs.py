@@ -5,6 +5,8 @@ Run a job over a snapshot folder and write its result as a Parquet table::
     spark-submit -m opslens current_problems /data/snapshot --out /warehouse/board
     python -m opslens directory_sync_plan /data/snapshot --param run_id=42 \\
         --param audit_path=/warehouse/sync_audit
+    python -m opslens entity_upsert /data/snapshot --param table=access_users \\
+        --param key=userid --param changes_path=/landing/user_changes
 
 ``--param name=value`` passes keyword arguments to the job (integers are
 converted).  Streaming jobs accept ``--param processing_time="5 minutes"`` to
@@ -18,9 +20,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.plans import directory, inventory, maintenance, problems, streams, templates
+from opslens.plans import changes, directory, inventory, maintenance, problems, streams, templates
 
-_MODULES = [problems, maintenance, inventory, directory, templates, streams]
+_MODULES = [problems, maintenance, inventory, directory, templates, streams, changes]
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
