@@ -2,14 +2,15 @@
 
 Run a job over a snapshot folder and write its result as a Parquet table::
 
-    spark-submit -m opslens current_problems /data/snapshot --out /warehouse/board
+    python -m opslens current_problems /data/snapshot --out /warehouse/board
     python -m opslens directory_sync_plan /data/snapshot --param run_id=42 \\
         --param audit_path=/warehouse/sync_audit
     python -m opslens entity_upsert /data/snapshot --param table=access_users \\
         --param key=userid --param changes_path=/landing/user_changes
 
-``--param name=value`` passes keyword arguments to the job (integers are
-converted).  Streaming jobs accept ``--param processing_time="5 minutes"`` to
+On a cluster, ship the package with ``--py-files`` and submit a two-line
+driver that calls ``opslens.jobs.main()``.  ``--param name=value`` passes
+keyword arguments to the job (integers are converted).  Streaming jobs accept ``--param processing_time="5 minutes"`` to
 keep running instead of stopping once everything landed is processed.
 """
 
