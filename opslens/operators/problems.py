@@ -22,7 +22,9 @@ from opslens.operators.topology import (dependency_edges, host_groups, trigger_e
 EVENT_ORDER = ["clock", "ns", "eventid"]
 
 # Chunk length for ordered per-trigger scans; divides a day so chunks nest in UTC days.
-DEFAULT_CHUNK_SECONDS = 3600
+# One minute: even a trigger holding a third of a 100 TB log over three months puts
+# only ~250 MB in one chunk, while the per-chunk summary stays one row per active minute.
+DEFAULT_CHUNK_SECONDS = 60
 
 
 def latest_event_per_trigger(events: DataFrame) -> DataFrame:
