@@ -427,3 +427,24 @@ def event_load_split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
              .dropDuplicates(["event_date", "eventid"]))
     quarantine = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["eventid"])
     return clean, quarantine
+
+
+def problems_by_template(problems: DataFrame, triggers: DataFrame, items: DataFrame,
+                         hosts: DataFrame) -> DataFrame:
+    """Problems per originating template: the host of the parent trigger each problem's
+    trigger was inherited from, with the distinct inheriting triggers and hosts involved."""
+    parents = triggers.filter(F.col("templateid").isNotNull()).select(
+        F.col("triggerid").alias("objectid"), F.col("templateid").alias("parentid"))
+    origin = trigger_hosts(triggers, items).select(
+        F.col("triggerid").alias("parentid"), F.col("hostid").alias("template_hostid"))
+    inherited = problems.select("eventid", "objectid").join(parents, "objectid") \
+        .join(origin, "parentid")
+    on_hosts = trigger_hosts(triggers, items).select(
+        F.col("triggerid").alias("objectid"), "hostid")
+    counted = inherited.join(on_hosts, "objectid", "left").groupBy("template_hostid").agg(
+        F.countDistinct("eventid").alias("problems"),
+        F.countDistinct("objectid").alias("triggers"),
+        F.countDistinct("hostid").alias("hosts"))
+    return counted.join(hosts.select(F.col("hostid").alias("template_hostid"),
+                                     F.col("host").alias("template")), "template_hostid", "left") \
+        .select("template_hostid", "template", "problems", "triggers", "hosts")

@@ -125,3 +125,13 @@ def maintenance_apply(spark: SparkSession, base_dir: str, work_date: str = DEFAU
     write_table(rejected, f"{out_path}_rejects")
     write_table(next_snapshot, out_path)
     return spark.read.parquet(out_path)
+
+
+def planned_work_uncovered(spark: SparkSession, base_dir: str, as_of: int = DEFAULT_AS_OF,
+                           tz: str = DEFAULT_TZ) -> DataFrame:
+    """Planned work whose hosts no one-time maintenance period covers for the whole window."""
+    t = Tables(spark, base_dir)
+    orders = pw.readable(_orders(t))
+    windows, _ = pw.planned_work_windows(orders, as_of, tz)
+    targets = pw.planned_work_targets(orders, t.hosts)
+    return pw.planned_work_uncovered(windows, targets, t.maintenances, t.hosts)

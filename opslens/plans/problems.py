@@ -118,3 +118,9 @@ def trigger_state_merge(spark: SparkSession, base_dir: str,
     out_path = out_path or fresh_path(spark, "triggers_next")
     write_table(merged.drop("changed"), out_path)
     return merged.select("triggerid", "value", "lastchange", "changed")
+
+
+def problems_by_template(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which templates' inherited triggers raise the most problems."""
+    t = Tables(spark, base_dir)
+    return ops.problems_by_template(t.problems, t.triggers, t.host_items, t.hosts)

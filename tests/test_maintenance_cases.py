@@ -155,3 +155,17 @@ def test_week_grid_matches_calendar_days(spark, sf001):
 @pytest.mark.parametrize("legacy", [False, True])
 def test_board_runs_on_odd_rows(spark, odd, legacy):
     mops.maintenance_board(Tables(spark, odd).maintenances, msk(2026, 1, 1, 3), TZ, legacy).collect()
+
+
+def test_uncovered_planned_work(spark):
+    from builders import host
+    hosts = table(spark, "hosts", [host(1, "a", groups=[(7, "G")]), host(2, "b"), host(3, "c")])
+    m = table(spark, "maintenances", [
+        dict(maintenanceid=1, name="m", description="", maintenance_type=0, active_since=0, active_till=0,
+             tags_evaltype=0, hostids=[2], groupids=[7],
+             timeperiods=[dict(timeperiodid=1, timeperiod_type=0, start_date=100, period=100, every=1,
+                               month=0, dayofweek=0, day=0, start_time=0)])])
+    windows = spark.createDataFrame([(1, 120, 200), (2, 150, 250)], "work_id BIGINT, start_date BIGINT, end_date BIGINT")
+    targets = spark.createDataFrame([(1, [1, 2, 3]), (2, [1])], "work_id BIGINT, hostids ARRAY<BIGINT>")
+    rows = {(r.work_id, r.hostid) for r in pw.planned_work_uncovered(windows, targets, m, hosts).collect()}
+    assert rows == {(1, 3), (2, 1)}
