@@ -156,9 +156,13 @@ def apply_sync(current: DataFrame, groups: DataFrame, users: DataFrame,
                   .unionByName(create_users.select(F.lower("username").alias("luser"),
                                                    F.col("username").alias("uname")))
                   .groupBy("luser").agg(F.min("uname").alias("uname")))
+    listed_names = (current.filter(F.col("username").isNotNull())
+                    .groupBy(F.lower("username").alias("luser"))
+                    .agg(F.min("username").alias("listed")))
     return (members.join(group_names, "lgroup", "left").join(user_names, "luser", "left")
+            .join(listed_names, "luser", "left")
             .select(F.coalesce("gname", "lgroup").alias("group"),
-                    F.coalesce("uname", "luser").alias("username")).distinct())
+                    F.coalesce("uname", "listed", "luser").alias("username")).distinct())
 
 
 def teams_to_create(mapped: DataFrame, teams: DataFrame) -> DataFrame:
