@@ -11,8 +11,10 @@ hid AS (SELECT n.work_id, list_sort(list_distinct(list(h.hostid))) AS hostids FR
 g AS (SELECT DISTINCT x.groupid, x.name FROM (SELECT unnest(groups) AS x FROM h)),
 gid AS (SELECT o.work_id, list_sort(list_distinct(list(g.groupid))) AS groupids FROM o JOIN g ON g.name = o.hostgroup GROUP BY o.work_id),
 nf AS (
-    SELECT work_id, list_distinct(list(wanted ORDER BY pos)) AS not_found FROM n
-    WHERE lower(wanted) NOT IN (SELECT lower(host) FROM h) GROUP BY work_id
+    SELECT work_id, list(wanted ORDER BY p) AS not_found FROM (
+        SELECT work_id, wanted, min(pos) AS p FROM n
+        WHERE lower(wanted) NOT IN (SELECT lower(host) FROM h) GROUP BY work_id, wanted)
+    GROUP BY work_id
 )
 SELECT o.work_id, coalesce(hid.hostids, []::BIGINT[]) AS hostids, coalesce(gid.groupids, []::BIGINT[]) AS groupids,
     coalesce(nf.not_found, []::VARCHAR[]) AS not_found
