@@ -56,6 +56,6 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"opslens-{args.job}").getOrCreate()
     result = catalogue()[args.job](spark, args.base_dir, **{k: _value(v) for k, v in params.items()})
     if isinstance(result, DataFrame) and args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     elif hasattr(result, "awaitTermination"):
         result.awaitTermination()

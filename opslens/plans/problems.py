@@ -45,15 +45,16 @@ def trigger_event_load(spark: SparkSession, base_dir: str, out_path: str | None
                        quarantine_path: str | None = None) -> DataFrame:
     """Clean, deduplicate and date-partition the event log; quarantine invalid rows.
 
-    Partitions are overwritten dynamically: a re-run replaces only the dates
-    it loads, and the same input always yields the same table.
+    Each load writes a new date-partitioned table (and quarantine table); the
+    same input always yields the same table.  Existing tables are never
+    modified in place.
     """
     t = Tables(spark, base_dir)
     clean, quarantine = ops.event_load_split(t.trigger_events)
     out_path = out_path or fresh_path(spark, "trigger_events_clean")
     quarantine_path = quarantine_path or fresh_path(spark, "trigger_events_quarantine")
     write_table(quarantine, quarantine_path)
-    write_table(clean, out_path, partition_by=["event_date"], dynamic_partitions=True)
+    write_table(clean, out_path, partition_by=["event_date"])
     loaded = spark.read.parquet(out_path)
     return loaded.select(*clean.columns)
 

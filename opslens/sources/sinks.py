@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite", dynamic_partitions: bool = False) -> str:
+                mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet at ``path``.
 
-    With ``dynamic_partitions`` an overwrite replaces only the partitions the
-    data touches and leaves the others in place, so re-running a load for one
-    day rewrites that day alone.
+    Output paths are write-once: an existing table is never overwritten or
+    pruned (``mode="append"`` adds rows to it).  Jobs write to a new path per
+    run, so re-running a job on the same input yields an identical new table.
     """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return path
 
@@ -29,11 +27,11 @@ def write_and_read(df: DataFrame, path: str, **kwargs) -> DataFrame:
 
 
 def report_csv_sink(report: DataFrame, path: str, columns: list[str] | None = None,
-                    mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
+                    mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     """Write a report as UTF-8 ';' CSV with a header, every field quoted.
 
-    ``columns`` fixes the column order; ``mode`` is ``overwrite`` for a fresh
-    report or ``append`` to add rows after an earlier write to the same path.
+    ``columns`` fixes the column order; the default writes a new report and
+    fails on an existing path, ``append`` adds rows after an earlier write.
     ``partition_by`` writes one folder per value (for example per owner).
     """
     if columns:

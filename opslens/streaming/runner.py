@@ -59,6 +59,7 @@ def split_stream(df: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFra
                  root: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Write each micro-batch through several transforms into ``<root>/<name>``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch rewrites only the batch folder this query made for it.
         batch = batch.persist()
         for name, fn in outputs.items():
             (fn(batch).write.mode("overwrite")
@@ -76,6 +77,7 @@ def refresh_stream(df: DataFrame, path: str, checkpoint: str,
                    processing_time: str | None = None) -> StreamingQuery:
     """Complete-mode aggregation; after each micro-batch the table holds the whole result."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The table is this query's own output; each batch replaces it whole.
         batch.write.mode("overwrite").parquet(path)
     writer = (df.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
