@@ -20,6 +20,7 @@ def _requests(spark, rows):
 
 
 def test_onboarding_defaults_and_rejects(spark):
+    # Made-up asset requests for the test, including a bad address.
     hosts = table(spark, "hosts", [host(1, "Existing")])
     req = _requests(spark, [
         dict(seq=1, host="new1", ip="10.1.2.3", tags="url:http://a,env:prod",

@@ -89,6 +89,7 @@ def test_apply_then_plan_again_is_empty(spark):
 
 
 def test_teams_to_create_per_org(spark):
+    # Made-up dashboard config and team archive for the test.
     toml = ('[[servers.group_mappings]]\ngroup_dn = "cn=MON_DBA,ou=Groups,dc=x"\norg_id = 1\n'
             'group_dn = "cn=mon_new,ou=Groups,dc=x"\ngroup_dn = "cn=*,ou=Groups,dc=x"\n'
             '  group_dn = "cn=Indented,dc=x"\n')
@@ -103,6 +104,7 @@ def test_teams_to_create_per_org(spark):
 
 
 def test_api_archive_error_wins_and_invalid_json(spark):
+    # Made-up archived responses for the test, one deliberately truncated.
     files = table(spark, "landed_files", [
         dict(file_id=1, path="/archive/api/host.get/a.json",
              content='{"result": [{"hostid": "10", "host": "h", "status": "x", "groups": '
@@ -118,6 +120,7 @@ def test_api_archive_error_wins_and_invalid_json(spark):
 
 
 def test_dashboard_memberships_first_mapping_wins(spark):
+    # Made-up group mappings and team archive for the test.
     toml = ('[[servers.group_mappings]]\ngroup_dn = "cn=G1,ou=Groups,dc=x"\norg_id = 3\norg_role = "Admin"\n\n'
             '[[servers.group_mappings]]\ngroup_dn = "cn=g1,ou=Other,dc=x"\norg_id = 3\norg_role = "Viewer"\n\n'
             '[[servers.group_mappings]]\ngroup_dn = "*"\norg_role = "Viewer"\n')

@@ -28,6 +28,7 @@ def test_pattern_join_equals_brute_force(spark):
 
 
 def _hosts(spark):
+    # Made-up hosts and interfaces for the test.
     return table(spark, "hosts", [
         host(1, "web10", groups=[(5, "MSK/Web")],
              interfaces=[dict(interfaceid=1, main=1, type=1, useip=1, ip="10.0.0.1", dns="",

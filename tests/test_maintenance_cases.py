@@ -105,6 +105,7 @@ def test_scan_compares_dates_not_text(spark):
 
 
 def test_annotations_require_whole_tag(spark):
+    # Made-up description with a contact address for the test.
     m = _maint(spark, [], description="п/п 12\nlog/archive\nops@example.ru\n Ответственный:  team 7 ")
     row = mops.maintenance_annotations(m, "Ответственный").collect()[0]
     assert row.item_numbers == ["12"]

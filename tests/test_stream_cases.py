@@ -77,6 +77,7 @@ def test_trap_source_address_and_override(spark):
 
 
 def test_receipts(spark):
+    # Made-up delivery receipts for the test, one deliberately unparsable.
     msgs = table(spark, "landed_messages", [
         _msg(1, "/receipts/chat", '{"createdAt": "1766558284975", "chatRoomId": "-1001"}'),
         _msg(2, "/receipts/chat", '{"status_code": 403, "message": "Forbidden"}'),
