@@ -92,3 +92,15 @@ def test_grant_specs_replace_whole_sets(spark):
 def test_duration_text(spark):
     df = spark.createDataFrame([("1d;6h;30m",), ("90",), ("2h",), ("",)], "t STRING")
     assert [r.s for r in df.select(duration_seconds("t").alias("s")).collect()] == [109800, 3600, 7200, 0]
+
+
+def test_action_references(spark):
+    from opslens.operators.actions import ACTIONS, action_references
+    actions = spark.createDataFrame([
+        (1, "a", 0, [("hostgroup", 5), ("trigger", 9)], [("usergroup", 7)]),
+        (2, "b", 0, [("hostgroup", 6)], [("user", 5), ("usergroup", 7)])], ACTIONS)
+    refs = spark.createDataFrame([(10, "hostgroup", 5), (11, "usergroup", 7), (12, "user", 5),
+                                  (12, "hostgroup", 6), (13, "script", 1)],
+                                 "request_id BIGINT, kind STRING, id BIGINT")
+    rows = {(r.request_id, r.actionid, r.found_in) for r in action_references(actions, refs).collect()}
+    assert rows == {(10, 1, "condition"), (11, 1, "operation"), (11, 2, "operation"), (12, 2, "both")}
