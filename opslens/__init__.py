@@ -11,5 +11,3 @@ exports and landed alert/trap/receipt messages into DataFrame jobs:
                   compose operators
 * ``streaming`` - Structured Streaming forms of the message and event jobs
 """
-
-__all__ = ["session"]

@@ -28,9 +28,6 @@ INTERFACE_DEFAULT_PORTS = {1: "10050", 2: "161", 3: "623"}
 # Host-group permission levels of user groups.
 PERMISSION_DENIED, PERMISSION_READ_ONLY, PERMISSION_READ_WRITE = 0, 2, 3
 
-# Dashboard permission levels.
-DASHBOARD_PERMISSION_LABELS = {1: "View", 2: "Editor", 4: "Admin"}
-
 
 def decode(col: Column | str, mapping: dict) -> Column:
     """Map code values to labels with a CASE expression; unknown codes give null."""

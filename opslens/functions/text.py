@@ -39,18 +39,5 @@ def like_pattern(wildcard: Column | str) -> Column:
     return F.regexp_replace(escaped, r"\*", "%")
 
 
-def wildcard_match(value: Column | str, wildcard: Column | str) -> Column:
-    """Whole-field, case-insensitive match where ``*`` is any run of characters."""
-    return F.ilike(_col(value), like_pattern(wildcard))
-
-
-def contains_ci(value: Column | str, term: Column | str) -> Column:
-    return F.contains(F.lower(_col(value)), F.lower(_col(term)))
-
-
-def startswith_ci(value: Column | str, term: Column | str) -> Column:
-    return F.startswith(F.lower(_col(value)), F.lower(_col(term)))
-
-
 def sorted_distinct(arr: Column) -> Column:
     return F.array_sort(F.array_distinct(arr))

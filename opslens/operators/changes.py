@@ -31,11 +31,6 @@ HOST_REQUESTS = (
     "use_ip_ipmi BOOLEAN, snmp_community STRING"
 )
 
-# SNMPv3 security levels, auth and privacy protocols, each numbered from 0.
-SNMPV3_LEVELS = ["noAuthNoPriv", "authNoPriv", "authPriv"]
-SNMPV3_AUTH = ["MD5", "SHA1", "SHA224", "SHA256", "SHA384", "SHA512"]
-SNMPV3_PRIV = ["DES", "AES128", "AES192", "AES256", "AES192C", "AES256C"]
-
 # Inventory modes by name.
 INVENTORY_MODES = {"Manual": 0, "Auto": 1}
 
@@ -98,7 +93,10 @@ def host_onboarding(requests: DataFrame, hosts: DataFrame) -> tuple[DataFrame, D
     macros = F.transform(_list("macros"), lambda m: F.struct(
         F.split(m, ";")[0].alias("macro"), F.coalesce(F.get(F.split(m, ";"), 1), F.lit("")).alias("value"),
         F.coalesce(F.get(F.split(m, ";"), 2), F.lit("")).alias("description")))
-    inv_mode = F.when(F.col("inventory_mode") == "Manual", 0).when(F.col("inventory_mode") == "Auto", 1)
+    inv_mode = None
+    for mode_name, code in INVENTORY_MODES.items():
+        cond = F.col("inventory_mode") == mode_name
+        inv_mode = F.when(cond, code) if inv_mode is None else inv_mode.when(cond, code)
     new_hosts = ok.select(
         hostid.alias("hostid"), F.trim("host").alias("host"), F.trim("host").alias("name"),
         F.lit(0).alias("status"), F.lit(0).alias("maintenance_status"),

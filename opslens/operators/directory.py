@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslens.functions.text import sorted_distinct
-
 HOLDING_GROUP = "Disabled"
 
 

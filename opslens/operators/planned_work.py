@@ -289,30 +289,3 @@ def maintenance_apply(maintenances: DataFrame, plan: DataFrame) -> tuple[DataFra
         new_rows.join(maintenances.select("maintenanceid"), "maintenanceid", "left_anti"))
     rejected = bad.select("work_id", F.lit("create needs a host or a group").alias("reason"))
     return next_snapshot, rejected
-
-
-def period_keys(maintenances: DataFrame) -> DataFrame:
-    """``(maintenanceid, start_date, period)`` of every existing period."""
-    return maintenance_periods(maintenances).select("maintenanceid", "start_date", "period")
-
-
-def planned_work_uncovered(windows: DataFrame, targets: DataFrame, maintenances: DataFrame,
-                           hosts: DataFrame) -> DataFrame:
-    """Planned work on hosts that no one-time maintenance period fully covers.
-
-    One row per (work order, resolved host) whose window ``[start_date,
-    end_date)`` lies inside no one-time period of a maintenance targeting the
-    host directly or through one of its groups.
-    """
-    from opslens.operators.problems import host_group_targets
-    periods = maintenance_periods(maintenances).filter(F.col("timeperiod_type") == 0).select(
-        "maintenanceid", F.col("start_date").alias("m_start"), F.col("end_date").alias("m_end"))
-    covering = host_group_targets(maintenances, hosts).join(periods, "maintenanceid")
-    work_hosts = (windows.join(targets.select("work_id", F.explode("hostids").alias("hostid")), "work_id")
-                  .select("work_id", "hostid", "start_date", "end_date"))
-    covered = work_hosts.join(covering, "hostid").filter(
-        (F.col("m_start") <= F.col("start_date")) & (F.col("end_date") <= F.col("m_end"))
-    ).select("work_id", "hostid").distinct()
-    return (work_hosts.join(covered, ["work_id", "hostid"], "left_anti")
-            .join(hosts.select("hostid", "host"), "hostid", "left")
-            .select("work_id", "hostid", "host", "start_date", "end_date"))

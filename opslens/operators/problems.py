@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from opslens.functions.codes import SEVERITY_LABELS, decode
 from opslens.functions.timefn import floor_minute, local_wall, utc_date
-from opslens.operators.topology import (dependency_edges, host_groups, trigger_events_only,
-                                        trigger_hosts, trigger_items)
+from opslens.operators.topology import dependency_edges, host_groups, trigger_hosts, trigger_items
 
 EVENT_ORDER = ["clock", "ns", "eventid"]
 

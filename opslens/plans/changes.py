@@ -15,7 +15,6 @@ from opslens.session import fresh_path
 from opslens.sources.sinks import write_table
 from opslens.sources.tables import Tables, read_table
 
-MEMBERSHIP_EDGES = "kind STRING, container_id STRING, member_id STRING, role STRING"
 MEMBERSHIP_CHANGES = ("seq BIGINT, op STRING, kind STRING, container_id STRING, "
                       "member_id STRING, role STRING")
 GRANT_SPECS = "seq BIGINT, owner_id BIGINT, kind STRING, spec STRING, level INT, tag_value STRING"

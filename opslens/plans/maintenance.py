@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opslens.functions.text import has_word_char
 from opslens.operators import maintenance as mops

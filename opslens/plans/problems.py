@@ -7,7 +7,6 @@ needs with their declared schemas and returns the result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opslens.operators import graph, problems as ops
 from opslens.session import fresh_path

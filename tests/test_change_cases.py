@@ -1,7 +1,5 @@
 """Bulk-change operators on hand-built snapshots and change tables."""
 
-from pyspark.sql import functions as F
-
 from builders import host, table
 from opslens.functions.timefn import duration_seconds
 from opslens.operators import changes as ch

@@ -134,3 +134,10 @@ def test_dashboard_memberships_first_mapping_wins(spark):
     assert rows == {("org", 3, None, "a", "Admin"), ("org", 3, None, "b", "Admin"),
                     ("org", 3, None, "*", "Viewer"), ("team", 3, 9, "a", "Member"),
                     ("team", 3, 9, "b", "Member")}
+
+
+def test_raw_dumps_read_by_entry(spark, tmp_path):
+    (tmp_path / "d.ldif").write_text(LDIF, encoding="utf-8")
+    rows = {(r.group, r.user) for r in landed.directory_membership(
+        landed.read_ldif_dumps(spark, str(tmp_path))).collect()}
+    assert rows == {("G1", "a"), ("G1", "b"), ("g2", None)}

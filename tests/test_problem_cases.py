@@ -124,3 +124,11 @@ def test_state_at_uses_latest_earlier_event(spark):
         event(1, 1, day0 - 50, 1), event(2, 1, day0 + 10, 0), event(3, 1, day0 + 86400, 1)])
     rows = ops.trigger_state_at(events, trig, "2025-10-02", "2025-10-04").orderBy("at").collect()
     assert [(r.value, r.eventid) for r in rows] == [(1, 1), (0, 2), (1, 3)]
+
+
+def test_firing_trigger_hosts_use_monitored_host_names(spark):
+    items = table(spark, "host_items", [item(1, 10), item(2, 11)])
+    hosts = table(spark, "hosts", [host(10, "web1"), host(11, "web2", status=1)])
+    trig = table(spark, "triggers", [trigger(100, [1, 2]), trigger(101, [1], value=0)])
+    rows = {(r.host, r.triggerid) for r in ops.firing_trigger_hosts(trig, items, hosts).collect()}
+    assert rows == {("web1", 100)}
