@@ -48,6 +48,11 @@ def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.user_profiles(Tables(spark, base_dir).access_users)
 
 
+def role_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users per role."""
+    return inv.role_profiles(Tables(spark, base_dir).access_users)
+
+
 def users_without_media(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.users_without_media(Tables(spark, base_dir).access_users)
 
