@@ -250,16 +250,31 @@ def trap_rate_windows(traps: DataFrame, length: str = "15 minutes",
              F.col("w.end").alias("window_end"), "traps", "distinct_oids")
 
 
-def event_rate_windows(events: DataFrame) -> DataFrame:
-    """Hourly problem and recovery counts per severity, and distinct triggers."""
+def event_rate_counts(events: DataFrame) -> DataFrame:
+    """Per (UTC hour, severity, trigger): problem and recovery event counts.
+
+    Keeping the trigger in the key bounds every aggregation buffer to one
+    trigger's hour; :func:`event_rate_rollup` then counts distinct triggers
+    with an ordinary aggregation.
+    """
     ev = events.filter((F.col("source") == 0) & (F.col("object") == 0)) \
         .withColumn("t", F.timestamp_seconds("clock"))
-    return ev.groupBy(F.window("t", "1 hour").alias("w"), "severity").agg(
+    return ev.groupBy(F.window("t", "1 hour").alias("w"), "severity", "objectid").agg(
         F.count(F.when(F.col("value") == 1, 1)).alias("problems"),
-        F.count(F.when(F.col("value") == 0, 1)).alias("recoveries"),
-        F.size(F.collect_set("objectid")).cast("bigint").alias("triggers")
-    ).select(F.col("w.start").alias("window_start"), "severity", "problems", "recoveries",
-             "triggers")
+        F.count(F.when(F.col("value") == 0, 1)).alias("recoveries"))
+
+
+def event_rate_rollup(counts: DataFrame) -> DataFrame:
+    """Hourly problem and recovery counts per severity, and distinct triggers."""
+    return counts.groupBy(F.col("w.start").alias("window_start"), "severity").agg(
+        F.sum("problems").cast("bigint").alias("problems"),
+        F.sum("recoveries").cast("bigint").alias("recoveries"),
+        F.count(F.lit(1)).alias("triggers"))
+
+
+def event_rate_windows(events: DataFrame) -> DataFrame:
+    """Hourly problem and recovery counts per severity, and distinct triggers."""
+    return event_rate_rollup(event_rate_counts(events))
 
 
 def alert_delay_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -172,8 +172,8 @@ def event_rate_windows(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Hourly problem and recovery counts per severity; each eventid counted once."""
     out_dir, checkpoint = _dirs(spark, "event_rates", out_dir, checkpoint)
     events = _landing(spark, base_dir, "trigger_events").dropDuplicates(["eventid"])
-    q = runner.refresh_stream(al.event_rate_windows(events), f"{out_dir}/rates", checkpoint,
-                              processing_time)
+    q = runner.refresh_stream(al.event_rate_counts(events), f"{out_dir}/rates", checkpoint,
+                              processing_time, finish=al.event_rate_rollup)
     if processing_time:
         return q
     runner.run(q)

@@ -74,11 +74,17 @@ def read_split(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def refresh_stream(df: DataFrame, path: str, checkpoint: str,
-                   processing_time: str | None = None) -> StreamingQuery:
-    """Complete-mode aggregation; after each micro-batch the table holds the whole result."""
+                   processing_time: str | None = None,
+                   finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Complete-mode aggregation; after each micro-batch the table holds the whole result.
+
+    ``finish`` is applied to each batch's complete result before it is
+    written, for a roll-up that is cheaper as a batch aggregation than as
+    streaming state.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The table is this query's own output; each batch replaces it whole.
-        batch.write.mode("overwrite").parquet(path)
+        (finish(batch) if finish else batch).write.mode("overwrite").parquet(path)
     writer = (df.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, processing_time).start()
