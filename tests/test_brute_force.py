@@ -198,3 +198,149 @@ def test_group_summary_matches_python(spark, sf001):
     env, _ = al.alert_envelopes(msgs)
     got = {r.message_id: (r.subject, r.total, r.firing) for r in al.alert_group_summary(env).collect()}
     assert got == want
+
+
+def _reconcile(desired, groups, users, holding="Disabled"):
+    """Directory reconciliation steps as plain set operations over lower-cased names."""
+    dgroups = {g.lower(): g for g, _ in sorted(desired, key=lambda x: x[0])}
+    spell = {}
+    for g, _ in desired:
+        spell[g.lower()] = min(spell.get(g.lower(), g), g)
+    dusers = defaultdict(set)
+    uspell = {}
+    for g, u in desired:
+        if u is not None:
+            dusers[u.lower()].add(g.lower())
+            uspell[u.lower()] = min(uspell.get(u.lower(), u), u)
+    existing_groups = {r.name.lower() for r in groups}
+    existing_users = {r.username.lower(): r for r in users}
+    create_groups = {spell[g] for g in dgroups if g not in existing_groups}
+    create_users = {uspell[u]: sorted(spell[g] for g in gs)
+                    for u, gs in dusers.items() if u not in existing_users}
+    current = defaultdict(set)
+    listed = {}
+    for r in groups:
+        for m in r.users or []:
+            current[m.userid].add(r.name.lower())
+            listed.setdefault(m.userid, set()).add(m.username)
+    managed = set(dgroups)
+    drift = {}
+    for u, wanted in dusers.items():
+        if u not in existing_users:
+            continue
+        uid = existing_users[u].userid
+        cur = current.get(uid, set())
+        if not (cur & managed) and holding.lower() not in cur:
+            drift[uid] = 1
+        elif cur != wanted:
+            drift[uid] = 2
+    shared = managed & {r.name.lower() for r in groups}
+    disable = set()
+    for r in groups:
+        if r.name.lower() in shared:
+            for m in r.users or []:
+                if m.username is not None and m.username.lower() not in dusers:
+                    disable.add(m.userid)
+    return create_groups, create_users, drift, disable
+
+
+def test_directory_reconciliation_matches_python(spark, sf001, odd):
+    from opslens.operators import directory as d
+    for base in (sf001, odd):
+        t = Tables(spark, base)
+        desired_df = landed.directory_membership(landed.ldif_records(t.landed_files))
+        desired = [(r.group, r.user) for r in desired_df.collect()]
+        groups, users = t.user_groups.collect(), t.access_users.collect()
+        cg, cu, drift, disable = _reconcile(desired, groups, users)
+        current = d.current_memberships(t.user_groups)
+        assert {r.name for r in d.groups_to_create(desired_df, t.user_groups, 2).collect()} == cg
+        assert {r.username: r.groups for r in d.users_to_create(desired_df, t.access_users, 1).collect()} == cu
+        assert {r.userid: r.step for r in d.membership_drift(desired_df, current, t.access_users).collect()} == drift
+        assert {r.userid for r in d.users_to_disable(desired_df, current).collect()} == disable
+
+
+def _digest(env):
+    status = env.get("status")
+    alerts = env.get("alerts") or []
+
+    def entry(kind, a, starts, ends, notes):
+        labels, ann = a.get("labels") or {}, a.get("annotations") or {}
+        return (kind, labels.get("alertname"), labels.get("instance"),
+                a.get("startsAt") if starts else None, a.get("endsAt") if ends else None,
+                ann.get("summary") if notes else None, ann.get("description") if notes else None)
+
+    if status == "firing":
+        return ([entry("firing", a, True, False, True) for a in alerts if a.get("status") == "firing"]
+                + [entry("resolved", a, True, True, False) for a in alerts if a.get("status") == "resolved"])
+    if status == "resolved":
+        return [entry("resolved", a, False, True, True) for a in alerts if a.get("status") == "resolved"]
+    return []
+
+
+def test_digests_match_python(spark, sf001, odd):
+    for base in (sf001, odd):
+        msgs = Tables(spark, base).landed_messages
+        want = {}
+        for m in msgs.collect():
+            if m.path.startswith("/api/"):
+                try:
+                    env = json.loads(m.body)
+                except ValueError:
+                    continue
+                if isinstance(env, dict):
+                    want[m.message_id] = [tuple(e) for e in _digest(env)]
+        env, _ = al.alert_envelopes(msgs)
+        got = {r.message_id: [tuple(e) for e in r.entries] for r in al.alert_digests(env).collect()}
+        assert got == want
+
+
+def _annotate(text, macros):
+    if text is None:
+        return None
+    values = {}
+    for m in sorted(macros, key=lambda m: ":" in (m.get("macro") or "")):
+        name = re.match(r"^\{\$([^:}]*)", m.get("macro") or "")
+        if name:
+            values.setdefault(name.group(1), m.get("value"))
+
+    def sub(match):
+        tok = match.group(0)
+        name = re.match(r"^\{\$([^:}]*)", tok).group(1)
+        if "." in name and name in values:
+            return "{$" + name + " = " + (values[name] or "") + tok[len(name) + 2:]
+        return tok
+    return re.sub(r"\{\$[^}]*\}", sub, text)
+
+
+def test_discovery_rows_and_annotation_match_python(spark, sf001):
+    files = Tables(spark, sf001).landed_files
+    want_rows, want_ann = [], []
+    for f in files.collect():
+        if not (f.path.startswith("/exports/templates/") and f.path.endswith(".json")):
+            continue
+        try:
+            doc = json.loads(f.content)
+        except ValueError:
+            continue
+        for t in doc.get("monitoring_export", {}).get("templates", []) or []:
+            macros = t.get("macros") or []
+            for rp, rule in enumerate(t.get("discovery_rules") or []):
+                for tp, tr in enumerate(rule.get("trigger_prototypes") or [None]):
+                    want_rows.append((f.file_id, t.get("name"), rp, None, tp if tr else None, rule.get("name")))
+                    if tr:
+                        want_ann.append((f.file_id, rp, None, tp, _annotate(tr.get("name"), macros),
+                                         _annotate(tr.get("expression"), macros)))
+                for pp, proto in enumerate(rule.get("item_prototypes") or []):
+                    for tp, tr in enumerate(proto.get("trigger_prototypes") or [None]):
+                        want_rows.append((f.file_id, t.get("name"), rp, pp, tp if tr else None, proto.get("name")))
+                        if tr:
+                            want_ann.append((f.file_id, rp, pp, tp, _annotate(tr.get("name"), macros),
+                                             _annotate(tr.get("expression"), macros)))
+    templates, _ = tpl.parse_template_exports(files)
+    disc = tpl.template_discovery_rows(templates)
+    got_rows = [(r.file_id, r.template, r.rule_pos, r.proto_pos, r.trigger_pos, r.item_name) for r in disc.collect()]
+    assert sorted(got_rows, key=repr) == sorted(want_rows, key=repr)
+    ann = tpl.macro_annotation(tpl.template_item_rows(templates), disc)
+    got_ann = [(r.file_id, r.rule_pos, r.proto_pos, r.trigger_pos, r.trigger_name, r.trigger_expression)
+               for r in ann.filter("kind = 'Discovery' AND trigger_pos IS NOT NULL").collect()]
+    assert sorted(got_ann, key=repr) == sorted(want_ann, key=repr)
