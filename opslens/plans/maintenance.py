@@ -9,7 +9,7 @@ from opslens.operators import maintenance as mops
 from opslens.operators import planned_work as pw
 from opslens.plans.problems import DEFAULT_AS_OF, DEFAULT_TZ
 from opslens.session import fresh_path
-from opslens.sources.sinks import write_table
+from opslens.sources.sinks import write_and_read, write_table
 from opslens.sources.tables import Tables
 
 # Work date of the shipped planned-work spreadsheets.
@@ -20,11 +20,10 @@ DEFAULT_MARKER = "Ответственный"
 
 def maintenance_board(spark: SparkSession, base_dir: str, as_of: int = DEFAULT_AS_OF,
                       tz: str = DEFAULT_TZ, out_path: str | None = None) -> DataFrame:
-    """Current and upcoming maintenance periods with time left and colour band."""
+    """Current and upcoming maintenance periods with time left and colour band,
+    written as a table (to ``out_path`` or a new path in the work folder)."""
     board = mops.maintenance_board(Tables(spark, base_dir).maintenances, as_of, tz)
-    if out_path:
-        write_table(board, out_path)
-    return board
+    return write_and_read(board, out_path or fresh_path(spark, "maintenance_board"))
 
 
 def maintenance_board_legacy(spark: SparkSession, base_dir: str, as_of: int = DEFAULT_AS_OF,

@@ -24,12 +24,14 @@ STATE_FIRST_DAY, STATE_LAST_DAY = "2025-10-02", "2026-01-01"
 
 def current_problems(spark: SparkSession, base_dir: str, as_of: int = DEFAULT_AS_OF,
                      tz: str = DEFAULT_TZ, out_path: str | None = None) -> DataFrame:
-    """Flagship board: hosts whose trigger's newest event is an unacknowledged problem."""
+    """Flagship board: hosts whose trigger's newest event is an unacknowledged problem.
+
+    The board is written as a table (to ``out_path`` or a new path in the
+    work folder) and returned from storage.
+    """
     t = Tables(spark, base_dir)
     board = ops.current_problems(t.trigger_events, t.triggers, t.host_items, t.hosts, as_of, tz)
-    if out_path:
-        return write_and_read(board, out_path)
-    return board
+    return write_and_read(board, out_path or fresh_path(spark, "problem_board"))
 
 
 def open_problems(spark: SparkSession, base_dir: str, prefixes: list[str] | None = None,

@@ -3,7 +3,9 @@
 import pytest
 
 from opslens.jobs import catalogue
+from opslens.operators import problems as ops
 from opslens.plans import problems
+from opslens.sources.tables import Tables
 
 JOBS = catalogue()
 # Jobs whose pattern joins may fall back to a nested loop for terms with no 3-character literal.
@@ -32,7 +34,10 @@ def test_no_python_udfs_or_cartesian_products(spark, sf0001, name):
 
 
 def test_flagship_pushes_filters_and_prunes_columns(spark, sf0001):
-    plan = problems.current_problems(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    t = Tables(spark, sf0001)
+    board = ops.current_problems(t.trigger_events, t.triggers, t.host_items, t.hosts,
+                                 problems.DEFAULT_AS_OF, problems.DEFAULT_TZ)
+    plan = _plan(board)
     assert "PushedFilters: [IsNotNull(source), IsNotNull(object), EqualTo(source,0), EqualTo(object,0)" in plan
     assert "ReadSchema: struct<itemid:bigint,hostid:bigint>" in plan
     assert "ReadSchema: struct<hostid:bigint,host:string>" in plan
