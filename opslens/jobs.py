@@ -19,8 +19,9 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from opslens.session import build_session
 from opslens.plans import changes, directory, inventory, maintenance, problems, streams, templates
 
 _MODULES = [problems, maintenance, inventory, directory, templates, streams, changes]
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], help="name=value job argument")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = SparkSession.builder.appName(f"opslens-{args.job}").getOrCreate()
+    spark = build_session(app_name=f"opslens-{args.job}")
     result = catalogue()[args.job](spark, args.base_dir, **{k: _value(v) for k, v in params.items()})
     if isinstance(result, DataFrame) and args.out:
         result.write.mode("errorifexists").parquet(args.out)
