@@ -132,3 +132,16 @@ def test_firing_trigger_hosts_use_monitored_host_names(spark):
     trig = table(spark, "triggers", [trigger(100, [1, 2]), trigger(101, [1], value=0)])
     rows = {(r.host, r.triggerid) for r in ops.firing_trigger_hosts(trig, items, hosts).collect()}
     assert rows == {("web1", 100)}
+
+
+def test_event_load_quarantines_invalid_codes(spark):
+    bad_value = dict(event(2, 7, 10, 2))
+    bad_ack = dict(event(3, 7, 11, 1), acknowledged=5)
+    bad_sev = dict(event(4, 7, 12, 1), severity=9)
+    bad_source = dict(event(5, 7, 13, 1), source=7)
+    events = table(spark, "trigger_events", [event(1, 7, 86400 + 5, 1), event(1, 7, 86400 + 5, 1),
+                                             bad_value, bad_ack, bad_sev, bad_source])
+    clean, quarantine = ops.event_load_split(events)
+    assert [(r.eventid, r.event_date.isoformat()) for r in clean.collect()] == [(1, "1970-01-02")]
+    assert {r.eventid: r.reason for r in quarantine.collect()} == {
+        2: "value not 0 or 1", 3: "acknowledged not 0 or 1", 4: "severity outside 0..5", 5: "unknown source"}
