@@ -299,12 +299,21 @@ def problem_hosts(problems: DataFrame, triggers: DataFrame, items: DataFrame) ->
     return problems.join(th, "objectid")
 
 
+def trigger_groups(triggers: DataFrame, items: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Distinct ``(objectid, groupid)``: the groups of the hosts of each trigger's items."""
+    hg = host_groups(hosts).select("hostid", "groupid")
+    return (trigger_hosts(triggers, items).join(hg, "hostid")
+            .select(F.col("triggerid").alias("objectid"), "groupid").distinct())
+
+
 def problem_groups(problems: DataFrame, triggers: DataFrame, items: DataFrame,
                    hosts: DataFrame) -> DataFrame:
-    """Problems with each distinct group of their hosts; a problem counts once per group."""
-    hg = host_groups(hosts).select("hostid", "groupid")
-    return (problem_hosts(problems, triggers, items).join(hg, "hostid")
-            .dropDuplicates(["eventid", "groupid"]))
+    """Problems with each distinct group of their hosts; a problem counts once per group.
+
+    The trigger-to-group pairs are made distinct at dimension size first, so
+    the problem table is joined once and needs no dedup shuffle.
+    """
+    return problems.join(trigger_groups(triggers, items, hosts), "objectid")
 
 
 def problem_duration_by_group(problems: DataFrame, triggers: DataFrame, items: DataFrame,
@@ -354,10 +363,12 @@ def top_noisy_hosts(problems: DataFrame, triggers: DataFrame, items: DataFrame,
     """The ``k`` hosts with most problems and each one's most frequent trigger.
 
     Ties rank by hostid; the top trigger breaks ties by the smallest id.
-    The global top-k is a partial top-k per partition plus a merge.
+    (trigger, host) pairs are distinct, so each (problem, host) row is unique
+    without a dedup pass.  The global top-k is a partial top-k per partition
+    plus a merge.
     """
     ph = problem_hosts(problems.select("eventid", "objectid"), triggers, items).select(
-        "hostid", "objectid", "eventid").distinct()
+        "hostid", "objectid", "eventid")
     per_trigger = ph.groupBy("hostid", "objectid").agg(F.count(F.lit(1)).alias("n"))
     per_host = per_trigger.groupBy("hostid").agg(
         F.sum("n").cast("bigint").alias("problems"),
