@@ -418,24 +418,30 @@ def problems_during_maintenance(problems: DataFrame, triggers: DataFrame, items:
 # Event log load
 # ---------------------------------------------------------------------------
 
-def event_load_split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the raw event log into clean rows and quarantined rows with a reason.
+def event_load_rows(events: DataFrame) -> DataFrame:
+    """Every event once with ``event_date`` (UTC date of ``clock``), ``status`` (clean or
+    quarantine) and the quarantine ``reason``.
 
-    Clean rows are one per eventid (copies are identical) with ``event_date``,
-    the UTC date of ``clock``.
+    Range-partitioning on (date, eventid) puts each date in few tasks, splits a
+    large date over several, and serves the dedup of copies in the same shuffle;
+    clean and quarantined rows come out of the same single pass over the log.
     """
     reason = (F.when(~F.col("value").isin(0, 1), F.lit("value not 0 or 1"))
               .when(~F.col("acknowledged").isin(0, 1), F.lit("acknowledged not 0 or 1"))
               .when(~F.col("severity").between(0, 5), F.lit("severity outside 0..5"))
               .when(~F.col("source").isin(0, 1, 2, 3), F.lit("unknown source")))
-    tagged = events.withColumn("reason", reason)
-    # Range-partitioning on (date, eventid) puts each date in few tasks, splits a
-    # large date over several, and serves the dedup of copies in the same shuffle.
-    clean = (tagged.filter(F.col("reason").isNull()).drop("reason")
-             .withColumn("event_date", utc_date("clock"))
-             .repartitionByRange("event_date", "eventid")
-             .dropDuplicates(["event_date", "eventid"]))
-    quarantine = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["eventid"])
+    return (events.withColumn("reason", reason)
+            .withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+            .withColumn("event_date", utc_date("clock"))
+            .repartitionByRange("event_date", "eventid")
+            .dropDuplicates(["event_date", "eventid"]))
+
+
+def event_load_split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean rows (one per eventid, with ``event_date``) and quarantined rows with a reason."""
+    rows = event_load_rows(events)
+    clean = rows.filter(F.col("status") == "clean").drop("reason", "status")
+    quarantine = rows.filter(F.col("status") == "quarantine").drop("status")
     return clean, quarantine
 
 

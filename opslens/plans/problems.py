@@ -7,6 +7,7 @@ needs with their declared schemas and returns the result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opslens.operators import graph, problems as ops
 from opslens.session import fresh_path
@@ -42,22 +43,23 @@ def open_problems(spark: SparkSession, base_dir: str, prefixes: list[str] | None
                              prefixes or DEFAULT_GROUP_PREFIXES, as_of)
 
 
-def trigger_event_load(spark: SparkSession, base_dir: str, out_path: str | None = None,
-                       quarantine_path: str | None = None) -> DataFrame:
+def trigger_event_load(spark: SparkSession, base_dir: str,
+                       out_path: str | None = None) -> DataFrame:
     """Clean, deduplicate and date-partition the event log; quarantine invalid rows.
 
-    Each load writes a new date-partitioned table (and quarantine table); the
-    same input always yields the same table.  Existing tables are never
-    modified in place.
+    One pass over the raw log writes both sub-tables, partitioned by status
+    and date: ``<out_path>/status=clean`` (the event table) and
+    ``<out_path>/status=quarantine`` (invalid rows with a reason).  Each load
+    writes a new table; the same input always yields the same table, and
+    existing tables are never modified in place.
     """
     t = Tables(spark, base_dir)
-    clean, quarantine = ops.event_load_split(t.trigger_events)
-    out_path = out_path or fresh_path(spark, "trigger_events_clean")
-    quarantine_path = quarantine_path or fresh_path(spark, "trigger_events_quarantine")
-    write_table(quarantine, quarantine_path)
-    write_table(clean, out_path, partition_by=["event_date"])
-    loaded = spark.read.parquet(out_path)
-    return loaded.select(*clean.columns)
+    rows = ops.event_load_rows(t.trigger_events)
+    out_path = out_path or fresh_path(spark, "trigger_events_load")
+    write_table(rows, out_path, partition_by=["status", "event_date"])
+    stored = spark.read.schema(rows.schema).parquet(out_path)
+    clean = stored.filter(F.col("status") == "clean")
+    return clean.select(*[c for c in rows.columns if c not in ("reason", "status")])
 
 
 def problems_from_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -145,3 +145,11 @@ def test_event_load_quarantines_invalid_codes(spark):
     assert [(r.eventid, r.event_date.isoformat()) for r in clean.collect()] == [(1, "1970-01-02")]
     assert {r.eventid: r.reason for r in quarantine.collect()} == {
         2: "value not 0 or 1", 3: "acknowledged not 0 or 1", 4: "severity outside 0..5", 5: "unknown source"}
+
+
+def test_event_load_job_with_only_invalid_rows(spark, tmp_path):
+    from opslens.plans.problems import trigger_event_load
+    folder = tmp_path / "snap"
+    table(spark, "trigger_events", [dict(event(1, 7, 10, 1), severity=9)]).write.parquet(
+        str(folder / "trigger_events.parquet"))
+    assert trigger_event_load(spark, str(folder), out_path=str(tmp_path / "out")).count() == 0
