@@ -23,7 +23,7 @@ from opslens.streaming import runner
 
 
 def _landing(spark: SparkSession, base_dir: str, name: str = "landed_messages") -> DataFrame:
-    return runner.stream_parquet(spark, base_dir, schemas.TABLES[name], file_glob=f"{name}.parquet")
+    return runner.stream_table(spark, base_dir, name, schemas.TABLES[name])
 
 
 def _dirs(spark: SparkSession, label: str, out_dir: str | None, checkpoint: str | None):

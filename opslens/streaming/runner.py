@@ -1,5 +1,6 @@
 """Structured Streaming plumbing shared by the streaming jobs.
 
+* ``stream_table``      - file stream over one table of a snapshot or landing folder.
 * ``stream_parquet``    - file stream over a landing folder with a declared schema.
 * ``append_stream``     - exactly-once append to a Parquet table (file sink + checkpoint).
 * ``split_stream``      - one micro-batch written to several tables (rows, quarantine);
@@ -23,6 +24,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """File stream over the table ``<base_dir>/<name>.parquet``.
+
+    A table stored as a folder of part files (the usual layout) is streamed
+    from that folder; a table stored as one file is streamed from its parent
+    folder filtered to that file name.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return stream_parquet(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return stream_parquet(spark, base_dir, schema, file_glob=f"{name}.parquet",
+                          max_files_per_trigger=max_files_per_trigger)
+
+
 def stream_parquet(spark: SparkSession, folder: str, schema: str,
                    file_glob: str | None = None, max_files_per_trigger: int | None = None
                    ) -> DataFrame:

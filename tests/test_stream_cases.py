@@ -157,3 +157,12 @@ def test_event_rate_windows_count_each_event_once(spark, sf0001):
     want = al.event_rate_windows(ev)
     assert sorted(got.select(want.columns).collect()) == sorted(want.collect())
     assert got.agg(F.sum("problems")).first()[0] == ev.filter("value = 1 AND source = 0 AND object = 0").count()
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path, sf0001):
+    from opslens.plans import streams
+    base = tmp_path / "snap"
+    Tables(spark, sf0001).landed_messages.repartition(3).write.parquet(str(base / "landed_messages.parquet"))
+    streamed = streams.trap_events(spark, str(base), out_dir=str(tmp_path / "out"))
+    batch = al.trap_events(Tables(spark, sf0001).landed_messages)
+    assert sorted(streamed.select(batch.columns).collect()) == sorted(batch.collect())
