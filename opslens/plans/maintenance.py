@@ -9,6 +9,7 @@ from opslens.operators import maintenance as mops
 from opslens.operators import planned_work as pw
 from opslens.plans.problems import DEFAULT_AS_OF, DEFAULT_TZ
 from opslens.session import fresh_path
+from opslens.sources.planned_work import read_planned_work_csv
 from opslens.sources.sinks import write_and_read, write_table
 from opslens.sources.tables import Tables
 
@@ -63,9 +64,15 @@ def range_week_grid(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) ->
 
 
 def planned_work_scan(spark: SparkSession, base_dir: str, work_date: str = DEFAULT_WORK_DATE,
-                      dropped_path: str | None = None) -> DataFrame:
-    """The day's readable work orders; rows with an unreadable start date are reported."""
-    kept, dropped = pw.planned_work_scan(Tables(spark, base_dir).work_orders, work_date)
+                      dropped_path: str | None = None, csv_path: str | None = None,
+                      encoding: str = "UTF-8") -> DataFrame:
+    """The day's readable work orders; rows with an unreadable start date are reported.
+
+    Reads the ``work_orders`` table, or the ``;`` CSV exports under ``csv_path``.
+    """
+    orders = (read_planned_work_csv(spark, csv_path, encoding) if csv_path
+              else Tables(spark, base_dir).work_orders)
+    kept, dropped = pw.planned_work_scan(orders, work_date)
     write_table(dropped, dropped_path or fresh_path(spark, "planned_work_dropped"))
     return kept
 

@@ -170,3 +170,25 @@ def test_uncovered_planned_work(spark):
     targets = spark.createDataFrame([(1, [1, 2, 3]), (2, [1])], "work_id BIGINT, hostids ARRAY<BIGINT>")
     rows = {(r.work_id, r.hostid) for r in pw.planned_work_uncovered(windows, targets, m, hosts).collect()}
     assert rows == {(1, 3), (2, 1)}
+
+
+def test_planned_work_csv_round_trip(spark, tmp_path):
+    from opslens.sources.planned_work import read_planned_work_csv
+    # Made-up planned-work exports for the test: one with the optional host column,
+    # a quoted cell holding ';' and a line break, and a repeated row.
+    (tmp_path / "a.csv").write_text(
+        'Наименование ПГ;Наименование пункта ПГ;Время начала работ;host\n'
+        'ПГ-1;"05.01.2026 с 10:00; по 12:00\nрезерв";05.01.2026 10:00;web1\n'
+        'ПГ-1;"05.01.2026 с 10:00; по 12:00\nрезерв";05.01.2026 10:00;web1\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text(
+        'Наименование ПГ;Наименование пункта ПГ;Время начала работ\nПГ-2;6.1.2026 9:00-10:00;6.1.2026 9:00\n',
+        encoding="utf-8")
+    orders = read_planned_work_csv(spark, str(tmp_path))
+    rows = orders.collect()
+    assert sorted((r.source_file, r.plan_name, r.host) for r in rows) == [
+        ("a.csv", "ПГ-1", "web1"), ("a.csv", "ПГ-1", "web1"), ("b.csv", "ПГ-2", None)]
+    assert len({r.work_id for r in rows}) == 2
+    a = [r for r in rows if r.source_file == "a.csv"][0]
+    assert a.item_text == "05.01.2026 с 10:00; по 12:00\nрезерв"
+    kept, _ = pw.planned_work_scan(orders, "2026-01-05")
+    assert [r.plan_name for r in kept.collect()] == ["ПГ-1"]
