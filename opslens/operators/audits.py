@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.codes import (AVAILABILITY_LABELS, HOST_STATUS_LABELS,
@@ -145,3 +145,61 @@ def host_delete_cascade(requests: DataFrame, hosts: DataFrame, items: DataFrame,
             hosts.join(gone_hosts, "hostid", "left_anti"),
             items.join(gone_items.select("itemid"), "itemid", "left_anti"),
             triggers.join(gone_triggers, "triggerid", "left_anti"))
+
+
+def host_macro_definitions(hosts: DataFrame) -> DataFrame:
+    """``(hostid, defs)``: macros defined on each host and on its parent templates.
+
+    Each definition is ``(name, ctx, value, prio)`` with prio 0 for the host's
+    own macros and 1 for a template's; the list is bounded by the macros of
+    one host and its templates.
+    """
+    def defs(col: str, prio: int) -> Column:
+        return F.transform(col, lambda m: F.struct(
+            F.regexp_extract(m["macro"], r"^\{\$([^:}]*)", 1).alias("name"),
+            F.regexp_extract(m["macro"], r"^\{\$[^:}]*:(.*)\}$", 1).alias("ctx"),
+            m["value"].alias("value"), F.lit(prio).alias("prio")))
+    own = hosts.select("hostid", F.explode(defs("macros", 0)).alias("d"))
+    template_defs = hosts.select(F.col("hostid").alias("templateid"), F.explode(defs("macros", 1)).alias("d"))
+    links = hosts.select("hostid", F.explode("parent_templates.templateid").alias("templateid"))
+    inherited = links.join(template_defs, "templateid").select("hostid", "d")
+    return own.unionByName(inherited).groupBy("hostid").agg(F.collect_list("d").alias("defs"))
+
+
+def substitute_macros(text: Column, defs: Column) -> Column:
+    """Replace each ``{$NAME}`` / ``{$NAME:ctx}`` token with its value from ``defs``.
+
+    A definition with the same context wins over a context-free one, and the
+    host's own definition over a template's; undefined macros stay as written.
+    """
+    token = r"\{\$[^}]*\}"
+    tokens = F.regexp_extract_all(text, F.lit(f"({token})"), 1)
+    pieces = F.split(text, token, -1)
+
+    def value_of(tok: Column) -> Column:
+        name = F.regexp_extract(tok, r"^\{\$([^:}]*)", 1)
+        ctx = F.regexp_extract(tok, r"^\{\$[^:}]*:(.*)\}$", 1)
+        found = F.filter(defs, lambda d: (d["name"] == name) & ((d["ctx"] == ctx) | (d["ctx"] == "")))
+        ranked = F.array_sort(F.transform(found, lambda d: F.struct(
+            (d["ctx"] != ctx).alias("generic"), d["prio"].alias("prio"), d["value"].alias("value"))))
+        return F.when(F.size(found) > 0, F.coalesce(F.get(ranked, 0)["value"], F.lit(""))).otherwise(tok)
+
+    replaced = F.transform(tokens, value_of)
+    joined = F.zip_with(pieces, F.concat(replaced, F.array(F.lit(""))),
+                        lambda p, r: F.concat(p, F.coalesce(r, F.lit(""))))
+    return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(joined, ""))
+
+
+def trigger_macro_expansion(triggers: DataFrame, items: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Trigger texts with user macros replaced by the values their hosts see."""
+    defs = host_macro_definitions(hosts)
+    empty = F.array().cast("array<struct<name:string,ctx:string,value:string,prio:int>>")
+    rows = (trigger_hosts(triggers, items)
+            .join(triggers.select("triggerid", "description", "expression", "recovery_expression",
+                                  "comments"), "triggerid")
+            .join(defs, "hostid", "left")
+            .withColumn("defs", F.coalesce("defs", empty)))
+    return rows.select(
+        "triggerid", "hostid",
+        *[substitute_macros(F.col(c), F.col("defs")).alias(c)
+          for c in ["description", "expression", "recovery_expression", "comments"]])

@@ -83,6 +83,12 @@ def undefined_trigger_macros(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.undefined_trigger_macros(t.triggers, t.host_items, t.hosts)
 
 
+def trigger_macro_expansion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trigger texts per host with user macros replaced by their values."""
+    t = Tables(spark, base_dir)
+    return audits.trigger_macro_expansion(t.triggers, t.host_items, t.hosts)
+
+
 def interface_availability_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.interface_availability_summary(Tables(spark, base_dir).hosts)
 

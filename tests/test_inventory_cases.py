@@ -103,3 +103,17 @@ def test_delete_cascade_keeps_triggers_with_surviving_items(spark):
     assert {(r.kind, r.id) for r in deleted.collect()} == {
         ("host", 1), ("item", 11), ("trigger", 100), ("trigger", 102)}
     assert next_hosts.count() == 2 and next_items.count() == 1 and next_triggers.count() == 2
+
+
+def test_macro_substitution_prefers_host_and_exact_context(spark):
+    hosts = table(spark, "hosts", [
+        host(1, "web1", macros=[dict(macro="{$A}", value="host", description=""),
+                                dict(macro='{$D:"x"}', value="dx", description="")],
+             parent_templates=[dict(templateid=3, name="T")]),
+        host(3, "T", status=3, macros=[dict(macro="{$A}", value="tmpl", description=""),
+                                       dict(macro="{$B}", value="7", description=""),
+                                       dict(macro="{$D}", value="d", description="")])])
+    items = table(spark, "host_items", [item(11, 1)])
+    trig = table(spark, "triggers", [trigger(100, [11], expression='{1}>{$A} or {2}>{$B} and {$D:"x"} {$D:"y"} {$E}')])
+    row = audits.trigger_macro_expansion(trig, items, hosts).collect()[0]
+    assert row.expression == "{1}>host or {2}>7 and dx d {$E}"
