@@ -78,7 +78,9 @@ def pattern_join(terms: DataFrame, entities: DataFrame, term_col: str = "term",
     keyed = fuzzy.filter(F.col("_gram").isNotNull())
     short = fuzzy.filter(F.col("_gram").isNull()).drop("_gram")
 
-    indexed = entities.select("*", F.explode(value_grams(value)).alias("_gram"))
+    # Index only the entity fields some fuzzy term searches (a semi-join at request size).
+    searched = entities.join(keyed.select(*keys).distinct(), keys, "left_semi") if keys else entities
+    indexed = searched.select("*", F.explode(value_grams(value)).alias("_gram"))
     by_gram = keyed.join(indexed, keys + ["_gram"]).filter(pred).drop("_gram")
     by_rest = short.join(entities, keys).filter(pred) if keys else short.join(entities, pred)
     return exact.unionByName(by_gram).unionByName(by_rest)
