@@ -114,7 +114,7 @@ def planned_work_windows(work: DataFrame, as_of: int, tz: str) -> tuple[DataFram
                         w["sw"].alias("sw"), w["ew"].alias("ew"),
                         wall_to_epoch(w["sw"], tz).alias("s"), wall_to_epoch(w["ew"], tz).alias("e"))
 
-    def verdict(x: Column) -> Column:
+    def outcome(x: Column) -> Column:
         reason = (F.when(x["nd"] == 0, F.lit("no date in schedule"))
                   .when(x["nt"] == 0, F.lit("no time in schedule"))
                   .when(x["sd"].isNull() | x["ed"].isNull(), F.lit("missing date token"))
@@ -125,7 +125,7 @@ def planned_work_windows(work: DataFrame, as_of: int, tz: str) -> tuple[DataFram
 
     dates, times = schedule_tokens(F.col("item_text"))
     tokens = F.struct(dates.alias("D"), times.alias("T"))
-    out = let(let(let(let(tokens, pick), walls), epochs), verdict)
+    out = let(let(let(let(tokens, pick), walls), epochs), outcome)
     w = work.select("work_id", out.alias("w")).select("work_id", "w.*")
     accepted = w.filter(F.col("reason").isNull()).select(
         "work_id", "start_date", "end_date",
