@@ -102,3 +102,16 @@ def test_action_references(spark):
                                  "request_id BIGINT, kind STRING, id BIGINT")
     rows = {(r.request_id, r.actionid, r.found_in) for r in action_references(actions, refs).collect()}
     assert rows == {(10, 1, "condition"), (11, 1, "operation"), (11, 2, "operation"), (12, 2, "both")}
+
+
+def test_dashboard_permissions(spark):
+    from opslens.operators.dashboards import DASHBOARD_GRANTS, DASHBOARDS, dashboard_permissions
+    # Made-up dashboards and grants for the test.
+    boards = spark.createDataFrame([(1, "Ops", True, None), (2, "Board", False, 1), (3, "Loose", False, None)],
+                                   DASHBOARDS)
+    grants = spark.createDataFrame([(2, "team", "7", 1), (2, "user", "ann", 4), (2, "role", "Viewer", 1),
+                                    (2, "team", "5", 2), (1, "role", "Editor", 2)], DASHBOARD_GRANTS)
+    rows = {r.dashboard_id: r for r in dashboard_permissions(boards, grants).collect()}
+    assert rows[2].folder_title == "Ops" and rows[2].team_grants == ["5:Editor", "7:View"]
+    assert rows[2].user_grants == ["ann:Admin"] and rows[1].role_grants == ["Editor:Editor"]
+    assert rows[3].team_grants == [] and rows[3].folder_title is None

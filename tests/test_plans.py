@@ -16,7 +16,8 @@ STREAM_OR_WRITE = {"alert_events", "alert_digests", "trap_events", "delivery_out
                    "event_log_sink", "message_redelivery_dedup", "alert_storm_sessions",
                    "trap_rate_windows", "event_rate_windows", "alert_delay_quantiles",
                    "current_problem_stream", "maintenance_board_refresh"}
-PATH_JOBS = {"host_onboarding", "membership_apply", "entity_upsert", "grants_replace"}
+PATH_JOBS = {"host_onboarding", "membership_apply", "entity_upsert", "grants_replace",
+             "dashboard_permissions"}
 
 
 def _plan(df) -> str:
