@@ -166,3 +166,38 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path, sf0001):
     streamed = streams.trap_events(spark, str(base), out_dir=str(tmp_path / "out"))
     batch = al.trap_events(Tables(spark, sf0001).landed_messages)
     assert sorted(streamed.select(batch.columns).collect()) == sorted(batch.collect())
+
+
+def _split_events(spark, sf0001, folder):
+    """The event log as three files: newest third first, copies repeated across files."""
+    ev = Tables(spark, sf0001).trigger_events
+    cut = ev.approxQuantile("clock", [0.33, 0.66], 0.0)
+    newest = ev.filter(F.col("clock") >= cut[1])
+    middle = ev.filter((F.col("clock") >= cut[0]) & (F.col("clock") < cut[1]))
+    oldest = ev.filter(F.col("clock") < cut[0])
+    for i, part in enumerate([newest, middle.unionByName(newest.limit(50)), oldest.unionByName(middle.limit(50))]):
+        part.coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+    return ev
+
+
+def test_streams_over_many_batches_equal_batch_results(spark, sf0001, tmp_path):
+    from opslens.operators import problems as pops
+    landing = str(tmp_path / "landing")
+    ev = _split_events(spark, sf0001, landing)
+
+    def events():
+        return spark.readStream.schema(schemas.TRIGGER_EVENTS).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", "true").parquet(landing)
+
+    rates = str(tmp_path / "rates")
+    runner.run(runner.refresh_stream(al.event_rate_counts(events().dropDuplicates(["eventid"])), rates,
+                                     str(tmp_path / "c1"), finish=al.event_rate_rollup))
+    want = al.event_rate_windows(ev.dropDuplicates(["eventid"]))
+    assert sorted(spark.read.parquet(rates).select(want.columns).collect()) == sorted(want.collect())
+
+    state = str(tmp_path / "state")
+    latest = pops.latest_event_per_trigger(events().filter("source = 0 AND object = 0"))
+    runner.run(runner.upsert_stream(latest, state, str(tmp_path / "c2"), ["objectid"]))
+    got = spark.read.parquet(runner.latest_version(spark, state))
+    want = pops.latest_event_per_trigger(ev.filter("source = 0 AND object = 0"))
+    assert sorted(got.select(want.columns).collect()) == sorted(want.collect())
