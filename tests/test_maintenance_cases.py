@@ -192,3 +192,59 @@ def test_planned_work_csv_round_trip(spark, tmp_path):
     assert a.item_text == "05.01.2026 с 10:00; по 12:00\nрезерв"
     kept, _ = pw.planned_work_scan(orders, "2026-01-05")
     assert [r.plan_name for r in kept.collect()] == ["ПГ-1"]
+
+
+def _maintenances(spark, rows):
+    return table(spark, "maintenances", [dict(
+        maintenanceid=mid, name=name, description="", maintenance_type=0, active_since=0,
+        active_till=till, tags_evaltype=0, hostids=hosts, groupids=[],
+        timeperiods=[dict(timeperiodid=10 * mid + i, timeperiod_type=0, start_date=s, period=p, every=1,
+                          month=0, dayofweek=0, day=0, start_time=0) for i, (s, p) in enumerate(periods)])
+        for mid, name, hosts, periods, till in rows])
+
+
+def test_change_plan_actions(spark):
+    maint = _maintenances(spark, [(1, "ПГ-1 Patch", [5], [(1000, 600)], 5000),
+                                  (2, "ПГ-2 Dup", [], [], 0), (3, "ПГ-2 Dup", [], [], 0),
+                                  (4, "ПГ-4 Move", [7], [(50, 10)], 100)])
+    orders = table(spark, "work_orders", [
+        dict(work_id=1, plan_name="ПГ-1 Patch", item_text="x", executor="e", description="a; b\nc"),
+        dict(work_id=2, plan_name="ПГ-2 Dup", item_text="x", executor="e"),
+        dict(work_id=3, plan_name="ПГ-3 New", item_text="x", executor="e", description="one;;two"),
+        dict(work_id=4, plan_name="ПГ-4 Move", item_text="x", executor="e")])
+    windows = spark.createDataFrame([(1, 1000, 1600), (2, 10, 20), (3, 100, 200), (4, 300, 400)],
+                                    "work_id BIGINT, start_date BIGINT, end_date BIGINT")
+    targets = spark.createDataFrame([(1, [], [9]), (2, [], []), (3, [8], [9]), (4, [], [])],
+                                    "work_id BIGINT, hostids ARRAY<BIGINT>, groupids ARRAY<BIGINT>")
+    matches = spark.createDataFrame([(1, 1), (2, 2), (2, 3), (4, 4)], "work_id BIGINT, maintenanceid BIGINT")
+    plan = {r.work_id: r for r in pw.planned_work_change_plan(orders, windows, targets, matches, maint).collect()}
+    assert {k: r.action for k, r in plan.items()} == {1: "noUpdate", 2: "ambiguous", 3: "create", 4: "update"}
+    assert plan[4].hostids == [7] and plan[4].groupids == [] and plan[4].maintenance_type is None
+    assert plan[3].hostids == [8] and plan[3].groupids == [9] and plan[3].maintenance_type == 0
+    assert plan[3].description == "ПГ-3 New\n\none\ntwo" and plan[1].description is None
+    assert plan[2].maintenanceid is None and plan[4].maintenanceid == 4
+
+
+def test_apply_plan_appends_creates_once_and_is_idempotent(spark):
+    maint = _maintenances(spark, [(4, "ПГ-4 Move", [7], [(50, 10)], 100)])
+    plan = spark.createDataFrame([
+        (1, "create", None, "ПГ-3 New", 100, 100, [8], [9], 0, "d"),
+        (2, "create", None, "ПГ-3 New", 500, 60, [], [9], 0, "d"),
+        (3, "create", None, "ПГ-5 Empty", 100, 100, [], [], 0, "d"),
+        (4, "update", 4, "ПГ-4 Move", 300, 100, [11], [], None, None),
+        (5, "noUpdate", 4, "ПГ-4 Move", 50, 10, [7], [], None, None)],
+        "work_id BIGINT, action STRING, maintenanceid BIGINT, name STRING, start_date BIGINT, period BIGINT, "
+        "hostids ARRAY<BIGINT>, groupids ARRAY<BIGINT>, maintenance_type INT, description STRING")
+    nxt, rejected = pw.maintenance_apply(maint, plan)
+    rows = {r.name: r for r in nxt.collect()}
+    assert set(rows) == {"ПГ-4 Move", "ПГ-3 New"}
+    moved = rows["ПГ-4 Move"]
+    assert [(p.start_date, p.period) for p in moved.timeperiods] == [(50, 10), (300, 100)]
+    assert moved.hostids == [11] and moved.active_till == 400
+    new = rows["ПГ-3 New"]
+    assert sorted((p.start_date, p.period) for p in new.timeperiods) == [(100, 100), (500, 60)]
+    assert new.hostids == [8] and new.groupids == [9]
+    assert [r.work_id for r in rejected.collect()] == [3]
+    again, _ = pw.maintenance_apply(nxt, plan.filter("action = 'update'"))
+    assert [(p.start_date, p.period) for p in {r.name: r for r in again.collect()}["ПГ-4 Move"].timeperiods] == \
+        [(50, 10), (300, 100)]
