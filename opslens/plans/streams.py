@@ -2,14 +2,16 @@
 
 Each job reads its landing table as a file stream, runs with a checkpoint
 in the shared work folder and, by default, processes everything that has
-landed (``availableNow``) before returning the table it maintains.  The
-same functions run continuously with ``processing_time`` set; a restart
-from the same checkpoint neither repeats nor loses a message.
+landed (``availableNow``) before returning the table it maintains.  With
+``processing_time`` set the same functions start a continuous query and
+return it; a restart from the same checkpoint neither repeats nor loses a
+message.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from opslens.operators import alerts as al
@@ -32,7 +34,7 @@ def _dirs(spark: SparkSession, label: str, out_dir: str | None, checkpoint: str
 
 
 def alert_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                 checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame:
+                 checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """One row per kept alert of each landed envelope; unparsable bodies are quarantined."""
     out_dir, checkpoint = _dirs(spark, "alert_events", out_dir, checkpoint)
 
@@ -51,7 +53,7 @@ def alert_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 
 def alert_digests(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                  checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame:
+                  checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Chat outbox: one digest per valid envelope, appended to a durable table."""
     out_dir, checkpoint = _dirs(spark, "alert_outbox", out_dir, checkpoint)
     digests = al.alert_digests(al.alert_envelopes(_landing(spark, base_dir))[0])
@@ -69,7 +71,7 @@ def alert_group_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trap_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame:
+                checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Parsed SNMP traps appended to the trap log."""
     out_dir, checkpoint = _dirs(spark, "trap_log", out_dir, checkpoint)
     q = runner.append_stream(al.trap_events(_landing(spark, base_dir)), f"{out_dir}/traps",
@@ -81,7 +83,7 @@ def trap_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 
 def delivery_outcomes(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame:
+                      checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Send/Error log of chat delivery receipts; unparsable receipts are quarantined."""
     out_dir, checkpoint = _dirs(spark, "delivery_log", out_dir, checkpoint)
     q = runner.split_stream(
@@ -95,7 +97,7 @@ def delivery_outcomes(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def event_log_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                   checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame:
+                   checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Durable append-only log of every alert digest, trap and receipt record."""
     out_dir, checkpoint = _dirs(spark, "event_log", out_dir, checkpoint)
     q = runner.append_stream(event_log_stream(_landing(spark, base_dir)), f"{out_dir}/log",
@@ -127,7 +129,7 @@ def event_log_stream(messages: DataFrame) -> DataFrame:
 
 def message_redelivery_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              checkpoint: str | None = None,
-                             processing_time: str | None = None) -> DataFrame:
+                             processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """One row per distinct (path, body) with first arrival and copy count; no lateness cut."""
     out_dir, checkpoint = _dirs(spark, "redelivery_dedup", out_dir, checkpoint)
     q = runner.refresh_stream(al.redelivery_dedup(_landing(spark, base_dir)), f"{out_dir}/dedup",
@@ -140,7 +142,7 @@ def message_redelivery_dedup(spark: SparkSession, base_dir: str, out_dir: str |
 
 def alert_storm_sessions(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          checkpoint: str | None = None,
-                         processing_time: str | None = None) -> DataFrame:
+                         processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Session windows of alert envelopes per receiver, 10-minute gap."""
     out_dir, checkpoint = _dirs(spark, "alert_sessions", out_dir, checkpoint)
     envelopes, _ = al.alert_envelopes(_landing(spark, base_dir))
@@ -154,7 +156,7 @@ def alert_storm_sessions(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def trap_rate_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       checkpoint: str | None = None,
-                      processing_time: str | None = None) -> DataFrame:
+                      processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Trap counts per source address over 15-minute windows sliding by 5 minutes."""
     out_dir, checkpoint = _dirs(spark, "trap_rates", out_dir, checkpoint)
     traps = al.trap_events(_landing(spark, base_dir))
@@ -168,7 +170,7 @@ def trap_rate_windows(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def event_rate_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        checkpoint: str | None = None,
-                       processing_time: str | None = None) -> DataFrame:
+                       processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Hourly problem and recovery counts per severity; each eventid counted once."""
     out_dir, checkpoint = _dirs(spark, "event_rates", out_dir, checkpoint)
     events = _landing(spark, base_dir, "trigger_events").dropDuplicates(["eventid"])
@@ -182,7 +184,7 @@ def event_rate_windows(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def alert_delay_quantiles(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                           checkpoint: str | None = None,
-                          processing_time: str | None = None) -> DataFrame:
+                          processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Approximate delivery-delay quantiles per route."""
     out_dir, checkpoint = _dirs(spark, "alert_delays", out_dir, checkpoint)
     envelopes, _ = al.alert_envelopes(_landing(spark, base_dir))
@@ -197,7 +199,7 @@ def alert_delay_quantiles(spark: SparkSession, base_dir: str, out_dir: str | Non
 def current_problem_stream(spark: SparkSession, base_dir: str, as_of: int = DEFAULT_AS_OF,
                            tz: str = DEFAULT_TZ, out_dir: str | None = None,
                            checkpoint: str | None = None,
-                           processing_time: str | None = None) -> DataFrame:
+                           processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Streaming flagship board.
 
     The latest event per trigger is kept by an update-mode aggregation and
@@ -221,7 +223,7 @@ def current_problem_stream(spark: SparkSession, base_dir: str, as_of: int = DEFA
 def maintenance_board_refresh(spark: SparkSession, base_dir: str, as_of: int | None = DEFAULT_AS_OF,
                               tz: str = DEFAULT_TZ, out_dir: str | None = None,
                               checkpoint: str | None = None,
-                              processing_time: str | None = None) -> DataFrame:
+                              processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Recompute the maintenance board for every arriving maintenance snapshot.
 
     The board time of a snapshot is ``as_of`` when given, else the snapshot
