@@ -117,3 +117,23 @@ def test_macro_substitution_prefers_host_and_exact_context(spark):
     trig = table(spark, "triggers", [trigger(100, [11], expression='{1}>{$A} or {2}>{$B} and {$D:"x"} {$D:"y"} {$E}')])
     row = audits.trigger_macro_expansion(trig, items, hosts).collect()[0]
     assert row.expression == "{1}>host or {2}>7 and dx d {$E}"
+
+
+def test_item_and_trigger_lookup_by_host_and_template(spark):
+    hosts = _hosts(spark)
+    items = table(spark, "host_items", [item(11, 1), item(21, 2), item(31, 3)])
+    trig = table(spark, "triggers", [trigger(100, [11]), trigger(300, [31])])
+    req = table(spark, "search_requests", [
+        dict(request_id=1, entity="host", field="host", term="web", mode="prefix", combine="and"),
+        dict(request_id=2, entity="template", field="host", term="template os", mode="exact", combine="and"),
+        dict(request_id=3, entity="hostgroup", field="name", term="DB", mode="exact", combine="and")])
+    scopes = ("hostgroup", "host", "template")
+    found = {(r.request_id, r.itemid) for r in inv.item_search(req, hosts, items, trig, scopes).collect()}
+    assert found == {(1, 11), (3, 21)}
+    found = {(r.request_id, r.itemid) for r in inv.item_search(
+        req.filter("request_id = 2").withColumn("term", F.lit("Template OS")), hosts, items, trig, scopes).collect()}
+    assert found == {(2, 31)}
+    default = {(r.request_id, r.itemid) for r in inv.item_search(req, hosts, items, trig).collect()}
+    assert default == {(3, 21)}
+    trig_rows = {(r.request_id, r.triggerid) for r in inv.trigger_search(req, hosts, items, trig, scopes).collect()}
+    assert trig_rows == {(1, 100)}
