@@ -11,14 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Schema of an archived host lookup response (JSON-RPC); ids arrive as text.
-HOST_GET_RESPONSE = (
-    "jsonrpc STRING, id BIGINT, "
-    "error STRUCT<code: BIGINT, message: STRING, data: STRING>, "
-    "result ARRAY<STRUCT<hostid: STRING, host: STRING, status: STRING, "
-    "groups: ARRAY<STRUCT<groupid: STRING, name: STRING>>>>"
-)
-
 # Schema of an archived dashboard team search response.
 TEAM_SEARCH_RESPONSE = (
     "totalCount BIGINT, page BIGINT, perPage BIGINT, "
@@ -166,18 +158,20 @@ def dashboard_team_ingest(files: DataFrame) -> DataFrame:
 # Archived API responses
 # ---------------------------------------------------------------------------
 
-def api_snapshot_ingest(files: DataFrame, prefix: str = "/archive/api/host.get/"
-                        ) -> tuple[DataFrame, DataFrame]:
-    """Archived host lookup responses to a typed host table and an error table.
+def archived_results(files: DataFrame, prefix: str, element_schema: str
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Archived JSON-RPC responses under ``prefix`` to result elements and errors.
 
-    A response with an ``error`` member yields one error row and no hosts,
-    even if ``result`` is present too.  Content that is not valid JSON is an
-    error row with a null code.  Text ids are cast to integers (null when
-    not numeric).
+    ``element_schema`` declares one element of ``result`` (ids as text).
+    Returns ``(file_id, pos, element)`` rows and an error table ``(file_id,
+    code, message, data)``: a response with an ``error`` member yields one
+    error row and no elements, even if ``result`` is present too, and content
+    that is not valid JSON is an error row with a null code.
     """
+    schema = (f"jsonrpc STRING, id BIGINT, error STRUCT<code: BIGINT, message: STRING, data: STRING>, "
+              f"result ARRAY<STRUCT<{element_schema}>>")
     arch = files_where(files, prefix=prefix)
-    parsed = arch.select("file_id", "content",
-                         F.from_json("content", HOST_GET_RESPONSE).alias("r"))
+    parsed = arch.select("file_id", "content", F.from_json("content", schema).alias("r"))
     invalid = F.try_parse_json("content").isNull() | F.col("r").isNull()
     has_error = F.col("r.error").isNotNull()
     errors = parsed.filter(invalid | has_error).select(
@@ -185,13 +179,29 @@ def api_snapshot_ingest(files: DataFrame, prefix: str = "/archive/api/host.get/"
         F.when(has_error, F.col("r.error.code")).alias("code"),
         F.when(has_error, F.col("r.error.message")).otherwise(F.lit("invalid JSON")).alias("message"),
         F.when(has_error, F.col("r.error.data")).alias("data"))
-    ok = parsed.filter(~invalid & ~has_error)
-    hosts = ok.select("file_id", F.posexplode("r.result").alias("pos", "h")).select(
-        "file_id", F.col("pos").cast("int").alias("pos"),
-        F.expr("try_cast(h.hostid AS BIGINT)").alias("hostid"),
-        F.col("h.host").alias("host"),
-        F.expr("try_cast(h.status AS INT)").alias("status"),
-        F.transform("h.groups", lambda g: F.struct(
+    elements = parsed.filter(~invalid & ~has_error).select(
+        "file_id", F.posexplode("r.result").alias("pos", "element"))
+    return elements.withColumn("pos", F.col("pos").cast("int")), errors
+
+
+# One element of an archived host lookup response; ids and codes arrive as text.
+HOST_ELEMENT = ("hostid: STRING, host: STRING, status: STRING, "
+                "groups: ARRAY<STRUCT<groupid: STRING, name: STRING>>")
+
+
+def api_snapshot_ingest(files: DataFrame, prefix: str = "/archive/api/host.get/"
+                        ) -> tuple[DataFrame, DataFrame]:
+    """Archived host lookup responses to a typed host table and an error table.
+
+    Text ids are cast to integers (null when not numeric).
+    """
+    elements, errors = archived_results(files, prefix, HOST_ELEMENT)
+    hosts = elements.select(
+        "file_id", "pos",
+        F.col("element.hostid").try_cast("bigint").alias("hostid"),
+        F.col("element.host").alias("host"),
+        F.col("element.status").try_cast("int").alias("status"),
+        F.transform("element.groups", lambda g: F.struct(
             g["groupid"].try_cast("bigint").alias("groupid"), g["name"].alias("name")))
         .alias("groups"))
     return hosts, errors

@@ -141,3 +141,15 @@ def test_raw_dumps_read_by_entry(spark, tmp_path):
     rows = {(r.group, r.user) for r in landed.directory_membership(
         landed.read_ldif_dumps(spark, str(tmp_path))).collect()}
     assert rows == {("G1", "a"), ("G1", "b"), ("g2", None)}
+
+
+def test_archived_results_for_any_entity(spark):
+    # Made-up archived group lookup responses for the test.
+    files = table(spark, "landed_files", [
+        dict(file_id=1, path="/archive/api/hostgroup.get/a.json",
+             content='{"result": [{"groupid": "5", "name": "G"}, {"groupid": "x", "name": "H"}]}'),
+        dict(file_id=2, path="/archive/api/hostgroup.get/b.json", content='{"error": {"code": 1, "message": "m"}}')])
+    elements, errors = landed.archived_results(files, "/archive/api/hostgroup.get/",
+                                               "groupid: STRING, name: STRING")
+    assert [(r.pos, r.element.name) for r in elements.orderBy("pos").collect()] == [(0, "G"), (1, "H")]
+    assert [(r.file_id, r.code) for r in errors.collect()] == [(2, 1)]
