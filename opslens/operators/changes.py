@@ -176,6 +176,24 @@ def entity_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
     return merged.select(*cols)
 
 
+def entity_delete(snapshot: DataFrame, key: str, ids: DataFrame,
+                  children: dict[str, tuple[DataFrame, str]] | None = None
+                  ) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Remove entities whose ``key`` is in ``ids`` (a one-column table of ids) and
+    the rows of each child table whose foreign key points at a removed entity.
+
+    ``children`` maps a name to ``(table, foreign_key)``; returns the next
+    snapshot and the next child tables by name.  Ids matching nothing remove
+    nothing.
+    """
+    gone = ids.select(F.col(ids.columns[0]).alias(key)).filter(F.col(key).isNotNull()).distinct()
+    remaining = snapshot.join(gone, key, "left_anti")
+    next_children = {}
+    for name, (child, fk) in (children or {}).items():
+        next_children[name] = child.join(gone.withColumnRenamed(key, fk), fk, "left_anti")
+    return remaining, next_children
+
+
 # Grant specification kinds.
 HOSTGROUP_RIGHT, TAG_FILTER, DASHBOARD_GRANT = "hostgroup_right", "tag_filter", "dashboard"
 

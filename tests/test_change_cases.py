@@ -115,3 +115,14 @@ def test_dashboard_permissions(spark):
     assert rows[2].folder_title == "Ops" and rows[2].team_grants == ["5:Editor", "7:View"]
     assert rows[2].user_grants == ["ann:Admin"] and rows[1].role_grants == ["Editor:Editor"]
     assert rows[3].team_grants == [] and rows[3].folder_title is None
+
+
+def test_entity_delete_drops_bridge_rows(spark):
+    users = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "userid BIGINT, username STRING")
+    members = spark.createDataFrame([(10, 1), (10, 2), (11, 3)], "usrgrpid BIGINT, userid BIGINT")
+    media = spark.createDataFrame([(100, 2), (101, 3)], "mediaid BIGINT, owner BIGINT")
+    ids = spark.createDataFrame([(2,), (99,), (None,)], "id BIGINT")
+    nxt, kids = ch.entity_delete(users, "userid", ids, {"members": (members, "userid"), "media": (media, "owner")})
+    assert sorted(r.userid for r in nxt.collect()) == [1, 3]
+    assert sorted(tuple(r) for r in kids["members"].collect()) == [(10, 1), (11, 3)]
+    assert [r.mediaid for r in kids["media"].collect()] == [101]
