@@ -187,10 +187,11 @@ def entity_delete(snapshot: DataFrame, key: str, ids: DataFrame,
     nothing.
     """
     gone = ids.select(F.col(ids.columns[0]).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    remaining = snapshot.join(gone, key, "left_anti")
+    remaining = snapshot.join(gone, key, "left_anti").select(*snapshot.columns)
     next_children = {}
     for name, (child, fk) in (children or {}).items():
-        next_children[name] = child.join(gone.withColumnRenamed(key, fk), fk, "left_anti")
+        next_children[name] = (child.join(gone.withColumnRenamed(key, fk), fk, "left_anti")
+                               .select(*child.columns))
     return remaining, next_children
 
 
