@@ -220,6 +220,10 @@ def current_problem_stream(spark: SparkSession, base_dir: str, as_of: int = DEFA
     return pops.current_problems(state, t.triggers, t.host_items, t.hosts, as_of, tz)
 
 
+# Refresh period of the maintenance board when run continuously.
+BOARD_REFRESH = "5 minutes"
+
+
 def maintenance_board_refresh(spark: SparkSession, base_dir: str, as_of: int | None = DEFAULT_AS_OF,
                               tz: str = DEFAULT_TZ, out_dir: str | None = None,
                               checkpoint: str | None = None,
@@ -228,7 +232,8 @@ def maintenance_board_refresh(spark: SparkSession, base_dir: str, as_of: int | N
 
     The board time of a snapshot is ``as_of`` when given, else the snapshot
     file's modification time.  Run continuously with
-    ``processing_time="5 minutes"``, the dashboard's refresh period.
+    ``processing_time=BOARD_REFRESH`` (five minutes, the dashboard's refresh
+    period) and ``as_of=None`` so each snapshot uses its own time.
     """
     out_dir, checkpoint = _dirs(spark, "maintenance_board", out_dir, checkpoint)
     snaps = _landing(spark, base_dir, "maintenances").withColumn(
