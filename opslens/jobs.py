@@ -10,8 +10,9 @@ Run a job over a snapshot folder and write its result as a Parquet table::
 
 On a cluster, ship the package with ``--py-files`` and submit a two-line
 driver that calls ``opslens.jobs.main()``.  ``--param name=value`` passes
-keyword arguments to the job (integers are converted; ``name=`` passes None).  Streaming jobs accept ``--param processing_time="5 minutes"`` to
-keep running instead of stopping once everything landed is processed.
+keyword arguments to the job (integers are converted; ``name=`` passes None).
+Streaming jobs accept ``--param processing_time="5 minutes"`` to keep running
+instead of stopping once everything landed is processed.
 """
 
 from __future__ import annotations
