@@ -1,4 +1,4 @@
-"""Results do not depend on the number of shuffle partitions or on input order."""
+"""Results do not depend on shuffle partition counts, input order or the session time zone."""
 
 import pytest
 
@@ -30,3 +30,30 @@ def test_latest_event_ignores_input_order(spark, sf001):
     a = sorted(ops.latest_event_per_trigger(events).collect())
     b = sorted(ops.latest_event_per_trigger(shuffled).collect())
     assert a == b
+
+
+ZONE_JOBS = [problems.current_problems, problems.trigger_state_at, problems.problem_counts_cube,
+             maintenance.maintenance_board_legacy, maintenance.range_week_grid,
+             maintenance.planned_work_windows]
+
+
+@pytest.mark.parametrize("job", ZONE_JOBS, ids=lambda j: j.__name__)
+def test_same_result_in_any_session_time_zone(spark, sf001, job):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    def rows():
+        df = job(spark, sf001)
+        cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampType)
+                else F.col(f.name) for f in df.schema.fields]
+        return sorted(df.select(*cols).collect(), key=repr)
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = rows()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        b = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert a == b
