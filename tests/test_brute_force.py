@@ -344,3 +344,37 @@ def test_discovery_rows_and_annotation_match_python(spark, sf001):
     got_ann = [(r.file_id, r.rule_pos, r.proto_pos, r.trigger_pos, r.trigger_name, r.trigger_expression)
                for r in ann.filter("kind = 'Discovery' AND trigger_pos IS NOT NULL").collect()]
     assert sorted(got_ann, key=repr) == sorted(want_ann, key=repr)
+
+
+def _age(later, earlier):
+    """Field-wise calendar interval with day, month and year borrowing, negated when reversed."""
+    sign = 1
+    if later < earlier:
+        later, earlier, sign = earlier, later, -1
+    tod = lambda t: t.hour * 3600 + t.minute * 60 + t.second
+    secs = tod(later) - tod(earlier)
+    day_borrow = 1 if secs < 0 else 0
+    secs += day_borrow * 86400
+    days = later.day - earlier.day - day_borrow
+    month_len = ((earlier.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)).day
+    month_borrow = 1 if days < 0 else 0
+    days += month_borrow * month_len
+    months = later.month - earlier.month - month_borrow
+    year_borrow = 1 if months < 0 else 0
+    months += year_borrow * 12
+    years = later.year - earlier.year - year_borrow
+    return tuple(sign * x for x in (years, months, days, secs // 3600, secs % 3600 // 60, secs % 60))
+
+
+def test_calendar_age_matches_python(spark):
+    from pyspark.sql import functions as F
+    from opslens.functions.timefn import calendar_age
+    rng = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    pairs = [(base + dt.timedelta(seconds=rng.randint(0, 3 * 365 * 86400)),
+              base + dt.timedelta(seconds=rng.randint(0, 3 * 365 * 86400))) for _ in range(3000)]
+    pairs += [(dt.datetime(2024, 3, 1, 0, 0), dt.datetime(2024, 1, 31, 12, 0)),
+              (dt.datetime(2026, 1, 2, 3, 0), dt.datetime(2026, 1, 1, 3, 0))]
+    df = spark.createDataFrame(pairs, "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ")
+    got = [tuple(r.x) for r in df.select(calendar_age(F.col("a"), F.col("b")).alias("x")).collect()]
+    assert got == [_age(a, b) for a, b in pairs]
