@@ -33,22 +33,26 @@ def _desired(t: Tables) -> DataFrame:
 
 
 def current_memberships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User groups unnested to one row per group and member; empty groups keep one row."""
     return d.current_memberships(Tables(spark, base_dir).user_groups)
 
 
 def groups_to_create(spark: SparkSession, base_dir: str,
                      gui_access: int = DEFAULT_GUI_ACCESS) -> DataFrame:
+    """Directory groups, empty ones included, that have no monitoring user group yet."""
     t = Tables(spark, base_dir)
     return d.groups_to_create(_desired(t), t.user_groups, gui_access)
 
 
 def users_to_create(spark: SparkSession, base_dir: str, role_id: int = DEFAULT_ROLE_ID) -> DataFrame:
+    """Directory users missing from monitoring, each with all their directory groups."""
     t = Tables(spark, base_dir)
     return d.users_to_create(_desired(t), t.access_users, role_id)
 
 
 def membership_drift(spark: SparkSession, base_dir: str,
                      holding_group: str = HOLDING_GROUP) -> DataFrame:
+    """Existing directory users whose monitoring group set must be replaced by the directory's."""
     t = Tables(spark, base_dir)
     return d.membership_drift(_desired(t), d.current_memberships(t.user_groups), t.access_users,
                               holding_group)
@@ -56,6 +60,7 @@ def membership_drift(spark: SparkSession, base_dir: str,
 
 def users_to_disable(spark: SparkSession, base_dir: str,
                      holding_group: str = HOLDING_GROUP) -> DataFrame:
+    """Members of groups known to both sides who are in no directory group."""
     t = Tables(spark, base_dir)
     return d.users_to_disable(_desired(t), d.current_memberships(t.user_groups), holding_group)
 
@@ -102,10 +107,12 @@ def directory_sync_apply(spark: SparkSession, base_dir: str,
 
 
 def dashboard_team_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived dashboard team searches unwrapped to one row per team."""
     return landed.dashboard_team_ingest(Tables(spark, base_dir).landed_files)
 
 
 def teams_to_create(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per organization, directory groups mapped in its ldap.toml without a dashboard team."""
     files = Tables(spark, base_dir).landed_files
     return d.teams_to_create(landed.ldap_toml_team_names(files), landed.dashboard_team_ingest(files))
 

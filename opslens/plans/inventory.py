@@ -17,34 +17,41 @@ def entity_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def host_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile per host: groups, OS, tags, main agent address, macros, templates, counts."""
     t = Tables(spark, base_dir)
     return inv.host_profiles(t.hosts, t.host_items, t.triggers)
 
 
 def item_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items on the hosts of the groups each group lookup request finds, with item flags."""
     t = Tables(spark, base_dir)
     return inv.item_search(t.search_requests, t.hosts, t.host_items, t.triggers)
 
 
 def trigger_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Triggers on the hosts of the groups each group lookup request finds, with state flags."""
     t = Tables(spark, base_dir)
     return inv.trigger_search(t.search_requests, t.hosts, t.host_items, t.triggers)
 
 
 def maintenance_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintenances each maintenance lookup request finds, with period count and targets."""
     t = Tables(spark, base_dir)
     return inv.maintenance_search(t.search_requests, t.maintenances)
 
 
 def media_type_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per media type: users, media entries, enabled entries and distinct recipients."""
     return inv.media_type_usage(Tables(spark, base_dir).access_users)
 
 
 def user_access_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Access per enabled user group: members, host-group rights by level, tag filters."""
     return inv.user_access_profiles(Tables(spark, base_dir).user_groups)
 
 
 def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Access per user: role, group names, media types, recipients and enabled media."""
     return inv.user_profiles(Tables(spark, base_dir).access_users)
 
 
@@ -54,6 +61,7 @@ def role_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def users_without_media(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with no enabled notification medium."""
     return inv.users_without_media(Tables(spark, base_dir).access_users)
 
 
@@ -64,6 +72,7 @@ def host_monitoring_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmonitored_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned-work host names that equal no host name, ignoring case."""
     t = Tables(spark, base_dir)
     return audits.unmonitored_hosts(audits.wanted_hosts(t.work_orders), t.hosts)
 
@@ -79,6 +88,7 @@ def item_trigger_report(spark: SparkSession, base_dir: str,
 
 
 def undefined_trigger_macros(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Macros used in trigger expressions that neither the host nor its templates define."""
     t = Tables(spark, base_dir)
     return audits.undefined_trigger_macros(t.triggers, t.host_items, t.hosts)
 
@@ -90,6 +100,7 @@ def trigger_macro_expansion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def interface_availability_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per group and interface type: monitored hosts and those with an unavailable interface."""
     return audits.interface_availability_summary(Tables(spark, base_dir).hosts)
 
 

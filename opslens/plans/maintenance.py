@@ -35,6 +35,7 @@ def maintenance_board_legacy(spark: SparkSession, base_dir: str, as_of: int = DE
 
 def maintenance_annotations(spark: SparkSession, base_dir: str,
                             marker: str = DEFAULT_MARKER) -> DataFrame:
+    """Plan item numbers, contact mail lines and owner lines mined from descriptions."""
     return mops.maintenance_annotations(Tables(spark, base_dir).maintenances, marker)
 
 
@@ -43,22 +44,26 @@ def _orders(t: Tables) -> DataFrame:
 
 
 def maintenance_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Existing maintenances matching each work order's plan name by name or description start."""
     t = Tables(spark, base_dir)
     work = _orders(t).filter(has_word_char("plan_name"))
     return mops.maintenance_match(work, t.maintenances)
 
 
 def range_month_segments(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each one-time period's local date range split into one segment per month."""
     ranges = mops.period_ranges(Tables(spark, base_dir).maintenances, tz)
     return mops.range_month_segments(ranges)
 
 
 def range_calendar_days(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Every day of each month a period's local date range touches, with week data."""
     ranges = mops.period_ranges(Tables(spark, base_dir).maintenances, tz)
     return mops.range_calendar_days(ranges).drop("month_start")
 
 
 def range_week_grid(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Month-view week grid of each period's local date range."""
     ranges = mops.period_ranges(Tables(spark, base_dir).maintenances, tz)
     return mops.range_week_grid(ranges)
 
@@ -87,6 +92,7 @@ def planned_work_windows(spark: SparkSession, base_dir: str, as_of: int = DEFAUL
 
 
 def planned_work_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each work order's host list and host group resolved to ids, plus unmatched names."""
     t = Tables(spark, base_dir)
     return pw.planned_work_targets(_orders(t), t.hosts)
 

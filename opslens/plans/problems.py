@@ -63,53 +63,64 @@ def trigger_event_load(spark: SparkSession, base_dir: str,
 
 
 def problems_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The problem table rebuilt from the event log, each problem with its first later recovery."""
     return ops.problems_from_events(Tables(spark, base_dir).trigger_events)
 
 
 def trigger_state_at(spark: SparkSession, base_dir: str, first_day: str = STATE_FIRST_DAY,
                      last_day: str = STATE_LAST_DAY) -> DataFrame:
+    """Each trigger's state at every daily checkpoint, from its latest earlier event."""
     t = Tables(spark, base_dir)
     return ops.trigger_state_at(t.trigger_events, t.triggers, first_day, last_day)
 
 
 def dependency_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every upstream trigger reachable through dependencies, with the shortest hop count."""
     return graph.dependency_closure(Tables(spark, base_dir).triggers)
 
 
 def root_cause_problems(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unresolved problem, the count of transitively upstream triggers also in problem."""
     t = Tables(spark, base_dir)
     return graph.root_cause_problems(t.problems, graph.dependency_closure(t.triggers))
 
 
 def flapping_triggers(spark: SparkSession, base_dir: str, min_changes: int = 10) -> DataFrame:
+    """Trigger-days with at least ``min_changes`` state changes."""
     return ops.flapping_triggers(Tables(spark, base_dir).trigger_events, min_changes)
 
 
 def problems_during_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Problems that started inside a one-time maintenance period covering their host."""
     t = Tables(spark, base_dir)
     return ops.problems_during_maintenance(t.problems, t.triggers, t.host_items, t.hosts,
                                            t.maintenances)
 
 
 def problem_duration_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per group and severity: open and resolved problems, mean and longest resolution."""
     t = Tables(spark, base_dir)
     return ops.problem_duration_by_group(t.problems, t.triggers, t.host_items, t.hosts)
 
 
 def problem_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate resolution-time quantiles per severity."""
     return ops.problem_duration_quantiles(Tables(spark, base_dir).problems)
 
 
 def distinct_firing_triggers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct problem triggers per group and UTC day."""
     t = Tables(spark, base_dir)
     return ops.distinct_firing_triggers_approx(t.problems, t.triggers, t.host_items, t.hosts)
 
 
 def problem_counts_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Problem counts over every grouping of UTC day and severity."""
     return ops.problem_counts_cube(Tables(spark, base_dir).problems)
 
 
 def top_noisy_hosts(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` hosts with most problems and each one's most frequent trigger."""
     t = Tables(spark, base_dir)
     return ops.top_noisy_hosts(t.problems, t.triggers, t.host_items, t.hosts, k)
 
