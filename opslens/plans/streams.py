@@ -34,7 +34,8 @@ def _dirs(spark: SparkSession, label: str, out_dir: str | None, checkpoint: str
 
 
 def alert_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                 checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                 checkpoint: str | None = None, processing_time: str | None = None
+                 ) -> DataFrame | StreamingQuery:
     """One row per kept alert of each landed envelope; unparsable bodies are quarantined."""
     out_dir, checkpoint = _dirs(spark, "alert_events", out_dir, checkpoint)
 
@@ -53,7 +54,8 @@ def alert_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 
 def alert_digests(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                  checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                  checkpoint: str | None = None, processing_time: str | None = None
+                 ) -> DataFrame | StreamingQuery:
     """Chat outbox: one digest per valid envelope, appended to a durable table."""
     out_dir, checkpoint = _dirs(spark, "alert_outbox", out_dir, checkpoint)
     digests = al.alert_digests(al.alert_envelopes(_landing(spark, base_dir))[0])
@@ -71,7 +73,8 @@ def alert_group_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trap_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                checkpoint: str | None = None, processing_time: str | None = None
+                 ) -> DataFrame | StreamingQuery:
     """Parsed SNMP traps appended to the trap log."""
     out_dir, checkpoint = _dirs(spark, "trap_log", out_dir, checkpoint)
     q = runner.append_stream(al.trap_events(_landing(spark, base_dir)), f"{out_dir}/traps",
@@ -83,7 +86,8 @@ def trap_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 
 def delivery_outcomes(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                      checkpoint: str | None = None, processing_time: str | None = None
+                 ) -> DataFrame | StreamingQuery:
     """Send/Error log of chat delivery receipts; unparsable receipts are quarantined."""
     out_dir, checkpoint = _dirs(spark, "delivery_log", out_dir, checkpoint)
     q = runner.split_stream(
@@ -97,7 +101,8 @@ def delivery_outcomes(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def event_log_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                   checkpoint: str | None = None, processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                   checkpoint: str | None = None, processing_time: str | None = None
+                 ) -> DataFrame | StreamingQuery:
     """Durable append-only log of every alert digest, trap and receipt record."""
     out_dir, checkpoint = _dirs(spark, "event_log", out_dir, checkpoint)
     q = runner.append_stream(event_log_stream(_landing(spark, base_dir)), f"{out_dir}/log",
