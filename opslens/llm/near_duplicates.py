@@ -37,6 +37,7 @@ COORDINATES = 256
 BANDS = 48
 BAND_ROWS = 7
 BLOCK_DOCUMENTS = 512
+BROADCAST_MEMBERS = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -217,9 +218,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     families = stored(connected_components(links), "families")
     sizes = families.groupBy("component").agg(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    members = families.join(sizes, "component").select(
+    members = stored(families.join(sizes, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "members")
+    if members.count() <= BROADCAST_MEMBERS:  # some 50 MB; beyond that the texts are shuffled
+        members = F.broadcast(members)
     sets = texts.join(members, "doc_id").select("doc_id", "family", "block", "blocks", "text").mapInArrow(
         _member_sets, "doc_id long, family long, block int, blocks int, shingles binary")
     confirmed = (
