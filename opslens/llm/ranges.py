@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +19,14 @@ def range_bounds(table: DataFrame, key: str, parts: int) -> list[int]:
     shares = [part / parts for part in range(1, parts)]
     found = table.agg(F.percentile_approx(key, shares, 10 * parts)).first()[0]
     return sorted(set(found or []))
+
+
+def range_number(key: str, bounds: list[int]) -> Column:
+    """The range that a non-null integer key belongs to."""
+    if not bounds:
+        return F.lit(0)
+
+    @F.arrow_udf("int")
+    def number(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, keys.to_numpy(zero_copy_only=False), "left").astype(np.int32))
+    return number(key)

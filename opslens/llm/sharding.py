@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslens.llm.ranges import range_bounds
+from opslens.llm.ranges import range_bounds, range_number
 from opslens.llm.storage import stored
 
 AT_ONCE = 20_000
@@ -93,17 +93,16 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     Takes doc_id and text and returns one row for each: doc_id, size (UTF-8
     bytes of the text and 1), text_crc32, shard, and slot (its place in the
     shard by doc_id, from 0 without gaps).  Documents with equal texts share a
-    shard; a null text counts as empty.
+    shard; a null text counts as empty.  Rows without a doc_id are left out.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = stored(documents.select(
+    rows = stored(documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.sha2(text, 256).alias("group")), "sizes")
     found = balanced_shards(rows.groupBy("group").agg(F.sum("size").alias("bytes")), shards)
     placed = stored(rows.join(found, "group").drop("group"), "sharded")
     bounds = range_bounds(placed, "doc_id", -(-placed.count() // SLOT_ROWS))
-    part = sum((F.coalesce(F.col("doc_id") > bound, F.lit(False)).cast("int") for bound in bounds), F.lit(0))
-    placed = placed.withColumn("part", part)
+    placed = placed.withColumn("part", range_number("doc_id", bounds))
     counts = placed.groupBy("shard", "part").agg(F.count("*").alias("rows"))
     before = counts.select("shard", "part", (F.sum("rows").over(
         Window.partitionBy("shard").orderBy("part")) - F.col("rows")).alias("before"))
