@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from opslens.llm.ranges import range_bounds, range_number
 from opslens.llm.words import mix, text_slices
@@ -105,3 +106,16 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     return (rows.select("doc_id", "text", F.inline(places)).repartition("part")
             .sortWithinPartitions("part", "guest", F.desc("doc_id"))
             .mapInArrow(_pairs, "doc_id long, text string, next_text string"))
+
+
+@F.arrow_udf(StringType())
+def fingerprint(texts: pa.Array) -> pa.Array:
+    """The fingerprint of each whole text; equal texts have equal ones, null and empty texts an empty one."""
+    return pa.array([written(own) for own in sketches([text or "" for text in texts.to_pylist()])], pa.string())
+
+
+@F.arrow_udf(DoubleType())
+def fingerprint_likeness(first: pa.Array, second: pa.Array) -> pa.Array:
+    """How alike two fingerprints are, 0 to 1."""
+    read = lambda column: [np.frombuffer(bytes.fromhex(own), ">u4") for own in column.to_pylist()]
+    return pa.array([likeness(a, b) for a, b in zip(read(first), read(second))], pa.float64())

@@ -7,11 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.llm.chunked_bpe import encode_and_decode
+from opslens.llm.decontamination import with_benchmark_hits
+from opslens.llm.fingerprints import fingerprint, fingerprint_likeness, with_next_text
+from opslens.llm.line_dedup import without_repeated_lines
 from opslens.llm.near_duplicates import near_duplicates
+from opslens.llm.personal_data import KINDS, personal_data
+from opslens.llm.quality import quality_score, quality_weights
+from opslens.llm.sharding import shard_documents
 from opslens.llm.token_files import read_token_file, write_token_file
 from opslens.llm.tokenization import read_definition
+from opslens.llm.url_filter import host, judge_urls
 from opslens.session import fresh_path, table_path
 
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
+             ("block", "com/de/")]
+# Host names with these words label the URLs that the URL model learns from.
+UNWANTED_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
+QUALITY_THRESHOLD = 0.3
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
@@ -35,3 +49,79 @@ def corpus_token_file(spark: SparkSession, base_dir: str, path: str | None = Non
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate component of every document at a similarity of 0.85."""
     return near_duplicates(_table(spark, base_dir, "documents"), percent=85)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by rule where one fits and by the learned model elsewhere."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url")
+    words = rf"(^|[^a-z])({'|'.join(UNWANTED_HOST_WORDS)})([^a-z]|$)"
+    labelled = pages.where("url is not null").select("url", host("url").rlike(words).alias("blocked"))
+    return judge_urls(pages, labelled, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels; the rest is held out."""
+    documents, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = quality_score(documents, quality_weights(documents, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and checksum of plain forms, and all spans with the disguised ones."""
+    found = _table(spark, base_dir, "documents").select("doc_id", personal_data("text").alias("found"))
+    place = lambda span: F.struct(span["start"], F.array_position(F.lit(list(KINDS)), span["kind"]), F.concat_ws(
+        ":", span["kind"], span["start"], span["end"]).alias("text"))
+    listed = lambda spans: F.array_join(F.transform(F.array_sort(F.transform(spans, place)), lambda x: x["text"]), ",")
+    kinds = F.col("found.plain.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("found.plain"), 256).alias("base_sha256"),
+                        listed(F.concat("found.plain", "found.added")).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document stand in benchmark passages, and which items they come from."""
+    found = with_benchmark_hits(_table(spark, base_dir, "documents").select("doc_id", "text"),
+                                _table(spark, base_dir, "benchmark"))
+    hits, items = F.size("overlap.hits").cast("long"), F.col("overlap.items")
+    return found.select("doc_id", "overlap.n_words", hits.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sixteen shards with nearly equal bytes; equal texts share one.  Adding a shard would deal all anew."""
+    found = shard_documents(_table(spark, base_dir, "documents"), 16)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
+                        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text without passages that already stand in an earlier one."""
+    documents = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(documents).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def document_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document, decode it again, and return checksums of both."""
+    coded = encode_and_decode("text", _tokenizer("word_bpe_49k.json"))
+    return _table(spark, base_dir, "documents").select("doc_id", coded.alias("coded")).select(
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint every document and show how it tells an edited text from an unrelated one.
+
+    The edited text has its second half replaced by the start of the next
+    document in descending doc_id.
+    """
+    size, half = F.length("text"), F.floor(F.length("text") / 2)
+    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
+    found = (with_next_text(_table(spark, base_dir, "documents"))
+             .select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next_text")
+             .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint("text").alias("fingerprint"),
+                     fingerprint("edited").alias("edited_fingerprint"), fingerprint("next_text").alias("next_fingerprint")))
+    return found.withColumns({
+        "near_edited": fingerprint_likeness("fingerprint", "edited_fingerprint"),
+        "near_next": fingerprint_likeness("fingerprint", "next_fingerprint")}).drop("next_fingerprint")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.llm.components import connected_components
-from opslens.llm.storage import stored
+from opslens.llm.storage import sent_if_short, stored
 from opslens.llm.words import NOT_SPACE, Words, mix, powers, text_slices
 
 SHINGLE_WORDS = 5
@@ -37,7 +37,6 @@ COORDINATES = 256
 BANDS = 48
 BAND_ROWS = 7
 BLOCK_DOCUMENTS = 512
-BROADCAST_MEMBERS = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -221,9 +220,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     members = stored(families.join(sizes, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "members")
-    if members.count() <= BROADCAST_MEMBERS:  # some 50 MB; beyond that the texts are shuffled
-        members = F.broadcast(members)
-    sets = texts.join(members, "doc_id").select("doc_id", "family", "block", "blocks", "text").mapInArrow(
+    sets = texts.join(sent_if_short(members), "doc_id").select("doc_id", "family", "block", "blocks", "text").mapInArrow(
         _member_sets, "doc_id long, family long, block int, blocks int, shingles binary")
     confirmed = (
         sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -236,3 +233,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     return sketches.join(answer, identity, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents without those that a near duplicate with a smaller doc_id stands for; all columns stay."""
+    gone = stored(near_duplicates(documents, percent).where("not kept").select("doc_id").distinct(), "near-duplicates")
+    return documents.join(sent_if_short(gone), "doc_id", "left_anti").select(documents.columns)
