@@ -8,13 +8,13 @@ keeps the smallest anchor hashes of a whole text.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from opslens.llm.ranges import range_bounds, range_number
 from opslens.llm.words import mix, text_slices
@@ -23,6 +23,9 @@ INNER = 8
 ANCHOR = 24
 KEPT = 128
 PART_CHARACTERS = 16_000_000
+ROWS_AT_ONCE = 256
+COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+            "near_edited double, near_next double")
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,27 +74,45 @@ def written(sketch: np.ndarray) -> str:
     return sketch.astype(">u4").tobytes().hex()
 
 
+def compared(rows: list[tuple[int, str, str]]) -> pa.RecordBatch:
+    """Fingerprints of some texts (doc_id, text, next text), of their edited forms, and how alike they are."""
+    ids, texts, following = zip(*rows)
+    edited = [text[:len(text) - len(text) // 2] + after[:len(text) // 2] for text, after in zip(texts, following)]
+    distinct = list(dict.fromkeys([*texts, *following, *edited]))
+    own = dict(zip(distinct, sketches(distinct)))
+    return pa.RecordBatch.from_arrays([
+        pa.array(ids, pa.int64()), pa.array([len(text) for text in texts], pa.int64()),
+        pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited]),
+        pa.array([written(own[text]) for text in texts]), pa.array([written(own[text]) for text in edited]),
+        pa.array([likeness(own[a], own[b]) for a, b in zip(texts, edited)], pa.float64()),
+        pa.array([likeness(own[a], own[b]) for a, b in zip(texts, following)], pa.float64()),
+    ], [column.split()[0] for column in COMPARED.split(", ")])
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on each row with the text of the row after it; guests only end their part."""
-    waiting = None
+    """Compare each row with the row after it; guests only end their part."""
+    waiting, rows = None, []
     for batch in batches:
-        rows = list(zip(*(batch.column(name).to_pylist() for name in ("part", "guest", "doc_id", "text"))))
-        rows = ([waiting] if waiting else []) + rows
-        waiting = rows[-1] if rows else None
-        found = [(own[2], own[3], after[3]) for own, after in zip(rows, rows[1:]) if not own[1]]
-        for at in range(0, len(found), 1000):
-            here = found[at:at + 1000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([row[0] for row in here], pa.int64()), *[
-                    pa.array([row[i] for row in here], pa.string()) for i in (1, 2)]], ["doc_id", "text", "next_text"])
-
-
-def with_next_text(documents: DataFrame) -> DataFrame:
-    """Each document's doc_id and text with the text of the next one in descending doc_id.
-
-    The first follows the last.  Null texts are empty; rows without a doc_id
-    have no place in the order and are left out.  Texts are shuffled once, in
-    ranges of doc_id; the first text of each range also goes to the range before.
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            part = batch.slice(start, ROWS_AT_ONCE)
+            for row in zip(*(part.column(name).to_pylist() for name in ("guest", "doc_id", "text"))):
+                if waiting and not waiting[0]:
+                    rows.append((waiting[1], waiting[2], row[2]))
+                waiting = row
+            if rows:
+                yield compared(rows)
+                rows = []
+
+
+def compare_with_next(documents: DataFrame) -> DataFrame:
+    """Fingerprint each document and compare it with the next one in descending doc_id.
+
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited and near_next.  The edited text is the document with its second
+    half replaced by as much of the next one's start.  The first document
+    follows the last.  Null texts are empty; rows without a doc_id have no
+    place in the order and are left out.  Texts are shuffled once, in ranges of
+    doc_id; the first text of each range also goes to the range before.
     """
     texts = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -105,17 +126,5 @@ def with_next_text(documents: DataFrame) -> DataFrame:
         F.col("visits").isNotNull(), F.struct(F.col("visits").alias("part"), F.lit(True).alias("guest")))))
     return (rows.select("doc_id", "text", F.inline(places)).repartition("part")
             .sortWithinPartitions("part", "guest", F.desc("doc_id"))
-            .mapInArrow(_pairs, "doc_id long, text string, next_text string"))
-
-
-@F.arrow_udf(StringType())
-def fingerprint(texts: pa.Array) -> pa.Array:
-    """The fingerprint of each whole text; equal texts have equal ones, null and empty texts an empty one."""
-    return pa.array([written(own) for own in sketches([text or "" for text in texts.to_pylist()])], pa.string())
-
+            .mapInArrow(_pairs, COMPARED))
 
-@F.arrow_udf(DoubleType())
-def fingerprint_likeness(first: pa.Array, second: pa.Array) -> pa.Array:
-    """How alike two fingerprints are, 0 to 1."""
-    read = lambda column: [np.frombuffer(bytes.fromhex(own), ">u4") for own in column.to_pylist()]
-    return pa.array([likeness(a, b) for a, b in zip(read(first), read(second))], pa.float64())

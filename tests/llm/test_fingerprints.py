@@ -1,5 +1,6 @@
 """Anchors against a plain search, likeness against exact shares, and the order of neighbours."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -42,12 +43,14 @@ def test_likeness():
     assert fp.likeness(empty, empty) == 1 and fp.likeness(empty, short) == 0 and len(short) == 1
 
 
-def test_next_texts(spark, monkeypatch):
+def test_edited_texts(spark, monkeypatch):
     monkeypatch.setattr(fp, "PART_CHARACTERS", 40)
     for count in (0, 1, 2, 50):
-        rows = [(7 * i % 50 - 3, None if i == 4 else f"text {i}", "x") for i in range(count)]
+        rows = [(7 * i % 50 - 3, None if i == 4 else f"tëxt {i}" * (i % 9), "x") for i in range(count)]
         frame = spark.createDataFrame([*rows, (None, "left out", "x")], "doc_id long, text string, part string")
-        ordered = sorted(rows, reverse=True)
-        expected = {own[0]: (own[1] or "", after[1] or "") for own, after in zip(ordered, ordered[1:] + ordered[:1])}
-        found = {r.doc_id: (r.text, r.next_text) for r in fp.with_next_text(frame).collect()}
-        assert found == expected
+        ordered, expected = [(doc, text or "") for doc, text, _ in sorted(rows, reverse=True)], {}
+        for (doc, own), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
+            half = len(own) // 2
+            edited = own[:len(own) - half] + after[:half]
+            expected[doc] = (len(own), hashlib.sha256(edited.encode()).hexdigest(), *map(fp.written, fp.sketches([own, edited])))
+        assert {r[0]: tuple(r[1:5]) for r in fp.compare_with_next(frame).collect()} == expected
