@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from opslens.llm.chunked_bpe import encode_and_decode
 from opslens.llm.decontamination import with_benchmark_hits
-from opslens.llm.fingerprints import fingerprint, fingerprint_likeness, with_next_text
+from opslens.llm.fingerprints import compare_with_next
 from opslens.llm.line_dedup import without_repeated_lines
 from opslens.llm.near_duplicates import near_duplicates
 from opslens.llm.personal_data import KINDS, personal_data
@@ -99,7 +99,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text without passages that already stand in an earlier one."""
     documents = _table(spark, base_dir, "documents").select("doc_id", "text")
-    return without_repeated_lines(documents).select("doc_id", "text", "n_lines", "n_removed")
+    return without_repeated_lines(documents).select("doc_id", "text", "n_removed")
 
 
 def document_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,12 +116,4 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     The edited text has its second half replaced by the start of the next
     document in descending doc_id.
     """
-    size, half = F.length("text"), F.floor(F.length("text") / 2)
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    found = (with_next_text(_table(spark, base_dir, "documents"))
-             .select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next_text")
-             .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint("text").alias("fingerprint"),
-                     fingerprint("edited").alias("edited_fingerprint"), fingerprint("next_text").alias("next_fingerprint")))
-    return found.withColumns({
-        "near_edited": fingerprint_likeness("fingerprint", "edited_fingerprint"),
-        "near_next": fingerprint_likeness("fingerprint", "next_fingerprint")}).drop("next_fingerprint")
+    return compare_with_next(_table(spark, base_dir, "documents"))

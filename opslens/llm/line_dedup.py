@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslens.llm.storage import stored
+from opslens.llm.storage import sent_if_short, stored
 
 WINDOW_LINES = 3
 MIN_CHARACTERS = 200
@@ -27,15 +27,15 @@ def lines(text: Column | str) -> Column:
 
 def _windows(texts: DataFrame) -> DataFrame:
     """One row for each window: doc_id, place of its first line, hash, and characters of that line and of all."""
-    trimmed = F.transform(lines("text"), lambda line: F.rtrim(F.translate(line, "\r\n\t", "   ")))
-    line = lambda at, place: F.get(F.col("trimmed"), at + place)
-    window = lambda at: [line(at, place) for place in range(WINDOW_LINES)]
-    found = F.when(F.size("trimmed") >= WINDOW_LINES, F.transform(
-        F.sequence(F.lit(0), F.size("trimmed") - WINDOW_LINES),
-        lambda at: F.struct(F.xxhash64(*window(at)).alias("window"), F.length(line(at, 0)).alias("first"),
-                            sum(map(F.length, window(at))).alias("all"))))
-    return (texts.select("doc_id", trimmed.alias("trimmed"))
-            .select("doc_id", F.posexplode(found).alias("place", "found")).select("doc_id", "place", "found.*"))
+    at = lambda column, place: F.get(F.col(column), place)
+    found = F.when(F.size("hashes") >= WINDOW_LINES, F.transform(
+        F.sequence(F.lit(0), F.size("hashes") - WINDOW_LINES),
+        lambda place: F.struct(
+            F.xxhash64(*[at("hashes", place + i) for i in range(WINDOW_LINES)]).alias("window"),
+            at("sizes", place).alias("first"), sum(at("sizes", place + i) for i in range(WINDOW_LINES)).alias("all"))))
+    trimmed = texts.select("doc_id", F.transform(lines("text"), lambda line: F.rtrim(line, F.lit(" \r\n\t"))).alias("own"))
+    hashed = trimmed.select("doc_id", F.transform("own", lambda line: F.xxhash64(line)).alias("hashes"), F.transform("own", lambda line: F.length(line)).alias("sizes"))
+    return hashed.select("doc_id", F.posexplode(found).alias("place", "found")).select("doc_id", "place", "found.*")
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
     The first occurrence is the one with the smallest doc_id, then place.
     """
-    windows = _windows(documents.where("doc_id is not null").select("doc_id", "text"))
+    windows = stored(_windows(documents.where("doc_id is not null").select("doc_id", "text")), "line-windows")
     repeated = windows.groupBy("window").agg(F.count("*").alias("uses")).where("uses > 1").select("window")
     again = stored(windows.join(repeated, "window"), "repeated-windows")
     first = again.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
@@ -55,12 +55,12 @@ def without_repeated_lines(documents: DataFrame, min_characters: int = MIN_CHARA
     """Documents without the lines that later occurrences of repeated windows cover.
 
     Takes doc_id and text; all rows and columns stay, text is replaced, and
-    n_lines and n_removed are added (or replaced).  A text without repeated
+    n_removed (its removed lines) is added or replaced.  A text without repeated
     windows stays as it is, to the character.  A text that only repeats others
     becomes empty.  Covered stretches of fewer than ``min_characters``
-    characters are common phrases and stay.  Null texts stay null with no
-    lines.  Rows with a null doc_id stay as they are; rows that repeat a doc_id
-    count as one document and don't remove each other.
+    characters are common phrases and stay.  Null texts stay null.  Rows with a
+    null doc_id stay as they are; rows that repeat a doc_id count as one
+    document and don't remove each other.
     """
     in_order = Window.partitionBy("doc_id").orderBy("place")
     before = F.lag("place").over(in_order) + WINDOW_LINES
@@ -74,16 +74,13 @@ def without_repeated_lines(documents: DataFrame, min_characters: int = MIN_CHARA
     kept = starts.groupBy(F.col("doc_id").alias("of")).agg(
         F.array_sort(F.collect_list(F.when(F.col("place") > F.col("start"), F.struct("start", "place"))))
         .alias("spans"), F.max("end").alias("rest"))
-    own = F.col("all lines")
+    kept = sent_if_short(stored(kept, "kept-lines"))
+    own = lines("text")
     span = lambda start, end: F.slice(own, start + 1, end - start)
     stays = F.flatten(F.concat(F.transform("spans", lambda x: span(x["start"], x["place"])),
                                F.array(F.slice(own, F.col("rest") + 1, F.size(own)))))
-    marked = documents.drop("n_lines", "n_removed").withColumn("all lines", lines("text"))
-    marked = marked.join(kept, marked["doc_id"] == kept["of"], "left").withColumn(
-        "staying", F.when(F.col("of").isNotNull(), stays))
-    columns = [name for name in documents.columns if name not in ("n_lines", "n_removed")]
-    return marked.select(
-        *[F.coalesce(F.array_join("staying", ""), "text").alias(name) if name == "text" else F.col(f"`{name}`")
-          for name in columns],
-        F.coalesce(F.size("all lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("all lines") - F.size("staying"), F.lit(0)).cast("long").alias("n_removed"))
+    columns = [F.when(F.col("of").isNotNull(), F.array_join(stays, "")).otherwise(F.col("text")).alias(name)
+               if name == "text" else F.col(f"`{name}`") for name in documents.columns if name != "n_removed"]
+    removed = F.when(F.col("of").isNotNull(), F.size(own) - F.size(stays)).otherwise(0)
+    return documents.drop("n_removed").join(kept, F.col("doc_id") == F.col("of"), "left").select(
+        *columns, removed.cast("long").alias("n_removed"))

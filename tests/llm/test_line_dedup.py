@@ -41,8 +41,8 @@ def brute_force(rows, least):
                     gone.update(i + more for i in stretch for more in range(3))
                 stretch = []
             stretch.append(at)
-        found[doc] = ("".join(x for i, x in enumerate(split[doc]) if i not in gone), len(own), len(gone))
-    return found | {doc: (None, 0, 0) for doc, text in rows if text is None}
+        found[doc] = ("".join(x for i, x in enumerate(split[doc]) if i not in gone), len(gone))
+    return found | {doc: (None, 0) for doc, text in rows if text is None}
 
 
 def test_equals_plain_version(spark):
@@ -55,8 +55,8 @@ def test_equals_plain_version(spark):
         rows.append((doc, text + (passage + pick.choice([" ", "\n"]) if doc % 5 == 0 else "") + "Own end."))
     rows += [(60, rows[20][1]), (61, rows[20][1])]
     pick.shuffle(rows)
-    frame = spark.createDataFrame([(*r, 7, "s") for r in rows], "doc_id long, text string, n_lines int, place string")
-    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in ld.without_repeated_lines(frame, 70).collect()}
+    frame = spark.createDataFrame([(*r, 7, "s") for r in rows], "doc_id long, text string, n_removed int, place string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in ld.without_repeated_lines(frame, 70).collect()}
     expected = brute_force(rows, 70)
     assert {d: v for d, v in found.items() if v != expected[d]} == {}
     assert len(found) == len(rows) and found[61][0] == ""
