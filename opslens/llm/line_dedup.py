@@ -75,12 +75,13 @@ def without_repeated_lines(documents: DataFrame, min_characters: int = MIN_CHARA
         F.array_sort(F.collect_list(F.when(F.col("place") > F.col("start"), F.struct("start", "place"))))
         .alias("spans"), F.max("end").alias("rest"))
     kept = sent_if_short(stored(kept, "kept-lines"))
-    own = lines("text")
+    own, changed = F.col("all lines"), F.col("of").isNotNull()  # only changed texts are cut into lines again
     span = lambda start, end: F.slice(own, start + 1, end - start)
     stays = F.flatten(F.concat(F.transform("spans", lambda x: span(x["start"], x["place"])),
                                F.array(F.slice(own, F.col("rest") + 1, F.size(own)))))
-    columns = [F.when(F.col("of").isNotNull(), F.array_join(stays, "")).otherwise(F.col("text")).alias(name)
+    found = (documents.drop("n_removed").join(kept, F.col("doc_id") == F.col("of"), "left")
+             .withColumn("all lines", F.when(changed, lines("text"))).withColumn("staying", F.when(changed, stays)))
+    columns = [F.when(changed, F.array_join("staying", "")).otherwise(F.col("text")).alias(name)
                if name == "text" else F.col(f"`{name}`") for name in documents.columns if name != "n_removed"]
-    removed = F.when(F.col("of").isNotNull(), F.size(own) - F.size(stays)).otherwise(0)
-    return documents.drop("n_removed").join(kept, F.col("doc_id") == F.col("of"), "left").select(
-        *columns, removed.cast("long").alias("n_removed"))
+    removed = F.when(changed, F.size(own) - F.size("staying")).otherwise(0)
+    return found.select(*columns, removed.cast("long").alias("n_removed"))
