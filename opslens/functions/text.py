@@ -41,3 +41,8 @@ def like_pattern(wildcard: Column | str) -> Column:
 
 def sorted_distinct(arr: Column) -> Column:
     return F.array_sort(F.array_distinct(arr))
+
+
+def is_json_document(c: Column) -> Column:
+    """True for exactly one valid JSON value of any size; repeated keys are valid, trailing text isn't."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1, F.lit(False))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.text import is_json_document
+
 # Alert webhook envelope, as posted by the alert router.
 ALERT_ENVELOPE = (
     "receiver STRING, status STRING, "
@@ -36,14 +38,10 @@ DIGEST_ENTRIES = ("array<struct<kind:string,alertname:string,instance:string,sta
 TRAP_ADDRESS_OIDS = ["snmpTrapAddress.0", "1.3.6.1.6.3.18.1.3.0"]
 
 
-def _valid_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
-
-
 def alert_envelopes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed alert envelopes of ``/api/...`` messages, and the unparsable ones."""
     api = messages.filter(F.col("path").startswith("/api/"))
-    parsed = api.withColumn("ok", _valid_json(F.col("body"))) \
+    parsed = api.withColumn("ok", is_json_document(F.col("body"))) \
         .withColumn("env", F.from_json("body", ALERT_ENVELOPE))
     good = parsed.filter(F.col("ok") & F.col("env").isNotNull()).select(
         "message_id", "received_at", "path",
@@ -192,7 +190,7 @@ def delivery_outcomes(messages: DataFrame, carry: list[str] | None = None
     """Chat delivery receipts to a Send/Error log, and unparsable receipts.
     ``carry`` names extra input columns passed through to the log."""
     rec = messages.filter(F.col("path") == "/receipts/chat") \
-        .withColumn("ok", _valid_json(F.col("body"))) \
+        .withColumn("ok", is_json_document(F.col("body"))) \
         .withColumn("r", F.from_json("body", RECEIPT))
     good = rec.filter(F.col("ok") & F.col("r").isNotNull())
     sent = F.col("r.createdAt").isNotNull()
@@ -221,20 +219,23 @@ def redelivery_dedup(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"))
 
 
-def alert_storm_sessions(envelopes: DataFrame, gap: str = "10 minutes") -> DataFrame:
+def alert_storm_sessions(envelopes: DataFrame, gap_seconds: int = 600) -> DataFrame:
     """Bursts of envelopes per receiver: a session continues while each envelope
-    follows the previous within less than ``gap``."""
+    follows the previous within less than ``gap_seconds``."""
     alerts = F.coalesce(F.col("env.alerts"), F.array())
     per_env = envelopes.select(
         F.col("env.receiver").alias("receiver"), "received_at",
         F.size(alerts).alias("n_alerts"),
         F.size(F.filter(alerts, lambda a: a["status"] == "firing")).alias("n_firing"))
-    return per_env.groupBy("receiver", F.session_window("received_at", gap).alias("s")).agg(
+    # A session window also takes in an envelope exactly one gap later, hence the shorter gap.
+    return per_env.groupBy("receiver", F.session_window(
+        "received_at", f"{gap_seconds * 1_000_000 - 1} microseconds").alias("s")).agg(
         F.count(F.lit(1)).alias("envelopes"),
         F.sum("n_alerts").cast("bigint").alias("alerts"),
         F.sum("n_firing").cast("bigint").alias("firing_alerts")
     ).select("receiver", F.col("s.start").alias("session_start"),
-             F.col("s.end").alias("session_end"), "envelopes", "alerts", "firing_alerts")
+             (F.col("s.end") + F.expr("interval 1 microsecond")).alias("session_end"),
+             "envelopes", "alerts", "firing_alerts")
 
 
 def trap_rate_windows(traps: DataFrame, length: str = "15 minutes",

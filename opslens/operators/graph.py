@@ -16,8 +16,7 @@ from opslens.operators.topology import dependency_edges
 from opslens.session import work_dir
 
 
-def dependency_closure(triggers: DataFrame, max_rounds: int = 10_000,
-                       consolidate_every: int = 8) -> DataFrame:
+def dependency_closure(triggers: DataFrame, consolidate_every: int = 8) -> DataFrame:
     """All ``(triggerid, upstream_id, hops)`` reachable by one or more edges.
 
     ``hops`` is the shortest path length; a trigger never lists itself, so a
@@ -36,7 +35,7 @@ def dependency_closure(triggers: DataFrame, max_rounds: int = 10_000,
     frontier = edges.withColumn("hops", F.lit(1))
     seen = frontier
     hops = 1
-    while hops < max_rounds:
+    while True:
         hops += 1
         extended = (frontier.select("triggerid", F.col("upstream_id").alias("via"))
                     .join(step, "via")

@@ -8,12 +8,10 @@ Modes follow the monitoring API's search rules:
 * ``wildcard``  - ``*`` is any run of characters, everything else literal,
                   case-insensitive, over the whole field.
 
-Exact terms go through an equi-join.  The other modes would be a nested-loop
-join of terms x entities, which does not scale, so each term contributes one
-lower-cased literal trigram that every match must contain, entities are
-indexed by their distinct trigrams, the two meet in an equi-join on the
-trigram, and the exact predicate verifies each candidate pair.  Only terms
-with no literal run of three characters fall back to a nested-loop join.
+Every term has a needle, a piece of text that all its matches contain: the
+whole value, its start, or a part of it.  Entities are indexed by their pieces
+of exactly the lengths that needles have, so a term meets only entities that
+contain its whole needle; the full test then settles terms with inner ``*``.
 """
 
 from __future__ import annotations
@@ -23,7 +21,8 @@ from pyspark.sql import functions as F
 
 from opslens.functions.text import like_pattern
 
-GRAM = 3
+# A wildcard term is looked up by its start if that has so many characters, else by its longest literal run.
+START = 8
 
 
 def match_predicate(value: Column, term: Column, mode: Column) -> Column:
@@ -36,24 +35,25 @@ def match_predicate(value: Column, term: Column, mode: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def term_gram(term: Column) -> Column:
-    """A lower-cased trigram every value matching ``term`` contains, or null if none.
-
-    Taken from the longest literal run between wildcards.
-    """
-    runs = F.split(F.lower(term), r"\*")
-    longest = F.aggregate(runs, F.lit(""),
-                          lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
-    return F.when(F.length(longest) >= GRAM, F.substring(longest, 1, GRAM))
+def needle(term: Column, mode: Column) -> Column:
+    """What to look a term up by: its place in the value (whole, start or part) and its lower-cased text."""
+    lowered = F.lower(term)
+    runs = F.split(lowered, r"\*")
+    longest = F.aggregate(runs, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
+    of = lambda place, text: F.struct(F.lit(place).alias("_place"), text.alias("_needle"))
+    return (F.when(mode == "substring", of("part", lowered)).when(mode == "prefix", of("start", lowered))
+            .when(F.size(runs) == 1, of("whole", lowered))
+            .when((F.length(runs[0]) >= START) | (runs[0] == longest), of("start", runs[0]))
+            .otherwise(of("part", longest)))
 
 
-def value_grams(value: Column) -> Column:
-    """Distinct lower-cased trigrams of a value (empty when shorter than a trigram)."""
-    lv = F.lower(value)
-    n = F.length(lv) - GRAM + 1
-    idx = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    grams = F.transform(idx, lambda i: F.substring(lv, i, GRAM))
-    return F.array_distinct(F.filter(grams, lambda g: F.length(g) == GRAM))
+def value_pieces(value: Column, place: Column, length: Column) -> Column:
+    """The distinct lower-cased pieces of a value that a needle of this place and length may equal."""
+    lowered = F.lower(value)
+    starts = F.sequence(F.lit(1), F.when(place == "part", F.length(lowered) - length + 1).otherwise(1))
+    return (F.when(place == "whole", F.array(lowered))
+            .when(F.length(lowered) >= length, F.array_distinct(
+                F.transform(starts, lambda at: F.substring(lowered, at, length)))))
 
 
 def pattern_join(terms: DataFrame, entities: DataFrame, term_col: str = "term",
@@ -74,13 +74,13 @@ def pattern_join(terms: DataFrame, entities: DataFrame, term_col: str = "term",
     exact = (exact_terms.join(entities.withColumn("_exact", F.col(value_col)), keys + ["_exact"])
              .withColumn(term_col, F.col("_exact")).drop("_exact"))
 
-    fuzzy = terms.filter(mode != "exact").withColumn("_gram", term_gram(term))
-    keyed = fuzzy.filter(F.col("_gram").isNotNull())
-    short = fuzzy.filter(F.col("_gram").isNull()).drop("_gram")
-
-    # Index only the entity fields some fuzzy term searches (a semi-join at request size).
-    searched = entities.join(keyed.select(*keys).distinct(), keys, "left_semi") if keys else entities
-    indexed = searched.select("*", F.explode(value_grams(value)).alias("_gram"))
-    by_gram = keyed.join(indexed, keys + ["_gram"]).filter(pred).drop("_gram")
-    by_rest = short.join(entities, keys).filter(pred) if keys else short.join(entities, pred)
-    return exact.unionByName(by_gram).unionByName(by_rest)
+    fuzzy = terms.filter(mode != "exact").select("*", needle(term, mode).alias("_n")).select("*", "_n.*").drop("_n")
+    fuzzy = fuzzy.withColumns({"_length": F.length("_needle"), "_all": F.lit(1)})
+    # At most a row for each field, place and length: small whatever the number of terms.
+    sought = fuzzy.select("_all", *keys, "_place", F.when(F.col("_place") != "whole", F.col("_length"))
+                          .alias("_length")).distinct()
+    pieces = entities.withColumn("_all", F.lit(1)).join(F.broadcast(sought), ["_all", *keys]).select(
+        "*", F.explode(value_pieces(value, F.col("_place"), F.col("_length"))).alias("_needle"))
+    found = (fuzzy.drop("_all", "_length").join(pieces.drop("_all", "_length"), [*keys, "_place", "_needle"])
+             .filter(pred).drop("_place", "_needle"))
+    return exact.unionByName(found)

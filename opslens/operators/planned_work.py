@@ -22,7 +22,7 @@ from opslens.operators.topology import host_groups
 DATE_RE = r"^\d{1,2}\.\d{1,2}\.\d{4}"
 PADDED_DATE_RE = r"^\d{2}\.\d{2}\.\d{4}"
 TIME_RE = r"\d{1,2}:\d{2}"
-PIECE_SPLIT = r"<br>|[\s\-()]"
+PIECE_SPLIT = r"(?U)<br>|[\s\-()]"
 
 
 def readable(work: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def planned_work_change_plan(orders: DataFrame, windows: DataFrame, targets: Dat
     name = F.substring("plan_name", 1, MAX_NAME_CHARS)
     empty_long = F.array().cast("array<bigint>")
     resolved = F.coalesce("hostids", empty_long)
-    keep_old = F.col("action").isin("update", "noUpdate") & (F.size(resolved) == 0)
+    keep_old = (F.col("action") == "update") & (F.size(resolved) == 0)
     return base.select(
         "work_id", "action", "maintenanceid", name.alias("name"),
         "start_date", period.alias("period"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.functions.text import is_json_document
+
 # Schema of an archived dashboard team search response.
 TEAM_SEARCH_RESPONSE = (
     "totalCount BIGINT, page BIGINT, perPage BIGINT, "
@@ -172,7 +174,7 @@ def archived_results(files: DataFrame, prefix: str, element_schema: str
               f"result ARRAY<STRUCT<{element_schema}>>")
     arch = files_where(files, prefix=prefix)
     parsed = arch.select("file_id", "content", F.from_json("content", schema).alias("r"))
-    invalid = F.try_parse_json("content").isNull() | F.col("r").isNull()
+    invalid = ~is_json_document(F.col("content")) | F.col("r").isNull()
     has_error = F.col("r.error").isNotNull()
     errors = parsed.filter(invalid | has_error).select(
         "file_id",
