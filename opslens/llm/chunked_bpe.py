@@ -11,17 +11,18 @@ there both encodings agree, because tokens never cross a blank.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslens.llm.tokenization import Encoder, encoder
+from opslens.llm.tokenization import TEXTS_AT_ONCE, Encoder, encoder
 
 WINDOW = 16
 CUT_BITS = 9
-KNOWN_CHUNKS = 20_000
+KNOWN_CHUNKS = 10_000
 _STEP = np.uint32(0x9E3779B1)
 FIRST_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
@@ -87,30 +88,31 @@ class ChunkEncoder:
         return found
 
 
-def encode_and_decode(text: Column | str, definition: str) -> Column:
-    """A text's ids and the text they decode to, as a struct.
-
-    Takes the JSON of a tokenizer that drops white space.  ids is a binary of
-    little-endian unsigned 32-bit integers.  Null and empty texts have none.
+def _encode(definition: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunked, tokenizer = ChunkEncoder(encoder(definition, False)), encoder(definition, False).tokenizer
+        words = None
+        if tokenizer.decoder is None:  # such tokenizers join their tokens with blanks
+            words = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = chunked.encode([text or "" for text in part.column("text").to_pylist()])
+                numbers = (np.frombuffer(own, "<u4").tolist() for own in ids)
+                decoded = [" ".join([words[i] for i in own]) if words else
+                           tokenizer.decode(own, skip_special_tokens=False) for own in numbers]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                    ["doc_id", "ids", "decoded"])
+    return run
+
+
+def encode_and_decode(documents: DataFrame, definition: str) -> DataFrame:
+    """The ids of each document's text, and the text that they decode to.
+
+    Takes doc_id and text, and the JSON of a tokenizer that drops white space.
+    Returns one row for each: doc_id, ids (little-endian unsigned 32-bit
+    integers in one binary value) and decoded.  Null and empty texts have no ids.
     """
-    own: list[tuple[ChunkEncoder, list[str] | None]] = []
-
-    @F.arrow_udf("ids binary, decoded string")
-    def run(texts: pa.Array) -> pa.Array:
-        if not own:
-            pieces = encoder(definition, False)
-            words = None
-            if pieces.tokenizer.decoder is None:  # such tokenizers join their tokens with blanks
-                words = [pieces.tokenizer.id_to_token(i) for i in range(pieces.tokenizer.get_vocab_size())]
-            own.append((ChunkEncoder(pieces), words))
-        (chunked, words), ids, decoded = own[0], [], []
-        for start in range(0, len(texts), 256):
-            encoded = chunked.encode([text or "" for text in texts[start:start + 256].to_pylist()])
-            numbers = [np.frombuffer(x, "<u4").tolist() for x in encoded]
-            ids += encoded
-            if words:
-                decoded += [" ".join([words[i] for i in x]) for x in numbers]
-            else:
-                decoded += chunked.pieces.tokenizer.decode_batch(numbers, skip_special_tokens=False)
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
-    return run(text)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _encode(definition), "doc_id long, ids binary, decoded string")

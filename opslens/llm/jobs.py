@@ -104,10 +104,9 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
 
 def document_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return checksums of both."""
-    coded = encode_and_decode("text", _tokenizer("word_bpe_49k.json"))
-    return _table(spark, base_dir, "documents").select("doc_id", coded.alias("coded")).select(
-        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+    coded = encode_and_decode(_table(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:

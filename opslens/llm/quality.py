@@ -20,6 +20,7 @@ from opslens.llm.words import ALPHANUMERIC, NOT_SPACE, Words, text_slices
 
 FEATURE_BITS = 18
 MAX_LABELLED = 6_000
+UPDATES = 12_000
 SIGNS = NOT_SPACE & ~ALPHANUMERIC
 
 
@@ -64,10 +65,10 @@ class Ftrl:
         self.squares[index] = squares + slope**2
 
 
-def train(texts: pa.Array, labels: list[int], rounds: int = 3) -> np.ndarray:
-    """Weights after some passes over labelled texts, in the order given."""
+def train(texts: pa.Array, labels: list[int]) -> np.ndarray:
+    """Weights after some passes over labelled texts, in the order given; few texts are passed over more often."""
     model, own = Ftrl(), list(vectors(texts))
-    for _ in range(rounds):
+    for _ in range(min(40, max(3, UPDATES // max(len(own), 1)))):
         for (index, values), label in zip(own, labels):
             model.learn(index, values, label)
     return model.weights()

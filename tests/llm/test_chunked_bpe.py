@@ -36,10 +36,11 @@ def test_shared_passages_give_equal_chunks():
     assert len(a & b) >= len(a) - 3 > 3
 
 
-def test_column(spark):
+def test_documents(spark):
     texts = [None, "", "  ", "Hello world <|endoftext|> it's  2024\n\nÉté", "long text " * 3000]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = frame.select("doc_id", cb.encode_and_decode("text", read_definition(PATH))).collect()
-    for doc, (ids, decoded) in found:
+    found = cb.encode_and_decode(frame, read_definition(PATH)).collect()
+    assert len(found) == len(texts)
+    for doc, ids, decoded in found:
         expected = TOKENIZER.encode(texts[doc] or "", add_special_tokens=False).ids
         assert (bytes(ids), decoded) == (packed(expected), TOKENIZER.decode(expected, skip_special_tokens=False))
