@@ -99,7 +99,7 @@ def quality_weights(documents: DataFrame, labels: DataFrame, max_labelled: int =
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     found = (texts.repartition(1).sortWithinPartitions(order, "doc_id", "label").select("text", "label")
              .mapInArrow(_fit, "weights binary").first())
-    return np.frombuffer(found[0], np.float32).astype(float)
+    return np.frombuffer(found[0], np.float32).astype(float) if found else np.zeros(1 << FEATURE_BITS)
 
 
 def quality_score(documents: DataFrame, weights: np.ndarray, into: str = "score") -> DataFrame:

@@ -10,7 +10,7 @@ def test_stages_keep_clean_documents_only(spark, tmp_path):
     vocabulary = ["".join(pick.choices("abcdefghiklmnoprstu", k=pick.randrange(2, 9))) for _ in range(900)]
     text = lambda n: ". ".join(" ".join(pick.choices(vocabulary, k=9)).capitalize() for _ in range(n)) + "."
     clean = {i: text(20) for i in range(60)}
-    junk = {100 + i: " ".join(f"{w}%%%" for w in pick.choices(vocabulary, k=120)) for i in range(30)}
+    junk = {100 + i: " ".join(f"{w}%%%" for w in pick.choices(vocabulary, k=120)) for i in range(90)}
     item, passage = text(3), text(9)
     words = clean[1].split(" ")
     words[50] = "changed"
@@ -19,7 +19,7 @@ def test_stages_keep_clean_documents_only(spark, tmp_path):
     rows = [(i, t, "en", "made up", len(t)) for i, t in (clean | junk | others).items()]
     frame = lambda data, schema: spark.createDataFrame(data, schema)
     frame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
-    labels = [(i, 1, 0) for i in range(0, 60, 2)] + [(i, 0, 0) for i in range(100, 130, 2)]
+    labels = [(i, 1, 0) for i in range(0, 60, 2)] + [(i, 0, 0) for i in range(100, 190) if i % 3]
     frame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     frame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
