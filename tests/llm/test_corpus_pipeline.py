@@ -28,7 +28,8 @@ def test_stages_keep_clean_documents_only(spark, tmp_path):
         assert docs.columns == columns, name
     kept = {r.doc_id: r for r in docs.collect()}
     assert {i: kept[i].text for i in clean if i in kept} == clean
-    assert not set(kept) & set(junk) and not set(kept) & {200, 201, 202} and {203, 204} <= set(kept)
+    assert not set(kept) & set(junk) and not set(kept) & {200, 202} and {203, 204} <= set(kept)
+    assert len(kept[201].text) < 300  # of the edited copy, only the lines around the edit are new
     assert passage in kept[203].text and passage not in kept[204].text and kept[204].n_chars == len(kept[204].text)
     coded = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in coded.collect()} == set(kept) and "n_tokens" in coded.columns
