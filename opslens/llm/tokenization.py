@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 300_000
 TEXTS_AT_ONCE = 256
 
 
