@@ -22,10 +22,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from opslens.plans import changes, directory, inventory, maintenance, problems, streams, templates
+from opslens.plans import (changes, dashboards, directory, inventory, maintenance, problems, requests, streams,
+                           templates)
 from opslens.session import build_session
 
-_MODULES = [problems, maintenance, inventory, directory, templates, streams, changes]
+_MODULES = [problems, maintenance, inventory, directory, templates, streams, changes,
+            dashboards, requests]
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:

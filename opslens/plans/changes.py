@@ -86,11 +86,3 @@ def grants_replace(spark: SparkSession, base_dir: str, specs_path: str,
     out_dir = out_dir or fresh_path(spark, "grants_next")
     write_table(out, out_dir)
     return spark.read.parquet(out_dir)
-
-
-def dashboard_permissions(spark: SparkSession, base_dir: str, dashboards_path: str,
-                          grants_path: str) -> DataFrame:
-    """Folders and dashboards with their team, user and role grants, from exported tables."""
-    from opslens.operators import dashboards as dash
-    return dash.dashboard_permissions(spark.read.schema(dash.DASHBOARDS).parquet(dashboards_path),
-                                      spark.read.schema(dash.DASHBOARD_GRANTS).parquet(grants_path))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.operators import graph, problems as ops
+from opslens.operators import availability, graph, problems as ops
 from opslens.session import fresh_path
 from opslens.sources.sinks import write_and_read, write_table
 from opslens.sources.tables import Tables
@@ -97,6 +97,14 @@ def problems_during_maintenance(spark: SparkSession, base_dir: str) -> DataFrame
                                            t.maintenances)
 
 
+def host_availability(spark: SparkSession, base_dir: str, first_month: str = "2025-10-01",
+                      last_month: str = "2025-12-01", as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per monitored host and month, time lost to serious problems outside planned maintenance."""
+    t = Tables(spark, base_dir)
+    return availability.host_availability(t.problems, t.triggers, t.host_items, t.hosts, t.maintenances,
+                                          first_month, last_month, as_of)
+
+
 def problem_duration_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per group and severity: open and resolved problems, mean and longest resolution."""
     t = Tables(spark, base_dir)

@@ -76,6 +76,38 @@ SEARCH_REQUESTS = (
     "request_id BIGINT, entity STRING, field STRING, term STRING, mode STRING, combine STRING"
 )
 
+DASHBOARDS = (
+    "dashboard_id BIGINT, org_id BIGINT, title STRING, is_folder BOOLEAN, folder_id BIGINT, "
+    "grants ARRAY<STRUCT<kind: STRING, principal: STRING, permission: INT>>"
+)
+
+DASHBOARD_USERS = (
+    "user_id BIGINT, login STRING, email STRING, name STRING, "
+    "orgs ARRAY<STRUCT<org_id: BIGINT, name: STRING, role: STRING>>, "
+    "teams ARRAY<STRUCT<team_id: BIGINT, org_id: BIGINT, name: STRING>>"
+)
+
+# References are (kind, id): host, hostgroup or trigger in conditions; user, usergroup,
+# mediatype or script in operations.
+ACTIONS = (
+    "actionid BIGINT, name STRING, status INT, conditions ARRAY<STRUCT<kind: STRING, id: BIGINT>>, "
+    "operations ARRAY<STRUCT<kind: STRING, id: BIGINT>>"
+)
+
+# One row per request; the struct of its kind is filled, the others are null.
+ADMIN_REQUESTS = (
+    "request_id BIGINT, "
+    "account STRUCT<entity: STRING, action: STRING, id: BIGINT, username: STRING, name: STRING, "
+    "surname: STRING, roleid: BIGINT, usrgrps: STRING, gui_access: STRING>, "
+    "maintenance STRUCT<maintenanceid: BIGINT, name: STRING, active_since: BIGINT, active_till: BIGINT, "
+    "maintenance_type: STRING, hostids: STRING, groupids: STRING, start_date: STRING, period: STRING, "
+    "keep_periods: BOOLEAN>, "
+    "membership STRUCT<target: STRING, target_id: BIGINT, action: STRING, user_id: BIGINT, "
+    "account: STRING, role: STRING>, "
+    "grants STRUCT<dashboard_id: BIGINT, access: ARRAY<STRING>>, "
+    "lookup STRUCT<entity: STRING, id: BIGINT, term: STRING>"
+)
+
 TABLES = {
     "trigger_events": TRIGGER_EVENTS,
     "problems": PROBLEMS,
@@ -89,4 +121,8 @@ TABLES = {
     "landed_messages": LANDED_MESSAGES,
     "landed_files": LANDED_FILES,
     "search_requests": SEARCH_REQUESTS,
+    "dashboards": DASHBOARDS,
+    "dashboard_users": DASHBOARD_USERS,
+    "actions": ACTIONS,
+    "admin_requests": ADMIN_REQUESTS,
 }

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["trigger_events", "problems", "triggers", "host_items", "hosts", "maintenances",
           "work_orders", "user_groups", "access_users", "landed_messages", "landed_files",
-          "search_requests"]
+          "search_requests", "dashboards", "dashboard_users", "actions", "admin_requests"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

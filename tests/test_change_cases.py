@@ -3,6 +3,7 @@
 from builders import host, table
 from opslens.functions.timefn import duration_seconds
 from opslens.operators import changes as ch
+from opslens.operators.dashboards import dashboard_permissions
 
 
 def _requests(spark, rows):
@@ -93,7 +94,8 @@ def test_duration_text(spark):
 
 
 def test_action_references(spark):
-    from opslens.operators.actions import ACTIONS, action_references
+    from opslens.operators.actions import action_references
+    from opslens.sources.schemas import ACTIONS
     actions = spark.createDataFrame([
         (1, "a", 0, [("hostgroup", 5), ("trigger", 9)], [("usergroup", 7)]),
         (2, "b", 0, [("hostgroup", 6)], [("user", 5), ("usergroup", 7)])], ACTIONS)
@@ -105,13 +107,14 @@ def test_action_references(spark):
 
 
 def test_dashboard_permissions(spark):
-    from opslens.operators.dashboards import DASHBOARD_GRANTS, DASHBOARDS, dashboard_permissions
     # Made-up dashboards and grants for the test.
-    boards = spark.createDataFrame([(1, "Ops", True, None), (2, "Board", False, 1), (3, "Loose", False, None)],
-                                   DASHBOARDS)
-    grants = spark.createDataFrame([(2, "team", "7", 1), (2, "user", "ann", 4), (2, "role", "Viewer", 1),
-                                    (2, "team", "5", 2), (1, "role", "Editor", 2)], DASHBOARD_GRANTS)
-    rows = {r.dashboard_id: r for r in dashboard_permissions(boards, grants).collect()}
+    grant = lambda kind, principal, permission: dict(kind=kind, principal=principal, permission=permission)
+    boards = table(spark, "dashboards", [
+        dict(dashboard_id=1, title="Ops", is_folder=True, grants=[grant("role", "Editor", 2)]),
+        dict(dashboard_id=2, title="Board", is_folder=False, folder_id=1, grants=[
+            grant("team", "7", 1), grant("user", "ann", 4), grant("role", "Viewer", 1), grant("team", "5", 2)]),
+        dict(dashboard_id=3, title="Loose", is_folder=False)])
+    rows = {r.dashboard_id: r for r in dashboard_permissions(boards).collect()}
     assert rows[2].folder_title == "Ops" and rows[2].team_grants == ["5:Editor", "7:View"]
     assert rows[2].user_grants == ["ann:Admin"] and rows[1].role_grants == ["Editor:Editor"]
     assert rows[3].team_grants == [] and rows[3].folder_title is None

@@ -11,13 +11,12 @@ JOBS = catalogue()
 # Jobs whose pattern joins may fall back to a nested loop for terms with no 3-character literal.
 PATTERN_JOBS = {"entity_search", "item_search", "trigger_search", "maintenance_search",
                 "maintenance_match", "host_monitoring_status", "planned_work_targets",
-                "planned_work_change_plan", "maintenance_apply", "planned_work_uncovered"}
+                "planned_work_change_plan", "maintenance_apply", "planned_work_uncovered", "action_references"}
 STREAM_OR_WRITE = {"alert_events", "alert_digests", "trap_events", "delivery_outcomes",
                    "event_log_sink", "message_redelivery_dedup", "alert_storm_sessions",
                    "trap_rate_windows", "event_rate_windows", "alert_delay_quantiles",
                    "current_problem_stream", "maintenance_board_refresh"}
-PATH_JOBS = {"host_onboarding", "membership_apply", "entity_upsert", "grants_replace",
-             "dashboard_permissions"}
+PATH_JOBS = {"host_onboarding", "membership_apply", "entity_upsert", "grants_replace"}
 
 
 def _plan(df) -> str:
