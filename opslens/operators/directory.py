@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.operators.changes import derived_id
+
 HOLDING_GROUP = "Disabled"
 
 
@@ -172,6 +174,43 @@ def teams_to_create(mapped: DataFrame, teams: DataFrame) -> DataFrame:
             .select("org_id", "team_name"))
 
 
+def next_access(memberships: DataFrame, groups: DataFrame, users: DataFrame, create_users: DataFrame,
+                create_groups: DataFrame, moved: DataFrame, gui_access: int) -> tuple[DataFrame, DataFrame]:
+    """The next ``user_groups`` and ``access_users`` snapshots with these memberships, in their own layouts.
+
+    Created groups stay even when they are empty.  ``moved`` lists the
+    usernames whose groups changed; other users keep their own lists.
+    """
+    blank = lambda table, c: F.array().cast(table.schema[c].dataType).alias(c)
+    lname = lambda c: F.lower(c).alias("lname")
+    wanted = create_groups.select("name").unionByName(memberships.select(F.col("group").alias("name")))
+    new_groups = (wanted.join(groups.select(lname("name")), F.lower("name") == F.col("lname"), "left_anti")
+                  .groupBy(lname("name")).agg(F.min("name").alias("name"))
+                  .select(derived_id(F.lit("group"), F.col("lname")).alias("usrgrpid"), "name",
+                          F.lit(gui_access).alias("gui_access"), F.lit(0).alias("users_status"),
+                          F.lit(0).alias("debug_mode"), blank(groups, "users"), blank(groups, "hostgroup_rights"),
+                          blank(groups, "tag_filters")))
+    new_users = create_users.select(
+        derived_id(F.lit("user"), F.lower("username")).alias("userid"), "username",
+        F.lit(None).cast("string").alias("name"), F.lit("").alias("surname"), "roleid",
+        F.lit("0").alias("autologout"), blank(users, "usrgrps"), blank(users, "medias"))
+    all_groups, all_users = groups.unionByName(new_groups), users.unionByName(new_users)
+
+    listed = groups.select(F.explode("users").alias("u")).select("u.userid", "u.username")
+    user_ids = all_users.select("userid", "username").unionByName(listed).where("userid IS NOT NULL").groupBy(
+        F.lower("username").alias("luser")).agg(F.min("userid").alias("userid"))
+    edges = memberships.withColumn("luser", F.lower("username")).join(user_ids, "luser").join(
+        all_groups.select(F.lower("name").alias("lgroup"), "usrgrpid", "name"), F.lower("group") == F.col("lgroup"))
+    members = edges.groupBy("usrgrpid").agg(F.array_sort(F.collect_set(F.struct("userid", "username"))).alias("members"))
+    own = edges.join(moved.select(F.lower("username").alias("luser")).distinct(), "luser", "left_semi").groupBy(
+        "userid").agg(F.array_sort(F.collect_set(F.struct("usrgrpid", "name"))).alias("own"))
+    next_groups = all_groups.join(members, "usrgrpid", "left").withColumn(
+        "users", F.coalesce("members", blank(groups, "users"))).select(groups.columns)
+    next_users = all_users.join(own, "userid", "left").withColumn(
+        "usrgrps", F.coalesce("own", "usrgrps")).select(users.columns)
+    return next_groups, next_users
+
+
 def dashboard_user_memberships(mappings: DataFrame, desired: DataFrame,
                                teams: DataFrame) -> DataFrame:
     """Dashboard organization and team memberships implied by directory group mappings.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.codes import SEVERITY_LABELS, decode
-from opslens.functions.timefn import floor_minute, local_wall, utc_date
+from opslens.functions.timefn import SECONDS_PER_DAY, floor_minute, local_wall, utc_date
 from opslens.operators.topology import dependency_edges, host_groups, trigger_hosts, trigger_items
 
 EVENT_ORDER = ["clock", "ns", "eventid"]
@@ -395,9 +395,9 @@ def problems_during_maintenance(problems: DataFrame, triggers: DataFrame, items:
                                 hosts: DataFrame, maintenances: DataFrame) -> DataFrame:
     """Problems that started inside a one-time period of a maintenance covering their host.
 
-    The period table (one row per host, maintenance and one-time period) is
-    dimension-sized; problems meet it through an equi-join on ``hostid``
-    followed by the interval test ``start <= clock < start + period``.
+    Periods are spelled out as one row per host and UTC day, so a problem meets
+    only periods of its own day, followed by the interval test
+    ``start <= clock < start + period``.
     """
     periods = maintenances.select(
         "maintenanceid", "maintenance_type", F.explode("timeperiods").alias("tp")
@@ -405,9 +405,12 @@ def problems_during_maintenance(problems: DataFrame, triggers: DataFrame, items:
         "maintenanceid", "maintenance_type",
         F.col("tp.start_date").alias("start_date"),
         (F.col("tp.start_date") + F.col("tp.period")).alias("end_date"))
+    day = lambda second: F.floor(second / SECONDS_PER_DAY)
+    periods = periods.filter(F.col("start_date") < F.col("end_date")).withColumn(
+        "day", F.explode(F.sequence(day(F.col("start_date")), day(F.col("end_date") - 1))))
     covered_hosts = host_group_targets(maintenances, hosts).join(periods, "maintenanceid")
     ph = problem_hosts(problems.select("eventid", "objectid", "clock"), triggers, items)
-    hits = ph.join(covered_hosts, "hostid").filter(
+    hits = ph.withColumn("day", day(F.col("clock"))).join(covered_hosts, ["hostid", "day"]).filter(
         (F.col("start_date") <= F.col("clock")) & (F.col("clock") < F.col("end_date")))
     return hits.groupBy("eventid", "hostid", "maintenanceid").agg(
         F.min("start_date").alias("first_start"),

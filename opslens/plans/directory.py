@@ -7,13 +7,15 @@ next membership snapshot to a new path and never touches its input.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import directory as d
-from opslens.session import fresh_path
+from opslens.session import fresh_path, table_path
 from opslens.sources import landed
-from opslens.sources.sinks import write_table
+from opslens.sources.sinks import write_and_read, write_table
 from opslens.sources.tables import Tables
 
 # Sync parameters: front-end access of new groups (2 = directory login),
@@ -79,14 +81,20 @@ def directory_sync_plan(spark: SparkSession, base_dir: str, run_id: int = 1,
                         gui_access: int = DEFAULT_GUI_ACCESS, role_id: int = DEFAULT_ROLE_ID,
                         holding_group: str = HOLDING_GROUP,
                         audit_path: str | None = None) -> DataFrame:
-    """Dry-run change log of one sync run, appended to an audit table keyed by run_id."""
+    """Dry-run change log of one sync run, appended to an audit table keyed by run_id.
+
+    A run that the table holds already keeps its rows, so a retry adds nothing.
+    """
     t = Tables(spark, base_dir)
     desired, _, groups, users, drift, disable = _plan_parts(t, gui_access, role_id, holding_group)
     log = d.sync_change_log(groups, users, drift, disable, run_id, holding_group)
     audit_path = audit_path or fresh_path(spark, "directory_sync_audit")
-    write_table(log, audit_path, partition_by=["run_id"], mode="append")
+    write_table(log.limit(0), audit_path, partition_by=["run_id"], mode="append")  # makes the folder
+    logged = spark.read.schema(log.schema).parquet(audit_path).filter(F.col("run_id") == run_id)
+    if logged.isEmpty():
+        write_table(log, audit_path, partition_by=["run_id"], mode="append")
     desired.unpersist()
-    written = spark.read.parquet(audit_path).filter(F.col("run_id") == run_id)
+    written = spark.read.schema(log.schema).parquet(audit_path).filter(F.col("run_id") == run_id)
     return written.select(F.col("run_id").cast("bigint").alias("run_id"),
                           *[c for c in log.columns if c != "run_id"])
 
@@ -94,16 +102,23 @@ def directory_sync_plan(spark: SparkSession, base_dir: str, run_id: int = 1,
 def directory_sync_apply(spark: SparkSession, base_dir: str,
                          gui_access: int = DEFAULT_GUI_ACCESS, role_id: int = DEFAULT_ROLE_ID,
                          holding_group: str = HOLDING_GROUP,
-                         out_path: str | None = None) -> DataFrame:
-    """Apply the sync plan; write the resulting memberships to a new path."""
+                         out_dir: str | None = None) -> DataFrame:
+    """Apply the sync plan; write the next user groups and users to new paths and return the memberships.
+
+    Planning again on the written tables gives an empty change log.
+    """
     t = Tables(spark, base_dir)
     desired, current, groups, users, drift, disable = _plan_parts(t, gui_access, role_id, holding_group)
     result = d.apply_sync(current, t.user_groups, t.access_users, groups, users, drift, disable,
                           holding_group)
-    out_path = out_path or fresh_path(spark, "user_group_memberships_next")
-    write_table(result, out_path)
+    out_dir = out_dir or fresh_path(spark, "directory_sync")
+    result = write_and_read(result, f"{out_dir}/memberships")
+    moved = reduce(DataFrame.unionByName, [changed.select("username") for changed in (users, drift, disable)])
+    next_groups, next_users = d.next_access(result, t.user_groups, t.access_users, users, groups, moved, gui_access)
+    write_table(next_groups, table_path(out_dir, "user_groups"))
+    write_table(next_users, table_path(out_dir, "access_users"))
     desired.unpersist()
-    return spark.read.parquet(out_path)
+    return result
 
 
 def dashboard_team_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

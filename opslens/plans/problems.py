@@ -6,11 +6,14 @@ needs with their declared schemas and returns the result DataFrame.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import availability, graph, problems as ops
 from opslens.session import fresh_path
+from opslens.sources import schemas
 from opslens.sources.sinks import write_and_read, write_table
 from opslens.sources.tables import Tables
 
@@ -47,19 +50,26 @@ def trigger_event_load(spark: SparkSession, base_dir: str,
                        out_path: str | None = None) -> DataFrame:
     """Clean, deduplicate and date-partition the event log; quarantine invalid rows.
 
-    One pass over the raw log writes both sub-tables, partitioned by status
-    and date: ``<out_path>/status=clean`` (the event table) and
-    ``<out_path>/status=quarantine`` (invalid rows with a reason).  Each load
-    writes a new table; the same input always yields the same table, and
-    existing tables are never modified in place.
+    One pass over the raw log writes both sub-tables: the event table under
+    ``<out_path>/status=clean`` and invalid rows with a reason under
+    ``<out_path>/status=quarantine``, each partitioned by date and load.  A
+    later load into the same path replaces the dates that it brings: its files
+    join the table and older loads of those dates no longer count
+    (``loaded_events``).  Other dates stay untouched and no file is deleted.
     """
-    t = Tables(spark, base_dir)
-    rows = ops.event_load_rows(t.trigger_events)
+    rows = ops.event_load_rows(Tables(spark, base_dir).trigger_events)
     out_path = out_path or fresh_path(spark, "trigger_events_load")
-    write_table(rows, out_path, partition_by=["status", "event_date"])
-    stored = spark.read.schema(rows.schema).parquet(out_path)
-    clean = stored.filter(F.col("status") == "clean")
-    return clean.select(*[c for c in rows.columns if c not in ("reason", "status")])
+    write_table(rows.withColumn("load", F.lit(time.time_ns())), out_path,
+                partition_by=["status", "event_date", "load"], mode="append")
+    return loaded_events(spark, out_path).select([c for c in rows.columns if c not in ("reason", "status")])
+
+
+def loaded_events(spark: SparkSession, path: str, status: str = "clean") -> DataFrame:
+    """Events of a loaded event table, from the latest load of each date."""
+    schema = f"{schemas.TRIGGER_EVENTS}, reason STRING, status STRING, event_date DATE, load BIGINT"
+    stored = spark.read.schema(schema).parquet(path)
+    latest = stored.groupBy("event_date").agg(F.max("load").alias("load"))
+    return stored.filter(F.col("status") == status).join(latest, ["event_date", "load"]).drop("load")
 
 
 def problems_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +147,8 @@ def trigger_state_merge(spark: SparkSession, base_dir: str,
                         out_path: str | None = None) -> DataFrame:
     """Write the next triggers snapshot to a new path and report which triggers changed."""
     t = Tables(spark, base_dir)
-    merged = ops.trigger_state_merge(t.triggers, t.trigger_events)
+    merged = write_and_read(ops.trigger_state_merge(t.triggers, t.trigger_events),
+                            fresh_path(spark, "trigger_changes"))
     out_path = out_path or fresh_path(spark, "triggers_next")
     write_table(merged.drop("changed"), out_path)
     return merged.select("triggerid", "value", "lastchange", "changed")

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from builders import table
 from opslens.operators import directory as d
+from opslens.plans import directory as jobs
 from opslens.sources import landed
+from opslens.sources.tables import Tables
 
 # Made-up directory dump for the test: two groups (one empty), users with
 # mixed-case memberOf values and a padded account name.
@@ -153,3 +155,18 @@ def test_archived_results_for_any_entity(spark):
                                                "groupid: STRING, name: STRING")
     assert [(r.pos, r.element.name) for r in elements.orderBy("pos").collect()] == [(0, "G"), (1, "H")]
     assert [(r.file_id, r.code) for r in errors.collect()] == [(2, 1)]
+
+
+def test_planning_on_the_written_snapshots_finds_nothing(spark, sf001, tmp_path):
+    out = str(tmp_path / "next")
+    jobs.directory_sync_apply(spark, sf001, out_dir=out)
+    Tables(spark, sf001).landed_files.write.parquet(f"{out}/landed_files.parquet")
+    assert jobs.directory_sync_plan(spark, out).count() == 0
+    for name in ["user_groups", "access_users"]:
+        assert getattr(Tables(spark, out), name).count() >= getattr(Tables(spark, sf001), name).count()
+
+
+def test_a_retried_run_is_logged_once(spark, sf001, tmp_path):
+    log = str(tmp_path / "audit")
+    counts = [jobs.directory_sync_plan(spark, sf001, run_id=n, audit_path=log).count() for n in (1, 1, 2)]
+    assert counts[0] > 0 and len(set(counts)) == 1

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from builders import event, host, item, problem, table, trigger
 from opslens.operators import graph
 from opslens.operators import problems as ops
+from opslens.plans import problems as jobs
 from opslens.sources.tables import Tables
 
 AS_OF = 1_000_000
@@ -153,3 +154,18 @@ def test_event_load_job_with_only_invalid_rows(spark, tmp_path):
     table(spark, "trigger_events", [dict(event(1, 7, 10, 1), severity=9)]).write.parquet(
         str(folder / "trigger_events.parquet"))
     assert trigger_event_load(spark, str(folder), out_path=str(tmp_path / "out")).count() == 0
+
+
+def test_a_later_load_replaces_only_its_dates(spark, tmp_path):
+    out = str(tmp_path / "events")
+    day = 86400
+
+    def load(name, rows):
+        folder = str(tmp_path / name)
+        table(spark, "trigger_events", rows).write.parquet(f"{folder}/trigger_events.parquet")
+        return {r.eventid for r in jobs.trigger_event_load(spark, folder, out_path=out).collect()}
+
+    assert load("a", [event(1, 1, 10, 1), event(2, 1, day, 1), event(3, 1, day, 7)]) == {1, 2}
+    assert load("b", [event(4, 1, day + 5, 1)]) == {1, 4}
+    assert jobs.loaded_events(spark, out, "quarantine").count() == 0
+    assert load("c", [event(4, 1, day + 5, 1)]) == {1, 4}
