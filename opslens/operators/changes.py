@@ -49,6 +49,17 @@ def _list(c: str) -> Column:
                     lambda x: x != "")
 
 
+def _with_names(requests: DataFrame, ids: str, id_name: str, names: DataFrame) -> DataFrame:
+    """Add ``named_<id_name>``: the ids of a comma list, sorted, each with its name; null for unknown ids."""
+    known = names.toDF(id_name, "name").groupBy(id_name).agg(F.min("name").alias("name"))
+    listed = requests.select("lname", F.explode(F.array_distinct(F.transform(
+        _list(ids), lambda i: i.try_cast("bigint")))).alias(id_name)).join(known, id_name, "left")
+    named = listed.groupBy("lname").agg(F.array_sort(F.collect_list(F.struct(id_name, "name"))).alias("named"))
+    empty = F.array().cast(f"array<struct<{id_name}:bigint,name:string>>")
+    return requests.join(named, "lname", "left").withColumn(
+        f"named_{id_name}", F.coalesce("named", empty)).drop("named")
+
+
 def host_onboarding(requests: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Expand onboarding requests into new host rows in the ``hosts`` layout.
 
@@ -93,6 +104,9 @@ def host_onboarding(requests: DataFrame, hosts: DataFrame) -> tuple[DataFrame, D
     macros = F.transform(_list("macros"), lambda m: F.struct(
         F.split(m, ";")[0].alias("macro"), F.coalesce(F.get(F.split(m, ";"), 1), F.lit("")).alias("value"),
         F.coalesce(F.get(F.split(m, ";"), 2), F.lit("")).alias("description")))
+    groups = hosts.select(F.explode("groups").alias("g")).select("g.groupid", "g.name")
+    templates = hosts.filter(F.col("status") == 3).select("hostid", "name")
+    ok = _with_names(_with_names(ok, "groupids", "groupid", groups), "templateids", "templateid", templates)
     inv_mode = None
     for mode_name, code in INVENTORY_MODES.items():
         cond = F.col("inventory_mode") == mode_name
@@ -102,12 +116,9 @@ def host_onboarding(requests: DataFrame, hosts: DataFrame) -> tuple[DataFrame, D
         F.lit(0).alias("status"), F.lit(0).alias("maintenance_status"),
         F.lit(None).cast("bigint").alias("maintenanceid"), F.lit(0).alias("maintenance_type"),
         "proxy_hostid", "description",
-        F.transform(_list("groupids"), lambda g: F.struct(
-            g.try_cast("bigint").alias("groupid"), F.lit(None).cast("string").alias("name"))).alias("groups"),
+        F.col("named_groupid").alias("groups"),
         interfaces.alias("interfaces"), tags.alias("tags"), macros.alias("macros"),
-        F.transform(_list("templateids"), lambda t: F.struct(
-            t.try_cast("bigint").alias("templateid"), F.lit(None).cast("string").alias("name")))
-        .alias("parent_templates"),
+        F.col("named_templateid").alias("parent_templates"),
         F.when(inv_mode.isNotNull(), F.struct(
             inv_mode.alias("inventory_mode"), F.lit(None).cast("string").alias("os"),
             F.lit(None).cast("string").alias("location"),
@@ -145,7 +156,8 @@ def entity_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
     For each key and field the latest change (by ``seq``) that supplies a
     value wins; null or empty text leaves the field unchanged, and a supplied
     array replaces the old one.  Keys missing from the snapshot are inserted
-    with ``defaults`` for the fields no change supplies.
+    with ``defaults`` for the fields no change supplies; without one, arrays are
+    empty and other fields null.
     """
     defaults = defaults or {}
     fields = [c for c in snapshot.columns if c != key and c in changes.columns]
@@ -159,20 +171,16 @@ def entity_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
     latest = changes.groupBy(key).agg(
         *[F.max_by(F.col(c), F.when(supplied(c), F.col("seq"))).alias(f"new_{c}") for c in fields])
     merged = snapshot.withColumn("_old", F.lit(True)).join(latest, key, "full_outer")
+    def start(c: str) -> Column:
+        if c not in defaults and dtypes[c].startswith("array"):
+            return F.array().cast(dtypes[c])
+        return F.lit(defaults.get(c)).cast(dtypes[c])
+
     cols = []
     for c in snapshot.columns:
-        if c == key:
-            cols.append(F.col(key))
-        elif c in fields:
-            fallback = F.col(c)
-            if c in defaults:
-                fallback = F.when(F.col("_old").isNull(), F.lit(defaults[c]).cast(dtypes[c])).otherwise(F.col(c))
-            cols.append(F.coalesce(F.col(f"new_{c}"), fallback).alias(c))
-        elif c in defaults:
-            cols.append(F.when(F.col("_old").isNull(), F.lit(defaults[c]).cast(dtypes[c]))
-                        .otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
+        kept = F.when(F.col("_old").isNull(), start(c)).otherwise(F.col(c))
+        cols.append(F.col(key) if c == key else
+                    F.coalesce(f"new_{c}", kept).alias(c) if c in fields else kept.alias(c))
     return merged.select(*cols)
 
 

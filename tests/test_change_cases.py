@@ -129,3 +129,20 @@ def test_entity_delete_drops_bridge_rows(spark):
     assert sorted(r.userid for r in nxt.collect()) == [1, 3]
     assert sorted(tuple(r) for r in kids["members"].collect()) == [(10, 1), (11, 3)]
     assert [r.mediaid for r in kids["media"].collect()] == [101]
+
+
+def test_onboarded_hosts_carry_group_and_template_names(spark):
+    # Made-up asset request for the test.
+    hosts = table(spark, "hosts", [host(1, "a", groups=[(5, "Ops")]), host(9, "Linux", status=3)])
+    new, _ = ch.host_onboarding(_requests(spark, [
+        dict(seq=1, host="new", ip="10.0.0.1", groupids="5, 6", templateids="9")]), hosts)
+    row = new.collect()[0]
+    assert [tuple(g) for g in row.groups] == [(5, "Ops"), (6, None)]
+    assert [tuple(t) for t in row.parent_templates] == [(9, "Linux")]
+
+
+def test_inserted_rows_have_empty_arrays(spark):
+    users = table(spark, "access_users", [dict(userid=1, username="ann", surname="", roleid=1, autologout="0")])
+    changes = spark.createDataFrame([(1, 2, "bob")], "seq BIGINT, userid BIGINT, username STRING")
+    rows = {r.userid: r for r in ch.entity_upsert(users, changes, "userid").collect()}
+    assert rows[2].username == "bob" and rows[2].medias == [] and rows[2].name is None and rows[1].username == "ann"
