@@ -3,9 +3,8 @@
 A line ends at a line feed; paragraphs are also wrapped after each sentence
 and after twelve words, so that a passage gives the same lines wherever it
 stands.  Every three consecutive lines are one window.  The first occurrence
-of a window in the corpus stays; the lines that later occurrences cover are
-merged into stretches, and long enough stretches go.  Only DataFrame functions
-are used.
+of a window in the corpus stays; all lines that later occurrences cover go.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from opslens.llm.storage import sent_if_short, stored
 
 WINDOW_LINES = 3
-MIN_CHARACTERS = 200
 LINE = r"^\s+|\S++(?:(?<![.!?])[^\S\n]++\S++){0,11}+\s*+"
 
 
@@ -26,20 +24,17 @@ def lines(text: Column | str) -> Column:
 
 
 def _windows(texts: DataFrame) -> DataFrame:
-    """One row for each window: doc_id, place of its first line, hash, and characters of that line and of all."""
-    at = lambda column, place: F.get(F.col(column), place)
+    """One row for each window: doc_id, place of its first line, and hash."""
     found = F.when(F.size("hashes") >= WINDOW_LINES, F.transform(
         F.sequence(F.lit(0), F.size("hashes") - WINDOW_LINES),
-        lambda place: F.struct(
-            F.xxhash64(*[at("hashes", place + i) for i in range(WINDOW_LINES)]).alias("window"),
-            at("sizes", place).alias("first"), sum(at("sizes", place + i) for i in range(WINDOW_LINES)).alias("all"))))
-    trimmed = texts.select("doc_id", F.transform(lines("text"), lambda line: F.rtrim(line, F.lit(" \r\n\t"))).alias("own"))
-    hashed = trimmed.select("doc_id", F.transform("own", lambda line: F.xxhash64(line)).alias("hashes"), F.transform("own", lambda line: F.length(line)).alias("sizes"))
-    return hashed.select("doc_id", F.posexplode(found).alias("place", "found")).select("doc_id", "place", "found.*")
+        lambda place: F.xxhash64(*[F.get(F.col("hashes"), place + i) for i in range(WINDOW_LINES)])))
+    hashed = texts.select("doc_id", F.transform(
+        lines("text"), lambda line: F.xxhash64(F.rtrim(line, F.lit(" \r\n\t")))).alias("hashes"))
+    return hashed.select("doc_id", F.posexplode(found).alias("place", "window"))
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
-    """Later occurrences of repeated windows: doc_id, place, and characters of the first line and of all.
+    """Later occurrences of repeated windows: doc_id and place.
 
     The first occurrence is the one with the smallest doc_id, then place.
     """
@@ -48,32 +43,25 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     again = stored(windows.join(repeated, "window"), "repeated-windows")
     first = again.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
     return (again.join(first, "window").where(F.struct("doc_id", "place") != F.col("earliest"))
-            .select("doc_id", "place", "first", "all").distinct())
+            .select("doc_id", "place").distinct())
 
 
-def without_repeated_lines(documents: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFrame:
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """Documents without the lines that later occurrences of repeated windows cover.
 
     Takes doc_id and text; all rows and columns stay, text is replaced, and
     n_removed (its removed lines) is added or replaced.  A text without repeated
     windows stays as it is, to the character.  A text that only repeats others
-    becomes empty.  Covered stretches of fewer than ``min_characters``
-    characters are common phrases and stay.  Null texts stay null.  Rows with a
-    null doc_id stay as they are; rows that repeat a doc_id count as one
-    document and don't remove each other.
+    becomes empty.  Null texts stay null.  Rows with a null doc_id stay as they
+    are; rows that repeat a doc_id count as one document and don't remove each
+    other.
     """
     in_order = Window.partitionBy("doc_id").orderBy("place")
-    before = F.lag("place").over(in_order) + WINDOW_LINES
-    marked = repeated_windows(documents).withColumn("opens", F.coalesce(F.col("place") > before, F.lit(True)).cast("int"))
-    marked = marked.withColumn("stretch", F.sum("opens").over(in_order))
-    stretches = marked.groupBy("doc_id", "stretch").agg(
-        F.min("place").alias("place"), (F.max("place") + WINDOW_LINES).alias("end"),
-        (F.sum("first") + F.max_by(F.col("all") - F.col("first"), "place")).alias("characters"))
-    starts = stretches.where(F.col("characters") >= min_characters).withColumn(
-        "start", F.coalesce(F.lag("end").over(in_order), F.lit(0)))
+    starts = repeated_windows(documents).withColumn(
+        "start", F.coalesce(F.lag("place").over(in_order) + WINDOW_LINES, F.lit(0)))
     kept = starts.groupBy(F.col("doc_id").alias("of")).agg(
         F.array_sort(F.collect_list(F.when(F.col("place") > F.col("start"), F.struct("start", "place"))))
-        .alias("spans"), F.max("end").alias("rest"))
+        .alias("spans"), (F.max("place") + WINDOW_LINES).alias("rest"))
     kept = sent_if_short(stored(kept, "kept-lines"))
     own, changed = F.col("all lines"), F.col("of").isNotNull()  # only changed texts are cut into lines again
     span = lambda start, end: F.slice(own, start + 1, end - start)

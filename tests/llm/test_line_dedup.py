@@ -24,7 +24,7 @@ def split_lines(text):
     return found
 
 
-def brute_force(rows, least):
+def brute_force(rows):
     first, found = {}, {}
     split = {doc: split_lines(text) for doc, text in rows if text is not None}
     for doc in sorted(split):
@@ -33,14 +33,7 @@ def brute_force(rows, least):
         for at in range(len(own) - 2):
             if first.setdefault(tuple(own[at:at + 3]), (doc, at)) != (doc, at):
                 later.append(at)
-        gone, stretch = set(), []
-        for at in [*later, None]:
-            if stretch and (at is None or at > stretch[-1] + 3):
-                size = sum(len(own[i]) for i in stretch) + sum(map(len, own[stretch[-1] + 1:stretch[-1] + 3]))
-                if size >= least:
-                    gone.update(i + more for i in stretch for more in range(3))
-                stretch = []
-            stretch.append(at)
+        gone = {at + more for at in later for more in range(3)}
         found[doc] = ("".join(x for i, x in enumerate(split[doc]) if i not in gone), len(gone))
     return found | {doc: (None, 0) for doc, text in rows if text is None}
 
@@ -56,8 +49,8 @@ def test_equals_plain_version(spark):
     rows += [(60, rows[20][1]), (61, rows[20][1])]
     pick.shuffle(rows)
     frame = spark.createDataFrame([(*r, 7, "s") for r in rows], "doc_id long, text string, n_removed int, place string")
-    found = {r.doc_id: (r.text, r.n_removed) for r in ld.without_repeated_lines(frame, 70).collect()}
-    expected = brute_force(rows, 70)
+    found = {r.doc_id: (r.text, r.n_removed) for r in ld.without_repeated_lines(frame).collect()}
+    expected = brute_force(rows)
     assert {d: v for d, v in found.items() if v != expected[d]} == {}
     assert len(found) == len(rows) and found[61][0] == ""
 
@@ -65,5 +58,11 @@ def test_equals_plain_version(spark):
 def test_odd_rows(spark):
     text = "First made up line.\nSecond made up line.\nThird made up line.\n"
     frame = spark.createDataFrame([(None, text), (1, text), (1, text), (None, text)], "doc_id long, text string")
-    assert {r.text for r in ld.without_repeated_lines(frame, 20).collect()} == {text}
+    assert {r.text for r in ld.without_repeated_lines(frame).collect()} == {text}
     assert ld.without_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_short_passages_go_too(spark):
+    rows = [(1, "Own start one.\nA b.\nC d.\nE f.\nOwn end one."), (2, "Own start two.\nA b.\nC d.\nE f.\nOwn end two.")]
+    found = ld.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(*rows[0], 0), (2, "Own start two.\nOwn end two.", 3)}
