@@ -1,8 +1,9 @@
 """Repeated passages removed by overlapping windows of three lines.
 
-A line ends at a line feed; paragraphs are also wrapped after each sentence
-and after twelve words, so that a passage gives the same lines wherever it
-stands.  Every three consecutive lines are one window.  The first occurrence
+A line ends at a line feed, after a sentence, and after a word of seven
+characters, whatever stands before it, so a passage gives the same lines
+wherever it stands.  Where none of these comes, a line ends after eight words;
+the next such end puts copies in step again.  Every three consecutive lines are one window.  The first occurrence
 of a window in the corpus stays; all lines that later occurrences cover go.
 Only DataFrame functions are used.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from opslens.llm.storage import sent_if_short, stored
 
 WINDOW_LINES = 3
-LINE = r"^\s+|\S++(?:(?<![.!?])[^\S\n]++\S++){0,11}+\s*+"
+LINE = r"^\s+|\S++(?:(?<![.!?])(?<!(?<!\S)\S{7})[^\S\n]++\S++){0,7}+\s*+"
 
 
 def lines(text: Column | str) -> Column:

@@ -7,16 +7,17 @@ from opslens.llm import line_dedup as ld
 
 
 def split_lines(text):
-    """Cut after line feeds, sentences and twelve words, keeping white space with the line before it."""
+    """Cut after line feeds, sentences, words of seven characters and eight words; white space stays with the line before it."""
     found, count = [], 0
     for word in re.findall(r"\s*\S+|\s+$", text):
         space, rest = re.match(r"(\s*)(.*)", word, re.S).groups()
         if found:
             found[-1] += space
         elif space:
-            found, count = [space], 12
+            found, count = [space], 8
         if rest:
-            if not found or count == 12 or "\n" in space or found[-1].rstrip()[-1:] in tuple(".!?"):
+            last = found[-1].split()[-1:] if found else []
+            if not last or count == 8 or "\n" in space or last[0][-1] in ".!?" or len(last[0]) == 7:
                 found.append("")
                 count = 0
             found[-1] += rest
@@ -66,3 +67,13 @@ def test_short_passages_go_too(spark):
     rows = [(1, "Own start one.\nA b.\nC d.\nE f.\nOwn end one."), (2, "Own start two.\nA b.\nC d.\nE f.\nOwn end two.")]
     found = ld.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {tuple(r) for r in found.collect()} == {(*rows[0], 0), (2, "Own start two.\nOwn end two.", 3)}
+
+
+def test_passages_go_wherever_they_start(spark):
+    pick = random.Random(5)
+    text = lambda n: " ".join("".join(pick.choices("aeioulnrst", k=pick.randrange(2, 10))) for _ in range(n))
+    passage = text(60)
+    rows = [(at, f"{text(20 + at)}{'.' if at % 3 == 0 else ''} {passage} {text(30)}") for at in range(24)]
+    found = ld.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {r.doc_id: len(set(passage.split()) & set(r.text.split())) for r in found}
+    assert left.pop(0) == len(set(passage.split())) and max(left.values()) < 20
