@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,13 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 LOOSE = {
-    "email": re.compile(r"(?<!\w)[\w.+-]{1,64} ?(?:@|[(\[]at[)\]]| at ) ?[\w-]{1,63}(?:(?:\.| ?[(\[]dot[)\]] ?| dot )[\w-]{1,63}){1,4}(?!\w)", re.I),
+    "email": re.compile(r"(?<!\w)[\w.+-]{1,64}+ ?(?:@|[(\[]at[)\]]| at ) ?[\w-]{1,63}(?:(?:\.| ?[(\[]dot[)\]] ?| dot )[\w-]{1,63}){1,4}(?!\w)", re.I),
     "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?: ?(?:\.|[(\[](?:\.|dot)[)\]]| dot ) ?[0-9]{1,3}){3}(?![\w.]*[0-9])", re.I),
     "card": re.compile(r"(?<!\w)[0-9](?:[ ._/-]{0,3}[0-9]){13,18}(?!\w)"),
     "phone": re.compile(r"(?<!\w)\(?[0-9](?:[ ()./-]{0,3}[0-9]){6,14}(?!\w)"),
 }
+# A text without a digit, an @ or this has nothing that a pattern could match.
+AT = re.compile(rb"[(\[]at[)\]]| at ", re.I)
 CONTEXT = {
     "email": re.compile(r"mail|contact|write|reach|address|@", re.I), "ip": re.compile(r"\bip\b|host|server|address|login|from", re.I),
     "card": re.compile(r"card|visa|credit|payment|pay", re.I), "phone": re.compile(r"phone|call|tel|mobile|fax|contact|reach", re.I),
@@ -69,8 +73,7 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
 
 def candidates(text: str) -> list[tuple[int, int, str]]:
     """Overlapping proposals of the loose generators."""
-    kinds = KINDS if re.search(r"\bdot\b", text, re.I) else KINDS[1:]
-    return [(*m.span(), kind) for kind in kinds for m in LOOSE[kind].finditer(text)]
+    return [(*m.span(), kind) for kind in KINDS for m in LOOSE[kind].finditer(text)]
 
 
 def features(text: str, start: int, end: int, kind: str) -> list[float]:
@@ -89,8 +92,8 @@ def features(text: str, start: int, end: int, kind: str) -> list[float]:
         *[bool(pattern.search(before)) for pattern in CONTEXT.values()]]
 
 
-def examples(count: int, seed: int) -> list[tuple[str, int, int, str, int]]:
-    """Made-up sentences with a disguised item (label 1) or a look-alike (label 0), as the generators find them."""
+def sentences(seed: int) -> Iterator[tuple[str, int, int, str, bool]]:
+    """Made-up sentences without end: text, start, end and kind of a disguised item, or of a look-alike (False)."""
     pick = random.Random(seed)
     number = lambda n: "".join(pick.choices("0123456789", k=n))
     word = lambda: "".join(pick.choices("abcdeghilmnoprstu", k=pick.randrange(2, 9)))
@@ -102,7 +105,8 @@ def examples(count: int, seed: int) -> list[tuple[str, int, int, str, int]]:
         return found
 
     def email() -> str:
-        at, dot = pick.choice([(" at ", " dot "), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("[at]", "."), (" (at) ", " dot ")])
+        at, dot = pick.choice([(" at ", " dot "), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("[at]", "."), ("(at)", "."),
+                               (" (at) ", "."), (" [at] ", "."), (" (at) ", " dot ")])
         return f"{word()}{pick.choice(['', '.', '_'])}{word()}{at}{word()}{dot}{end()}"
 
     real = {
@@ -117,21 +121,23 @@ def examples(count: int, seed: int) -> list[tuple[str, int, int, str, int]]:
         lambda: f"{number(2)}.{number(2)}.{number(4)}", lambda: f"978-{number(1)}-{number(4)}-{number(4)}-{number(1)}",
         lambda: f"{word()} at {word()} dot {word()}", lambda: f"{number(4)}-{number(4)}", lambda: " ".join(number(3) for _ in range(4)),
         lambda: f"{pick.randrange(300, 999)} . {number(3)} . {number(3)} . {number(3)}", lambda: f"{word()} at {word()}. {word()}",
-        lambda: ".".join([number(4)] * 4), lambda: f"{number(3)} {number(3)} {number(2)}", lambda: f"{number(3)}/{number(5)}",
+        lambda: f"{word()} at {word()}.{pick.choice([end(), word()])}", lambda: ".".join([number(4)] * 4), lambda: f"{number(3)} {number(3)} {number(2)}", lambda: f"{number(3)}/{number(5)}",
     ]
     hints = {"email": ["mail", "write to"], "ip": ["ip", "server"], "card": ["card", "pay with"], "phone": ["call", "phone"]}
-    found = []
-    while len(found) < count:
+    while True:
         kind = pick.choice(KINDS)
         label = pick.random() < 0.5
         own = real[kind]() if label else pick.choice(alike)()
         hint = pick.choice(hints[kind]) if pick.random() < (0.4 if label else 0.05) else pick.choice(["order", "page", word(), word(), word()])
         lead = f"{word()} {hint}{pick.choice([' ', ': '])}"
-        text = f"{lead}{own} {word()} {word()}"
-        for start, stop, proposed in candidates(text):
-            whole = label and proposed == kind and start == len(lead) and stop == len(lead) + len(own)
-            found.append((text, start, stop, proposed, int(whole)))
-    return found
+        yield f"{lead}{own} {word()} {word()}", len(lead), len(lead) + len(own), kind, label
+
+
+def examples(count: int, seed: int) -> list[tuple[str, int, int, str, int]]:
+    """Proposals in made-up sentences: text, start, end, kind, and 1 if it is the whole item."""
+    found = ((text, *own, int(label and own == (start, end, kind)))
+             for text, start, end, kind, label in sentences(seed) for own in candidates(text))
+    return list(islice(found, count))
 
 
 @lru_cache(maxsize=1)
@@ -186,7 +192,7 @@ def personal_data(text: Column | str) -> Column:
             counts = np.diff(np.searchsorted(signs, offsets))
             for at in range(len(counts)):
                 own = data[offsets[at]:offsets[at + 1]].tobytes()
-                if counts[at] or b"dot" in own or b"DOT" in own or b"Dot" in own:
+                if counts[at] or AT.search(own):
                     decoded = own.decode()
                     plain[row + at] = plain_spans(decoded)
                     added[row + at] = sorted(confirmed(decoded, plain[row + at], model))

@@ -4,6 +4,7 @@ All addresses and numbers here are made up for the tests.
 """
 
 import re
+from itertools import islice
 
 import numpy as np
 from hypothesis import given, settings
@@ -55,11 +56,22 @@ def test_trees_on_other_examples():
     assert (chosen & right).sum() >= 0.97 * chosen.sum() and (chosen & right).sum() >= 0.85 * right.sum()
 
 
+def test_items_that_nothing_proposes_are_misses():
+    model, found = pd_.judge(), {kind: [] for kind in pd_.KINDS}
+    for text, start, end, kind, real in islice(pd_.sentences(9), 2500):
+        if real:
+            found[kind].append((start, end, kind) in pd_.confirmed(text, pd_.plain_spans(text), model))
+    assert sum(map(sum, found.values())) >= 0.85 * sum(map(len, found.values()))
+    assert sum(found["email"]) >= 0.95 * len(found["email"])
+
+
 def test_column(spark):
     rows = [(1, None), (2, ""), (3, "é mail x@y.example, call (555) 010-9999 now"), (4, "write to ann (at) mail (dot) org today"),
-            (5, "on 2024-01-02 we met at noon. dot")]
+            (5, "on 2024-01-02 we met at noon. dot"), (6, "write to ann[at]mail.org today"),
+            (7, "write to ann (AT) mail.org today"), (8, "we all met at noon.then we left")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r[0]: ([tuple(s) for s in r[1].plain], [tuple(s) for s in r[1].added])
              for r in frame.select("doc_id", pd_.personal_data("text")).collect()}
     assert found == {1: ([], []), 2: ([], []), 3: ([("email", 7, 18)], [("phone", 25, 39)]),
-                     4: ([], [("email", 9, 32)]), 5: ([], [])}
+                     4: ([], [("email", 9, 32)]), 5: ([], []),
+                     6: ([], [("email", 9, 24)]), 7: ([], [("email", 9, 26)]), 8: ([], [])}
