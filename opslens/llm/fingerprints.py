@@ -3,7 +3,8 @@
 Of every 24 consecutive bytes, those whose smallest 8-byte hash stands at
 either end are anchors.  Whether they are depends on these bytes alone, so
 shared passages give the same anchors wherever they stand.  The fingerprint
-keeps the smallest anchor hashes of a whole text.
+keeps the smallest anchor hashes of a whole text: a digest to compare whole
+texts by.  ``shared_passages`` matches all anchors with their places.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Closed syncmers of some bytes: where each starts, and its 32-bit hash."""
+    """Closed syncmers of some bytes: where each starts, and its 64-bit hash."""
     if len(data) < ANCHOR:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     inner = mix(np.ndarray(len(data) - INNER + 1, "<u8", np.ascontiguousarray(data), strides=(1,)).astype(np.uint64))
     span = ANCHOR - INNER + 1
     lowest, width = inner, 1
@@ -40,14 +41,14 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lowest = np.minimum(lowest[:len(inner) - span + 1], lowest[span - width:])
     places = np.flatnonzero((inner[:len(lowest)] == lowest) | (inner[span - 1:] == lowest))
     parts = [inner[places + step] for step in range(0, ANCHOR, INNER)]
-    whole = mix(parts[0] + mix(parts[1] + mix(parts[2])))
-    return places, (whole >> np.uint64(32)).astype(np.uint32)
+    return places, mix(parts[0] + mix(parts[1] + mix(parts[2])))
 
 
 def sketches(texts: list[str]) -> Iterator[np.ndarray]:
     """The smallest distinct anchor hashes of each text, ascending; a text too short for one anchor is one itself."""
     for row, end, data, offsets in text_slices(pa.array(texts, pa.large_string())):
         places, hashes = anchors(data)
+        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
         first = np.searchsorted(places, offsets[:-1])
         last = np.searchsorted(places, offsets[1:] - ANCHOR, "right")
         for text, a, b, start, stop in zip(texts[row:end], first, last, offsets, offsets[1:]):

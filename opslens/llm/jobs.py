@@ -15,6 +15,7 @@ from opslens.llm.near_duplicates import near_duplicates
 from opslens.llm.personal_data import KINDS, personal_data
 from opslens.llm.quality import quality_score, quality_weights
 from opslens.llm.sharding import shard_documents
+from opslens.llm.shared_passages import shared_passages
 from opslens.llm.token_files import read_token_file, write_token_file
 from opslens.llm.tokenization import read_definition
 from opslens.llm.url_filter import host, judge_urls
@@ -116,3 +117,8 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     document in descending doc_id.
     """
     return compare_with_next(_table(spark, base_dir, "documents"))
+
+
+def document_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every passage that already stands in an earlier document, with its place there."""
+    return shared_passages(_table(spark, base_dir, "documents"))

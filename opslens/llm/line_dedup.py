@@ -34,17 +34,23 @@ def _windows(texts: DataFrame) -> DataFrame:
     return hashed.select("doc_id", F.posexplode(found).alias("place", "window"))
 
 
-def repeated_windows(documents: DataFrame) -> DataFrame:
-    """Later occurrences of repeated windows: doc_id and place.
+def later_uses(windows: DataFrame) -> DataFrame:
+    """Later occurrences of repeated windows, each with the first one (doc_id and place) as earliest.
 
-    The first occurrence is the one with the smallest doc_id, then place.
+    Takes doc_id, place and window.  The first occurrence is the one with the
+    smallest doc_id, then place.
     """
-    windows = stored(_windows(documents.where("doc_id is not null").select("doc_id", "text")), "line-windows")
+    windows = stored(windows, "windows")
     repeated = windows.groupBy("window").agg(F.count("*").alias("uses")).where("uses > 1").select("window")
     again = stored(windows.join(repeated, "window"), "repeated-windows")
     first = again.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
-    return (again.join(first, "window").where(F.struct("doc_id", "place") != F.col("earliest"))
-            .select("doc_id", "place").distinct())
+    return again.join(first, "window").where(F.struct("doc_id", "place") != F.col("earliest"))
+
+
+def repeated_windows(documents: DataFrame) -> DataFrame:
+    """Later occurrences of repeated windows of lines: doc_id and place."""
+    windows = _windows(documents.where("doc_id is not null").select("doc_id", "text"))
+    return later_uses(windows).select("doc_id", "place").distinct()
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
