@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from opslens.llm.chunked_bpe import encode_and_decode
 from opslens.llm.decontamination import with_benchmark_hits
+from opslens.llm.filter_audit import filter_audit
 from opslens.llm.fingerprints import compare_with_next
 from opslens.llm.line_dedup import without_repeated_lines
 from opslens.llm.near_duplicates import near_duplicates
@@ -122,3 +123,8 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every passage that already stands in an earlier document, with its place there."""
     return shared_passages(_table(spark, base_dir, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove in each order, by language, with the good and toxic documents among it."""
+    return filter_audit(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
