@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.llm.storage import sent_if_short, stored
+
 TURN, TEXT, END = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"
 BLOCK_TURNS = 4096
@@ -32,7 +34,8 @@ _TOKEN = re.compile(r"\\[\\<]|<turn>|<text>|</turn>\n")
 _ESCAPED = re.compile(r"\\([\\<])")
 _CONFLICT = re.compile(r"\\(?=[\\<]|\Z)|<(?=turn>|text>|/turn>)")
 
-FORMATTED = "conv_id long, block long, part int, text string, loss array<struct<start: int, end: int>>"
+FORMATTED = ("conv_id long, block long, part int, whole boolean, text string, "
+             "loss array<struct<start: int, end: int>>")
 
 
 def escape(content: str) -> str:
@@ -81,58 +84,65 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = [role == TRAINED_ROLE for role in roles]
         written, starts, ends = zip(*turns) if turns else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("conv_id"), batch.column("block"), batch.column("turn"), pa.array(written, pa.string()),
+            [*map(batch.column, ("conv_id", "block", "single", "turn")), pa.array(written, pa.string()),
              pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(trained, pa.bool_())],
-            ["conv_id", "block", "turn", "written", "start", "end", "trained"])
+            ["conv_id", "block", "single", "turn", "written", "start", "end", "trained"])
 
 
 def _join(part_characters: int):
     """Join written turns, sorted by conversation and turn, into one text for each block."""
+    columns = ("conv_id", "block", "single", "written", "start", "end", "trained")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, part, size, texts, loss = None, 0, 0, [], []
+        key, alone, part, size, texts, loss = None, True, 0, 0, [], []
         for batch in batches:
             rows = []
-            for conv_id, block, written, start, end, trained in zip(*(
-                    batch.column(name).to_pylist() for name in ("conv_id", "block", "written", "start", "end", "trained"))):
-                if texts and ((conv_id, block) != key or size >= part_characters):
-                    rows.append((*key, part, "".join(texts), loss))
+            for conv_id, block, single, written, start, end, trained in zip(*(batch.column(c).to_pylist() for c in columns)):
+                same = (conv_id, block) == key
+                if texts and (not same or size >= part_characters):
+                    rows.append((*key, part, alone and not part and not same, "".join(texts), loss))
                     part, size, texts, loss = part + 1, 0, [], []
-                if (conv_id, block) != key:
-                    key, part = (conv_id, block), 0
+                if not same:
+                    key, alone, part = (conv_id, block), single, 0
                 if trained:
                     loss.append({"start": size + start, "end": size + end})
                 texts.append(written)
                 size += len(written)
             yield _formatted(rows)
         if texts:
-            yield _formatted([(*key, part, "".join(texts), loss)])
+            yield _formatted([(*key, part, alone and not part, "".join(texts), loss)])
     return run
 
 
 def _formatted(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.string(),
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.string(),
              pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))]
     columns = zip(*rows) if rows else [()] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
-                                      ["conv_id", "block", "part", "text", "loss"])
+                                      ["conv_id", "block", "part", "whole", "text", "loss"])
 
 
 def format_chats(conversations: DataFrame, part_characters: int = PART_CHARACTERS) -> DataFrame:
     """One training text for each conversation, with the stretches that the loss covers.
 
     Takes conv_id, turn, role and text; other columns are ignored.  Returns
-    conv_id, block, part, text and loss: start and end (exclusive) of each
+    conv_id, block, part, whole, text and loss: start and end (exclusive) of each
     assistant text as written, in characters of text.  Turns are in order of turn;
     rows without a turn come first, and rows with equal turns are in order of role
     and text.  A null role or text is empty.  Conversations of more than 4,096 turns
     continue in further blocks, and blocks of over part_characters in further
-    parts, so that no task holds a whole huge conversation.  Rows with a null
+    parts, so that no task holds a whole huge conversation; whole tells that a row
+    is all of its conversation.  Rows with a null
     conv_id are one conversation.
     """
     block = F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(0)).cast("long")
     turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), block.alias("block"),
                                  F.col("turn").cast("long").alias("turn"), "role", "text")
-    written = turns.mapInArrow(_render, "conv_id long, block long, turn long, written string, start int, end int, trained boolean")
+    several = sent_if_short(stored(turns.where("block <> 0").select(F.col("conv_id").alias("of")).distinct().withColumn(
+        "more", F.lit(True)), "long-conversations"))
+    turns = turns.join(several, F.col("conv_id").eqNullSafe(F.col("of")), "left").withColumn("single", F.col("more").isNull())
+    written = turns.drop("of", "more").mapInArrow(_render, "conv_id long, block long, single boolean, turn long, "
+                                                  "written string, start int, end int, trained boolean")
     return (written.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "turn", "written")
             .mapInArrow(_join(part_characters), FORMATTED))
 
@@ -172,8 +182,10 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
 
     Returns conv_id, n_turns, turns_sha256 (role, line feed, text and line feed
     of each turn), loss_chars and loss_sha256 (all text that the loss covers) and
-    formatted_chars.  A checksum follows its conversation's order, so one task
-    streams over each conversation and holds one of its parts at a time.
+    formatted_chars.  Conversations in one row are read where they are.  A checksum
+    follows its conversation's order, so of the others one task streams over each
+    and holds one of its parts at a time.
     """
-    return (formatted.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part").mapInArrow(
-        _digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))
+    found = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    several = formatted.where("not whole").repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
+    return formatted.where("whole").mapInArrow(_digest, found).union(several.mapInArrow(_digest, found))
