@@ -9,9 +9,12 @@ Modes follow the monitoring API's search rules:
                   case-insensitive, over the whole field.
 
 Every term has a needle, a piece of text that all its matches contain: the
-whole value, its start, or a part of it.  Entities are indexed by their pieces
-of exactly the lengths that needles have, so a term meets only entities that
-contain its whole needle; the full test then settles terms with inner ``*``.
+whole value, its start, or a part of it.  An inverted index lists, for the hash
+of every piece of exactly the lengths that needles have, the ids of the values
+with that piece.  A term thus finds the ids of values that contain its whole
+needle before any text is read, and a long text costs two numbers per piece,
+not a copy.  Texts come back for the values found only; the full test then
+settles terms with inner ``*``.
 """
 
 from __future__ import annotations
@@ -48,12 +51,12 @@ def needle(term: Column, mode: Column) -> Column:
 
 
 def value_pieces(value: Column, place: Column, length: Column) -> Column:
-    """The distinct lower-cased pieces of a value that a needle of this place and length may equal."""
+    """Hashes of the distinct lower-cased pieces of a value that a needle of this place and length may equal."""
     lowered = F.lower(value)
     starts = F.sequence(F.lit(1), F.when(place == "part", F.length(lowered) - length + 1).otherwise(1))
-    return (F.when(place == "whole", F.array(lowered))
+    return (F.when(place == "whole", F.array(F.xxhash64(lowered)))
             .when(F.length(lowered) >= length, F.array_distinct(
-                F.transform(starts, lambda at: F.substring(lowered, at, length)))))
+                F.transform(starts, lambda at: F.xxhash64(F.substring(lowered, at, length))))))
 
 
 def pattern_join(terms: DataFrame, entities: DataFrame, term_col: str = "term",
@@ -74,13 +77,18 @@ def pattern_join(terms: DataFrame, entities: DataFrame, term_col: str = "term",
     exact = (exact_terms.join(entities.withColumn("_exact", F.col(value_col)), keys + ["_exact"])
              .withColumn(term_col, F.col("_exact")).drop("_exact"))
 
-    fuzzy = terms.filter(mode != "exact").select("*", needle(term, mode).alias("_n")).select("*", "_n.*").drop("_n")
-    fuzzy = fuzzy.withColumns({"_length": F.length("_needle"), "_all": F.lit(1)})
+    fuzzy = terms.filter(mode != "exact")
+    sought = fuzzy.select(*keys, term, mode).distinct().select("*", needle(term, mode).alias("_n")).select(
+        *keys, term_col, mode_col, "_n._place", F.length("_n._needle").alias("_length"),
+        F.xxhash64("_n._needle").alias("_piece"), F.lit(1).alias("_all"))
     # At most a row for each field, place and length: small whatever the number of terms.
-    sought = fuzzy.select("_all", *keys, "_place", F.when(F.col("_place") != "whole", F.col("_length"))
+    forms = sought.select("_all", *keys, "_place", F.when(F.col("_place") != "whole", F.col("_length"))
                           .alias("_length")).distinct()
-    pieces = entities.withColumn("_all", F.lit(1)).join(F.broadcast(sought), ["_all", *keys]).select(
-        "*", F.explode(value_pieces(value, F.col("_place"), F.col("_length"))).alias("_needle"))
-    found = (fuzzy.drop("_all", "_length").join(pieces.drop("_all", "_length"), [*keys, "_place", "_needle"])
-             .filter(pred).drop("_place", "_needle"))
+    identified = entities.withColumn("_value_id", F.xxhash64(value_col))
+    index = identified.withColumn("_all", F.lit(1)).join(F.broadcast(forms), ["_all", *keys]).select(
+        *keys, "_place", "_value_id", F.explode(value_pieces(value, F.col("_place"), F.col("_length"))).alias("_piece"))
+    ids = (sought.drop("_all", "_length").join(index, [*keys, "_place", "_piece"])
+           .select(*keys, term_col, mode_col, "_value_id").distinct())
+    found = (fuzzy.join(ids, [*keys, term_col, mode_col]).join(identified, [*keys, "_value_id"])
+             .filter(pred).drop("_value_id"))
     return exact.unionByName(found)

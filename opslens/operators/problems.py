@@ -61,25 +61,23 @@ def firing_trigger_hosts(triggers: DataFrame, items: DataFrame, hosts: DataFrame
             .select("host", "triggerid").distinct())
 
 
-def current_problems(events: DataFrame, triggers: DataFrame, items: DataFrame,
-                     hosts: DataFrame, as_of: int, tz: str) -> DataFrame:
-    """Hosts whose trigger's newest event is an unacknowledged problem.
-
-    One row per ``(host, eventid)`` with severity label, problem text, the
-    start as wall time in ``tz`` and the age in whole minutes.
-    """
-    latest = latest_unacked_events(
-        events.filter((F.col("source") == 0) & (F.col("object") == 0)))
-    # The per-trigger aggregate is used once: it meets the firing triggers
+def events_on_hosts(latest: DataFrame, triggers: DataFrame, items: DataFrame,
+                    hosts: DataFrame) -> DataFrame:
+    """Trigger events of firing triggers, once per item on a monitored host, with ``host``."""
+    # The per-trigger events are used once: they meet the firing triggers
     # first, so only their function items are unnested and joined on.
     firing = triggers.filter(F.col("value") == 1).select(
         F.col("triggerid").alias("objectid"), F.col("functions.itemid").alias("itemids"))
     monitored_names = hosts.filter(F.col("status") == 0).select("host")
-    on_hosts = (latest.join(firing, "objectid")
-                .select("*", F.explode(F.array_distinct("itemids")).alias("itemid"))
-                .join(items.select("itemid", "hostid"), "itemid")
-                .join(hosts.select("hostid", "host"), "hostid")
-                .join(monitored_names, "host", "left_semi"))
+    return (latest.join(firing, "objectid")
+            .select("*", F.explode(F.array_distinct("itemids")).alias("itemid"))
+            .join(items.select("itemid", "hostid"), "itemid")
+            .join(hosts.select("hostid", "host"), "hostid")
+            .join(monitored_names, "host", "left_semi"))
+
+
+def problem_board(on_hosts: DataFrame, as_of: int, tz: str) -> DataFrame:
+    """Board rows of problem events on hosts, with age at ``as_of`` and start as wall time in ``tz``."""
     age = F.lit(as_of).cast("bigint") - F.col("clock")
     return (on_hosts.withColumn("triggerid", F.col("objectid"))
             .select(
@@ -91,6 +89,31 @@ def current_problems(events: DataFrame, triggers: DataFrame, items: DataFrame,
             .distinct())
 
 
+def current_problems(events: DataFrame, triggers: DataFrame, items: DataFrame,
+                     hosts: DataFrame, as_of: int, tz: str) -> DataFrame:
+    """Hosts whose trigger's newest event is an unacknowledged problem.
+
+    One row per ``(host, eventid)`` with severity label, problem text, the
+    start as wall time in ``tz`` and the age in whole minutes.
+    """
+    latest = latest_unacked_events(
+        events.filter((F.col("source") == 0) & (F.col("object") == 0)))
+    return problem_board(events_on_hosts(latest, triggers, items, hosts), as_of, tz)
+
+
+def board_changes(changed: DataFrame, triggers: DataFrame, items: DataFrame, hosts: DataFrame) -> DataFrame:
+    """What changed triggers show on the board: ``objectid`` and ``newest``, its event with all its hosts.
+
+    A trigger whose newest event is no unacknowledged problem has no hosts there.
+    """
+    shown = changed.filter((F.col("value") == 1) & (F.col("acknowledged") == 0))
+    per_trigger = (events_on_hosts(shown.select("objectid"), triggers, items, hosts)
+                   .groupBy("objectid").agg(F.array_sort(F.collect_set("host")).alias("hosts")))
+    return changed.join(per_trigger, "objectid", "left").select("objectid", F.struct(
+        *EVENT_ORDER, "severity", "name", F.coalesce("hosts", F.array().cast("array<string>")).alias("hosts"))
+        .alias("newest"))
+
+
 def hosts_in_group_pattern(hosts: DataFrame, prefixes: list[str]) -> DataFrame:
     """Monitored hosts with a group whose name starts with a prefix, case-sensitively."""
     def in_scope(g):

@@ -10,6 +10,8 @@ message.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from opslens.session import fresh_path
 from opslens.sources import schemas
 from opslens.sources.tables import Tables
 from opslens.streaming import runner
+from opslens.streaming.merged import MergedTable
+from opslens.streaming.newest import changed_triggers
 
 
 def _landing(spark: SparkSession, base_dir: str, name: str = "landed_messages") -> DataFrame:
@@ -132,17 +136,32 @@ def event_log_stream(messages: DataFrame) -> DataFrame:
             .unionByName(as_records(receipts, "receipt")))
 
 
+def _distinct_messages(out_dir: str) -> MergedTable:
+    return MergedTable(f"{out_dir}/dedup", "path string, body string, first_id long, first_at timestamp, copies long",
+                       {"first_id": F.min, "first_at": F.min, "copies": F.sum})
+
+
 def message_redelivery_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              checkpoint: str | None = None,
                              processing_time: str | None = None) -> DataFrame | StreamingQuery:
-    """One row per distinct (path, body) with first arrival and copy count; no lateness cut."""
+    """One row per distinct (path, body) with first arrival and copy count; no lateness cut.
+
+    Each batch adds its own messages' counts to a merged table and holds no
+    state; ``distinct_messages`` reads it while the stream runs.
+    """
     out_dir, checkpoint = _dirs(spark, "redelivery_dedup", out_dir, checkpoint)
-    q = runner.refresh_stream(al.redelivery_dedup(_landing(spark, base_dir)), f"{out_dir}/dedup",
-                              checkpoint, processing_time)
+    table = _distinct_messages(out_dir)
+    q = runner.batch_stream(_landing(spark, base_dir), lambda batch, n: table.add(al.redelivery_dedup(batch), n),
+                            checkpoint, processing_time)
     if processing_time:
         return q
     runner.run(q)
-    return spark.read.parquet(f"{out_dir}/dedup")
+    return table.read(spark)
+
+
+def distinct_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The messages counted so far by ``message_redelivery_dedup`` with this ``out_dir``."""
+    return _distinct_messages(out_dir).read(spark)
 
 
 def alert_storm_sessions(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -201,28 +220,46 @@ def alert_delay_quantiles(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out_dir}/delays")
 
 
+def _board_state(out_dir: str) -> MergedTable:
+    return MergedTable(f"{out_dir}/board", "objectid long, newest struct<clock: long, ns: int, eventid: long, "
+                       "severity: int, name: string, hosts: array<string>>", {"newest": F.max})
+
+
 def current_problem_stream(spark: SparkSession, base_dir: str, as_of: int = DEFAULT_AS_OF,
                            tz: str = DEFAULT_TZ, out_dir: str | None = None,
                            checkpoint: str | None = None,
                            processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Streaming flagship board.
 
-    The latest event per trigger is kept by an update-mode aggregation and
-    upserted into a versioned state table; the board joins the newest
-    state version with the static topology.
+    Keyed state holds each trigger's newest event.  When it changes, the trigger's
+    board rows are worked out anew and replace its old ones, so a batch costs as
+    much as the triggers that changed in it.  With ``processing_time`` the board
+    is up to date after every batch; ``served_problems`` reads it meanwhile.
+    Triggers, items and hosts are read again for each batch; a change to them
+    shows once the trigger has its next event.
     """
-    out_dir, checkpoint = _dirs(spark, "problem_state", out_dir, checkpoint)
+    out_dir, checkpoint = _dirs(spark, "problem_board", out_dir, checkpoint)
     events = _landing(spark, base_dir, "trigger_events").filter(
         (F.col("source") == 0) & (F.col("object") == 0))
-    latest = pops.latest_event_per_trigger(events)
-    q = runner.upsert_stream(latest, f"{out_dir}/state", checkpoint, ["objectid"], processing_time)
+    table = _board_state(out_dir)
+
+    def update_board(changed: DataFrame, batch: int) -> None:
+        t = Tables(changed.sparkSession, base_dir)
+        changed = changed.persist()  # read twice, and each read would run the keyed state again
+        table.add(pops.board_changes(changed, t.triggers, t.host_items, t.hosts), batch)
+        changed.unpersist()
+
+    q = runner.batch_stream(changed_triggers(events), update_board, checkpoint, processing_time)
     if processing_time:
         return q
     runner.run(q)
-    state = spark.read.parquet(runner.latest_version(spark, f"{out_dir}/state"))
-    state = state.withColumn("source", F.lit(0)).withColumn("object", F.lit(0))
-    t = Tables(spark, base_dir)
-    return pops.current_problems(state, t.triggers, t.host_items, t.hosts, as_of, tz)
+    return served_problems(spark, out_dir, as_of, tz)
+
+
+def served_problems(spark: SparkSession, out_dir: str, as_of: int | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The board that ``current_problem_stream`` keeps in this ``out_dir``, with ages at ``as_of`` (default: now)."""
+    shown = _board_state(out_dir).read(spark).select("objectid", "newest.*").withColumn("host", F.explode("hosts"))
+    return pops.problem_board(shown, int(time.time()) if as_of is None else as_of, tz)
 
 
 # Refresh period of the maintenance board when run continuously.

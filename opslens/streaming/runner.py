@@ -11,6 +11,7 @@
 * ``upsert_stream``     - an update-mode aggregation merged by key into a
                           versioned table (``v=<batch>``); a replayed batch
                           rewrites its own version from the previous one.
+* ``batch_stream``      - each micro-batch handed to a function with its number.
 
 Triggers default to ``availableNow`` (process what has landed, then stop);
 pass ``processing_time`` for a continuously running job.
@@ -23,6 +24,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from opslens.session import DEFAULT_CONF
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any Hadoop-compatible file system."""
@@ -114,25 +119,18 @@ def refresh_stream(df: DataFrame, path: str, checkpoint: str,
     return _trigger(writer, processing_time).start()
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """The newest complete ``v=<batch>`` folder under ``root``, if any."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = root_path.getFileSystem(conf)
-    if not fs.exists(root_path):
-        return []
-    found = []
-    for status in fs.listStatus(root_path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("v=") and fs.exists(done):
-            found.append((int(name[2:]), status.getPath().toString()))
-    return sorted(found)
-
-
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
-    versions = [p for v, p in _versions(spark, root) if below is None or v < below]
-    return versions[-1] if versions else None
+    fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(root_path)] if fs.exists(root_path) else []
+    versions = sorted((int(name[2:]) for name in names if name.startswith("v=")), reverse=True)
+    for version in versions:
+        done = jvm.org.apache.hadoop.fs.Path(f"{root}/v={version}/_SUCCESS")
+        if (below is None or version < below) and fs.exists(done):
+            return f"{root}/v={version}"
+    return None
 
 
 def upsert_stream(df: DataFrame, root: str, checkpoint: str, key: list[str],
@@ -154,3 +152,20 @@ def upsert_stream(df: DataFrame, root: str, checkpoint: str, key: list[str],
     writer = (df.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, processing_time).start()
+
+
+def batch_stream(df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Hand each micro-batch to ``write_batch`` with its number; the same number may come again after a failure.
+
+    The query holds its keyed state in RocksDB, whatever the session uses.
+    """
+    spark = df.sparkSession
+    own = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    try:
+        writer = (df.writeStream.outputMode("update").foreachBatch(write_batch)
+                  .option("checkpointLocation", checkpoint))
+        return _trigger(writer, processing_time).start()
+    finally:
+        spark.conf.set(STATE_STORE, own) if own else spark.conf.unset(STATE_STORE)
