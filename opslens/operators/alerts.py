@@ -37,6 +37,9 @@ DIGEST_ENTRIES = ("array<struct<kind:string,alertname:string,instance:string,sta
 # Trap varbinds that carry the real source address of a forwarded trap.
 TRAP_ADDRESS_OIDS = ["snmpTrapAddress.0", "1.3.6.1.6.3.18.1.3.0"]
 
+# Size of the sketches of distinct trap senders, as a power of two.
+SENDER_SKETCH_BITS = 14
+
 
 def alert_envelopes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed alert envelopes of ``/api/...`` messages, and the unparsable ones."""
@@ -251,6 +254,32 @@ def trap_rate_windows(traps: DataFrame, length: str = "15 minutes",
              F.col("w.end").alias("window_end"), "traps", "distinct_oids")
 
 
+def trap_senders(traps: DataFrame) -> DataFrame:
+    """Per trap kind and UTC hour, a sketch of the distinct source addresses: ``(kind, hour, senders)``.
+
+    Sketches of the same hour and of different hours can be merged.  The estimate
+    has a standard error of 0.8 %; small numbers are exact.
+    """
+    kinds = F.array_distinct(F.transform(
+        F.filter("varbinds", lambda v: v["oid"].endswith("snmpTrapOID.0")), lambda v: v["value"]))
+    hour = F.timestamp_seconds(F.floor(F.unix_timestamp("received_at") / 3600) * 3600)
+    return (traps.where("source_address is not null").select(hour.alias("hour"), "source_address", F.explode(kinds).alias("kind"))
+            .where("kind is not null").groupBy("kind", "hour")
+            .agg(F.hll_sketch_agg("source_address", F.lit(SENDER_SKETCH_BITS)).alias("senders")))
+
+
+def trap_spread_windows(hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """Approximate number of distinct senders of each trap kind over windows of ``hours`` that start every hour.
+
+    Takes ``trap_senders``; a window merges its hours' sketches, so no trap is counted anew.
+    """
+    starts = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)),
+                         lambda back: F.timestamp_seconds(F.unix_timestamp("hour") - 3600 * back))
+    return hourly.select("kind", "senders", F.explode(starts).alias("window_start")).groupBy("kind", "window_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("senders")).alias("senders")).select(
+        "kind", "window_start", F.timestamp_seconds(F.unix_timestamp("window_start") + 3600 * hours).alias("window_end"), "senders")
+
+
 def event_rate_counts(events: DataFrame) -> DataFrame:
     """Per (UTC hour, severity, trigger): problem and recovery event counts.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.operators.graph import reachable
 from opslens.operators.changes import derived_id
 
 HOLDING_GROUP = "Disabled"
@@ -244,3 +245,24 @@ def dashboard_user_memberships(mappings: DataFrame, desired: DataFrame,
                  .select(F.lit("team").alias("kind"), "org_id", "team_id", "team_name", "login",
                          F.lit("Member").alias("role")).distinct())
     return org_rows.unionByName(team_rows)
+
+
+def effective_members(entries: DataFrame) -> DataFrame:
+    """Accounts that belong to each directory group, directly or through groups in it.
+
+    Takes ``directory_entries``.  Returns ``(group_dn, account, depth)`` with the
+    fewest memberships between the two, 1 for direct members.  Circles of groups
+    are followed once.  Entries with the same dn are one group; a group without
+    accounts keeps one row with nulls.  Membership in a dn without a group entry
+    doesn't count.
+    """
+    groups = entries.where("is_group and dn <> ''").select(F.col("dn").alias("group_dn")).distinct()
+    member_of = lambda rows, name: rows.select(name, F.explode("member_of").alias("group_dn")).join(
+        groups, "group_dn", "left_semi").distinct()
+    nested = member_of(entries.where("is_group and dn <> ''"), "dn").join(
+        groups.toDF("dn"), "dn", "left_semi").select(F.col("dn").alias("start"), F.col("group_dn").alias("reached"))
+    inside = groups.select(F.col("group_dn").alias("start"), F.col("group_dn").alias("reached"), F.lit(0).alias("hops"))
+    direct = member_of(entries.where("is_user and account <> ''"), "account").withColumnRenamed("group_dn", "start")
+    found = (direct.join(inside.unionByName(reachable(nested)), "start").groupBy(F.col("reached").alias("group_dn"), "account")
+             .agg((F.min("hops") + 1).cast("int").alias("depth")))
+    return groups.join(found, "group_dn", "left").select("group_dn", "account", "depth")

@@ -45,7 +45,7 @@ def needle(term: Column, mode: Column) -> Column:
     longest = F.aggregate(runs, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
     of = lambda place, text: F.struct(F.lit(place).alias("_place"), text.alias("_needle"))
     return (F.when(mode == "substring", of("part", lowered)).when(mode == "prefix", of("start", lowered))
-            .when(F.size(runs) == 1, of("whole", lowered))
+            .when((mode == "exact") | (F.size(runs) == 1), of("whole", lowered))
             .when((F.length(runs[0]) >= START) | (runs[0] == longest), of("start", runs[0]))
             .otherwise(of("part", longest)))
 
@@ -73,12 +73,7 @@ def pattern_join(terms: DataFrame, entities: DataFrame, term_col: str = "term",
     term, mode, value = F.col(term_col), F.col(mode_col), F.col(value_col)
     pred = match_predicate(value, term, mode)
 
-    exact_terms = terms.filter(mode == "exact").withColumnRenamed(term_col, "_exact")
-    exact = (exact_terms.join(entities.withColumn("_exact", F.col(value_col)), keys + ["_exact"])
-             .withColumn(term_col, F.col("_exact")).drop("_exact"))
-
-    fuzzy = terms.filter(mode != "exact")
-    sought = fuzzy.select(*keys, term, mode).distinct().select("*", needle(term, mode).alias("_n")).select(
+    sought = terms.select(*keys, term, mode).distinct().select("*", needle(term, mode).alias("_n")).select(
         *keys, term_col, mode_col, "_n._place", F.length("_n._needle").alias("_length"),
         F.xxhash64("_n._needle").alias("_piece"), F.lit(1).alias("_all"))
     # At most a row for each field, place and length: small whatever the number of terms.
@@ -89,6 +84,5 @@ def pattern_join(terms: DataFrame, entities: DataFrame, term_col: str = "term",
         *keys, "_place", "_value_id", F.explode(value_pieces(value, F.col("_place"), F.col("_length"))).alias("_piece"))
     ids = (sought.drop("_all", "_length").join(index, [*keys, "_place", "_piece"])
            .select(*keys, term_col, mode_col, "_value_id").distinct())
-    found = (fuzzy.join(ids, [*keys, term_col, mode_col]).join(identified, [*keys, "_value_id"])
-             .filter(pred).drop("_value_id"))
-    return exact.unionByName(found)
+    return (terms.join(ids, [*keys, term_col, mode_col]).join(identified, [*keys, "_value_id"])
+            .filter(pred).drop("_value_id"))

@@ -30,6 +30,12 @@ def directory_membership_ingest(spark: SparkSession, base_dir: str) -> DataFrame
     return landed.directory_membership(landed.ldif_records(Tables(spark, base_dir).landed_files))
 
 
+def directory_effective_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts of every directory group, those of groups inside it included, from standard exports."""
+    files = Tables(spark, base_dir).landed_files
+    return d.effective_members(landed.directory_entries(landed.ldif_records(files, padded_lines_end_entries=False)))
+
+
 def _desired(t: Tables) -> DataFrame:
     return landed.directory_membership(landed.ldif_records(t.landed_files))
 

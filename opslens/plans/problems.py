@@ -92,7 +92,7 @@ def dependency_closure(spark: SparkSession, base_dir: str) -> DataFrame:
 def root_cause_problems(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per unresolved problem, the count of transitively upstream triggers also in problem."""
     t = Tables(spark, base_dir)
-    return graph.root_cause_problems(t.problems, graph.dependency_closure(t.triggers))
+    return graph.root_cause_problems(t.problems, t.triggers)
 
 
 def flapping_triggers(spark: SparkSession, base_dir: str, min_changes: int = 10) -> DataFrame:

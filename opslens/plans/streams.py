@@ -192,6 +192,33 @@ def trap_rate_windows(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/rates")
 
 
+def trap_spread_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        checkpoint: str | None = None,
+                        processing_time: str | None = None) -> DataFrame | StreamingQuery:
+    """How many senders each kind of trap has over a rolling day, within some 2 %.
+
+    Each batch adds hourly sketches to a merged table; late and repeated traps
+    count in their own hour.  ``trap_spread`` reads it while the stream runs.
+    """
+    out_dir, checkpoint = _dirs(spark, "trap_spread", out_dir, checkpoint)
+    table = _hourly_senders(out_dir)
+    traps = al.trap_events(_landing(spark, base_dir))
+    q = runner.batch_stream(traps, lambda batch, n: table.add(al.trap_senders(batch), n), checkpoint, processing_time)
+    if processing_time:
+        return q
+    runner.run(q)
+    return trap_spread(spark, out_dir)
+
+
+def _hourly_senders(out_dir: str) -> MergedTable:
+    return MergedTable(f"{out_dir}/senders", "kind string, hour timestamp, senders binary", {"senders": F.hll_union_agg})
+
+
+def trap_spread(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The windows that ``trap_spread_windows`` with this ``out_dir`` has so far."""
+    return al.trap_spread_windows(_hourly_senders(out_dir).read(spark))
+
+
 def event_rate_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        checkpoint: str | None = None,
                        processing_time: str | None = None) -> DataFrame | StreamingQuery:

@@ -37,32 +37,60 @@ def files_where(files: DataFrame, prefix: str | None = None, suffix: str | None
 # Directory dumps (LDIF)
 # ---------------------------------------------------------------------------
 
-def ldif_records(files: DataFrame) -> DataFrame:
-    """One row per LDIF entry of the ``.ldif`` landed files: ``(file_id, record)``."""
+LDIF_ENTRY = "array<struct<name: string, value: string>>"
+
+
+def ldif_entry(text: Column) -> Column:
+    """The attributes of one LDIF entry in order, names lower-cased: an array of ``(name, value)``.
+
+    A line that starts with a space continues the line before.  ``name: value``
+    is plain, ``name:: value`` base64 of UTF-8, as dumps write names that aren't
+    ASCII.  Comments and unreadable lines are left out.
+    """
+    unfolded = F.regexp_replace(F.regexp_replace(text, "\r\n?", "\n"), "\n ", "")
+
+    def attribute(line: Column) -> Column:
+        name = F.regexp_extract(line, r"(?s)^([^#:][^:]*):", 1)
+        value = F.regexp_replace(F.regexp_extract(line, r"(?s)^[^:]+::?(.*)$", 1), r"^\s+|\s+$", "")
+        decoded = F.regexp_replace(F.try_validate_utf8(F.try_to_binary(value, F.lit("base64")).cast("string")), r"^\s+|\s+$", "")
+        return F.struct(F.lower(F.trim(name)).alias("name"),
+                        F.when(line.rlike(r"^[^:]+::"), decoded).otherwise(value).alias("value"))
+
+    return F.filter(F.transform(F.split(unfolded, "\n"), attribute),
+                    lambda x: (x["name"] != "") & x["value"].isNotNull())
+
+
+def ldif_records(files: DataFrame, padded_lines_end_entries: bool = True) -> DataFrame:
+    """One row per LDIF entry of the ``.ldif`` landed files: ``(file_id, record)``.
+
+    Lines of white space end an entry as empty lines do; strictly, one that starts
+    with a space only continues the line before (``padded_lines_end_entries=False``).
+    """
+    gap = r"\r?\n[ \t]*\r?\n" if padded_lines_end_entries else r"\r?\n(\r?\n(?! ))+"
     dumps = files_where(files, suffix=".ldif")
-    return dumps.select(
-        "file_id", F.explode(F.split("content", r"(\r?\n)[ \t]*\r?\n")).alias("record")
-    ).filter(F.trim("record") != "")
+    entries = dumps.select("file_id", F.explode(F.split("content", gap)).alias("entry"))
+    return entries.filter(F.trim("entry") != "").select("file_id", ldif_entry(F.col("entry")).alias("record"))
 
 
-def read_ldif_dumps(spark: SparkSession, path: str) -> DataFrame:
+def read_ldif_dumps(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """LDIF entries straight from dump files on storage, split across tasks by entry.
 
     Reading with a blank-line record separator lets a dump of any size be
-    spread over many tasks instead of landing in one string cell.
+    spread over many tasks instead of landing in one string cell.  Dumps from
+    Windows servers need ``line_end="\\r\\n"``.
     """
-    return (spark.read.option("lineSep", "\n\n").text(path)
-            .select(F.lit(None).cast("bigint").alias("file_id"), F.col("value").alias("record"))
-            .filter(F.trim("record") != ""))
+    return (spark.read.option("lineSep", 2 * line_end).text(path).filter(F.trim("value") != "")
+            .select(F.lit(None).cast("bigint").alias("file_id"), ldif_entry(F.col("value")).alias("record")))
 
 
-def _attr(record: Column, name: str) -> Column:
-    return F.regexp_extract(record, rf"(?im)^{name}:[ \t]*(.*?)[ \t]*\r?$", 1)
+def _attrs(record: Column, name: str) -> Column:
+    """The values of one attribute that aren't empty."""
+    return F.transform(F.filter(record, lambda x: (x["name"] == name.lower()) & (x["value"] != "")), lambda x: x["value"])
 
 
-def _attrs(record: Column, name: str) -> Column:
-    values = F.regexp_extract_all(record, F.lit(rf"(?im)^{name}:[ \t]*(.*?)[ \t]*\r?$"), 1)
-    return F.filter(values, lambda v: v != "")
+def _attr(record: Column, name: str) -> Column:
+    return F.coalesce(F.get(F.transform(F.filter(record, lambda x: x["name"] == name.lower()), lambda x: x["value"]), 0),
+                      F.lit(""))
 
 
 def directory_membership(records: DataFrame) -> DataFrame:
@@ -95,6 +123,17 @@ def directory_membership(records: DataFrame) -> DataFrame:
     return edges.filter(F.col("user").isNotNull()).unionByName(empty).distinct()
 
 
+def directory_entries(records: DataFrame) -> DataFrame:
+    """Lower-cased facts of LDIF entries: ``dn``, ``is_group``, ``is_user``, ``account`` and ``member_of``."""
+    rec, lower = F.col("record"), lambda values: F.transform(values, F.lower)
+    classes = lower(_attrs(rec, "objectClass"))
+    return records.select(
+        F.lower(_attr(rec, "dn")).alias("dn"), F.array_contains(classes, "group").alias("is_group"),
+        F.array_contains(classes, "user").alias("is_user"),
+        F.lower(F.regexp_replace(_attr(rec, "sAMAccountName"), r"(?U)\s", "")).alias("account"),
+        lower(_attrs(rec, "memberOf")).alias("member_of"))
+
+
 # ---------------------------------------------------------------------------
 # Dashboard server: ldap.toml and team search archives
 # ---------------------------------------------------------------------------

@@ -1,5 +1,6 @@
 """Approximate jobs stay within their error bounds of the exact answers."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -59,3 +60,24 @@ def test_alert_delay_quantiles(spark, sf001):
             target = math.ceil(q * len(vals))
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-3]
             assert min(abs(k - target) for k in ranks) <= 0.01 * len(vals)
+
+
+def test_trap_spread_is_close_to_exact_counts(spark, sf001, tmp_path):
+    from opslens.operators import alerts as al
+    from opslens.plans import streams
+    out = str(tmp_path / "out")
+    messages = Tables(spark, sf001).landed_messages
+    found = {(r.kind, r.window_start): r.senders for r in streams.trap_spread_windows(spark, sf001, out_dir=out).collect()}
+    senders = {}
+    for trap in al.trap_events(messages).collect():
+        for kind in {v.value for v in trap.varbinds if v.oid.endswith("snmpTrapOID.0")} if trap.source_address else ():
+            hour = trap.received_at.replace(minute=0, second=0, microsecond=0)
+            for back in range(24):
+                senders.setdefault((kind, hour - dt.timedelta(hours=back)), set()).add(trap.source_address)
+    assert found.keys() == senders.keys() and len(found) > 100
+    assert all(abs(n - len(senders[key])) <= max(1, 0.05 * len(senders[key])) for key, n in found.items())
+    many = spark.range(200_000).selectExpr(
+        "timestamp'2025-11-01 00:30:00' received_at", "cast(id % 50000 as string) source_address",
+        "array(struct('snmpTrapOID.0' oid, 'x' value)) varbinds")
+    estimate = al.trap_spread_windows(al.trap_senders(many)).first().senders
+    assert abs(estimate - 50_000) < 2_500

@@ -114,7 +114,7 @@ def test_root_cause_counts_transitive_open_upstreams(spark):
                                      trigger(3, [1], dependencies=[2])])
     probs = table(spark, "problems", [problem(10, 1, 5), problem(30, 3, 5), problem(31, 3, 6, r_clock=9)])
     rows = {(r.eventid, r.upstream_open, r.is_root)
-            for r in graph.root_cause_problems(probs, graph.dependency_closure(trig)).collect()}
+            for r in graph.root_cause_problems(probs, trig).collect()}
     assert rows == {(10, 0, True), (30, 1, False)}
 
 
