@@ -66,7 +66,8 @@ def host_onboarding(requests: DataFrame, hosts: DataFrame) -> tuple[DataFrame, D
     Interfaces: agent (port 10050), SNMP (161) and IPMI (623) as requested;
     with no interface flag the agent interface is the default.  Rejected:
     an address that is not a dotted quad, SNMP v2 together with v3, no
-    group, a name that already exists (ignoring case) or repeats in the batch.
+    group, a name that already exists (ignoring case) or repeats in the batch,
+    and group or template ids that no host has or that aren't templates.
     Returns ``(new_hosts, rejects)``.
     """
     r = requests.withColumn("lname", F.lower(F.trim("host")))
@@ -80,8 +81,16 @@ def host_onboarding(requests: DataFrame, hosts: DataFrame) -> tuple[DataFrame, D
               .when(F.coalesce("taken", F.lit(False)), F.lit("host name exists"))
               .when(F.col("n") > 1, F.lit("host name repeated in batch")))
     r = r.withColumn("reason", reason)
-    rejects = r.filter(F.col("reason").isNotNull()).select("seq", "host", "reason")
+    groups = hosts.select(F.explode("groups").alias("g")).select("g.groupid", "g.name")
+    templates = hosts.filter(F.col("status") == 3).select("hostid", "name")
     ok = r.filter(F.col("reason").isNull())
+    ok = _with_names(_with_names(ok, "groupids", "groupid", groups), "templateids", "templateid", templates)
+    unknown = lambda named: F.exists(named, lambda x: x["name"].isNull())
+    ok = ok.withColumn("reason", F.when(unknown("named_groupid"), F.lit("unknown host group"))
+                       .when(unknown("named_templateid"), F.lit("unknown template")))
+    rejects = (r.filter(F.col("reason").isNotNull()).select("seq", "host", "reason")
+               .unionByName(ok.filter(F.col("reason").isNotNull()).select("seq", "host", "reason")))
+    ok = ok.filter(F.col("reason").isNull())
 
     hostid = derived_id(F.lit("host"), F.col("lname"))
     no_iface = ~(_flag("use_agent") | _flag("use_snmpv2") | _flag("use_snmpv3") | _flag("use_ipmi"))
@@ -104,9 +113,6 @@ def host_onboarding(requests: DataFrame, hosts: DataFrame) -> tuple[DataFrame, D
     macros = F.transform(_list("macros"), lambda m: F.struct(
         F.split(m, ";")[0].alias("macro"), F.coalesce(F.get(F.split(m, ";"), 1), F.lit("")).alias("value"),
         F.coalesce(F.get(F.split(m, ";"), 2), F.lit("")).alias("description")))
-    groups = hosts.select(F.explode("groups").alias("g")).select("g.groupid", "g.name")
-    templates = hosts.filter(F.col("status") == 3).select("hostid", "name")
-    ok = _with_names(_with_names(ok, "groupids", "groupid", groups), "templateids", "templateid", templates)
     inv_mode = None
     for mode_name, code in INVENTORY_MODES.items():
         cond = F.col("inventory_mode") == mode_name
@@ -126,6 +132,22 @@ def host_onboarding(requests: DataFrame, hosts: DataFrame) -> tuple[DataFrame, D
     return new_hosts, rejects
 
 
+def onboarding_outcomes(requests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """What became of every onboarding request: ``(seq, host, created, reason, new_host)``.
+
+    ``new_host`` is the complete new host row, null for refused requests, which have
+    a reason instead.
+    """
+    new_hosts, rejects = host_onboarding(requests, hosts)
+    refused = rejects.select("seq", "host", F.lit(False).alias("created"), "reason",
+                             F.lit(None).cast(new_hosts.schema).alias("new_host"))
+    accepted = requests.select("seq", F.trim("host").alias("host")).join(
+        rejects.select("seq"), "seq", "left_anti").join(
+        new_hosts.select("host", F.struct(*new_hosts.columns).alias("new_host")), "host")
+    return refused.unionByName(accepted.select(
+        "seq", "host", F.lit(True).alias("created"), F.lit(None).cast("string").alias("reason"), "new_host"))
+
+
 def membership_apply(edges: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply add, remove and role changes to membership edges.
 

@@ -20,7 +20,7 @@ def _requests(spark, rows):
 
 def test_onboarding_defaults_and_rejects(spark):
     # Made-up asset requests for the test, including a bad address.
-    hosts = table(spark, "hosts", [host(1, "Existing")])
+    hosts = table(spark, "hosts", [host(1, "Existing", groups=[(1, "Ops")])])
     req = _requests(spark, [
         dict(seq=1, host="new1", ip="10.1.2.3", tags="url:http://a,env:prod",
              macros="{$A};1;first,{$B};2", inventory_mode="Auto"),
@@ -28,7 +28,9 @@ def test_onboarding_defaults_and_rejects(spark):
         dict(seq=3, host="snmp", ip="10.0.0.1", use_snmpv2=True, use_snmpv3=True),
         dict(seq=4, host="existing", ip="10.0.0.2"),
         dict(seq=5, host="nogroup", ip="10.0.0.3", groupids=""),
-        dict(seq=6, host="both", ip="10.0.0.4", use_snmpv2=True, use_ipmi=True, use_ip_ipmi=True)])
+        dict(seq=6, host="both", ip="10.0.0.4", use_snmpv2=True, use_ipmi=True, use_ip_ipmi=True),
+        dict(seq=7, host="lost", ip="10.0.0.5", groupids="1,77"),
+        dict(seq=8, host="odd", ip="10.0.0.6", groupids="1", templateids="1")])
     new, rejects = ch.host_onboarding(req, hosts)
     rows = {r.host: r for r in new.collect()}
     assert set(rows) == {"new1", "both"}
@@ -40,7 +42,10 @@ def test_onboarding_defaults_and_rejects(spark):
     assert sorted((i.type, i.port, i.useip) for i in rows["both"].interfaces) == [(2, "161", 0), (3, "623", 1)]
     assert {r.seq: r.reason for r in rejects.collect()} == {
         2: "ip is not a dotted quad", 3: "SNMPv2 and SNMPv3 together", 4: "host name exists",
-        5: "no host group"}
+        5: "no host group", 7: "unknown host group", 8: "unknown template"}
+    outcomes = {r.seq: r for r in ch.onboarding_outcomes(req, hosts).collect()}
+    assert sorted(outcomes) == list(range(1, 9)) and outcomes[1].new_host == new1
+    assert (outcomes[7].created, outcomes[7].reason, outcomes[7].new_host) == (False, "unknown host group", None)
 
 
 def test_membership_changes(spark):
@@ -134,10 +139,12 @@ def test_entity_delete_drops_bridge_rows(spark):
 def test_onboarded_hosts_carry_group_and_template_names(spark):
     # Made-up asset request for the test.
     hosts = table(spark, "hosts", [host(1, "a", groups=[(5, "Ops")]), host(9, "Linux", status=3)])
-    new, _ = ch.host_onboarding(_requests(spark, [
-        dict(seq=1, host="new", ip="10.0.0.1", groupids="5, 6", templateids="9")]), hosts)
-    row = new.collect()[0]
-    assert [tuple(g) for g in row.groups] == [(5, "Ops"), (6, None)]
+    new, rejects = ch.host_onboarding(_requests(spark, [
+        dict(seq=1, host="new", ip="10.0.0.1", groupids="5, 5", templateids="9"),
+        dict(seq=2, host="newer", ip="10.0.0.1", groupids="5, 6", templateids="9")]), hosts)
+    row, = new.collect()
+    assert [r.host for r in rejects.collect()] == ["newer"]
+    assert [tuple(g) for g in row.groups] == [(5, "Ops")]
     assert [tuple(t) for t in row.parent_templates] == [(9, "Linux")]
 
 
