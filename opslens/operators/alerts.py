@@ -241,17 +241,33 @@ def alert_storm_sessions(envelopes: DataFrame, gap_seconds: int = 600) -> DataFr
              "envelopes", "alerts", "firing_alerts")
 
 
-def trap_rate_windows(traps: DataFrame, length: str = "15 minutes",
-                      slide: str = "5 minutes") -> DataFrame:
-    """Trap counts and distinct trap OIDs per source address over sliding windows."""
-    rows = traps.select("source_address", "received_at",
-                        F.transform(F.filter("varbinds", lambda v: v["oid"].endswith("snmpTrapOID.0")),
-                                    lambda v: v["value"]).alias("oids"))
-    return rows.groupBy("source_address", F.window("received_at", length, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("traps"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("oids")))).cast("bigint").alias("distinct_oids")
-    ).select("source_address", F.col("w.start").alias("window_start"),
-             F.col("w.end").alias("window_end"), "traps", "distinct_oids")
+def trap_panes(traps: DataFrame, minutes: int = 5) -> DataFrame:
+    """Trap counts and trap OIDs per source address and pane: ``(source_address, pane, traps, oids)``.
+
+    Panes of different batches merge by adding ``traps`` and uniting ``oids``.
+    """
+    seconds = 60 * minutes
+    oids = F.transform(F.filter("varbinds", lambda v: v["oid"].endswith("snmpTrapOID.0")), lambda v: v["value"])
+    pane = F.timestamp_seconds(F.floor(F.unix_timestamp("received_at") / seconds) * seconds)
+    return traps.select("source_address", pane.alias("pane"), oids.alias("oids")).groupBy("source_address", "pane").agg(
+        F.count(F.lit(1)).alias("traps"), united("oids").alias("oids"))
+
+
+def united(arrays: str) -> Column:
+    """All distinct elements of the arrays in a group."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
+def trap_rate_windows(panes: DataFrame, minutes: int = 5, panes_per_window: int = 3) -> DataFrame:
+    """Trap counts and distinct trap OIDs per source address over windows that slide by one pane."""
+    starts = F.transform(F.sequence(F.lit(0), F.lit(panes_per_window - 1)),
+                         lambda back: F.timestamp_seconds(F.unix_timestamp("pane") - 60 * minutes * back))
+    length = 60 * minutes * panes_per_window
+    return panes.select("source_address", "traps", "oids", F.explode(starts).alias("window_start")).groupBy(
+        "source_address", "window_start").agg(
+        F.sum("traps").alias("traps"), F.size(united("oids")).cast("bigint").alias("distinct_oids")).select(
+        "source_address", "window_start", F.timestamp_seconds(F.unix_timestamp("window_start") + length).alias("window_end"),
+        "traps", "distinct_oids")
 
 
 def trap_senders(traps: DataFrame) -> DataFrame:

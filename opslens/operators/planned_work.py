@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.text import clean_host_list, has_word_char
-from opslens.functions.timefn import duration_seconds, let, local_date, wall_to_epoch
+from opslens.functions.timefn import SECONDS_PER_DAY, duration_seconds, let, local_date, wall_to_epoch
 from opslens.operators.maintenance import MAX_NAME_CHARS, maintenance_periods
 from opslens.operators.matching import pattern_join
 from opslens.operators.topology import host_groups
@@ -297,15 +297,18 @@ def planned_work_uncovered(windows: DataFrame, targets: DataFrame, maintenances:
 
     One row per (work order, resolved host) whose window ``[start_date,
     end_date)`` lies inside no one-time period of a maintenance targeting the
-    host directly or through one of its groups.
+    host directly or through one of its groups.  Periods are spelled out as one
+    row per UTC day, so an order meets only its host's periods of the day it starts.
     """
     from opslens.operators.problems import host_group_targets
+    day = lambda second: F.floor(second / SECONDS_PER_DAY)
     periods = maintenance_periods(maintenances).filter(F.col("timeperiod_type") == 0).select(
-        "maintenanceid", F.col("start_date").alias("m_start"), F.col("end_date").alias("m_end"))
+        "maintenanceid", F.col("start_date").alias("m_start"), F.col("end_date").alias("m_end")).filter(
+        "m_start <= m_end").withColumn("day", F.explode(F.sequence(day(F.col("m_start")), day(F.col("m_end")))))
     covering = host_group_targets(maintenances, hosts).join(periods, "maintenanceid")
     work_hosts = (windows.join(targets.select("work_id", F.explode("hostids").alias("hostid")), "work_id")
                   .select("work_id", "hostid", "start_date", "end_date"))
-    covered = work_hosts.join(covering, "hostid").filter(
+    covered = work_hosts.withColumn("day", day(F.col("start_date"))).join(covering, ["hostid", "day"]).filter(
         (F.col("m_start") <= F.col("start_date")) & (F.col("end_date") <= F.col("m_end"))
     ).select("work_id", "hostid").distinct()
     return (work_hosts.join(covered, ["work_id", "hostid"], "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslens.operators import audits, inventory as inv
 from opslens.session import fresh_path
-from opslens.sources.sinks import report_csv_sink, write_table
+from opslens.sources.sinks import report_csv_sink, write_and_read, write_table
 from opslens.sources.tables import Tables
 
 
@@ -81,7 +81,7 @@ def item_trigger_report(spark: SparkSession, base_dir: str,
                         csv_path: str | None = None) -> DataFrame:
     """Export of triggers and items; written as ';' CSV with one folder per owner host."""
     t = Tables(spark, base_dir)
-    report = audits.item_trigger_report(t.host_items, t.triggers)
+    report = write_and_read(audits.item_trigger_report(t.host_items, t.triggers), fresh_path(spark, "item_trigger_rows"))
     report_csv_sink(report, csv_path or fresh_path(spark, "item_trigger_report"),
                     columns=audits.ITEM_TRIGGER_REPORT_COLUMNS, partition_by=["hostid"])
     return report

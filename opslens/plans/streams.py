@@ -181,15 +181,29 @@ def alert_storm_sessions(spark: SparkSession, base_dir: str, out_dir: str | None
 def trap_rate_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       checkpoint: str | None = None,
                       processing_time: str | None = None) -> DataFrame | StreamingQuery:
-    """Trap counts per source address over 15-minute windows sliding by 5 minutes."""
+    """Trap counts per source address over 15-minute windows sliding by 5 minutes.
+
+    Each batch adds its five-minute panes to a merged table, late traps to their
+    own; ``trap_rates`` reads the windows while the stream runs.
+    """
     out_dir, checkpoint = _dirs(spark, "trap_rates", out_dir, checkpoint)
+    table = _trap_panes(out_dir)
     traps = al.trap_events(_landing(spark, base_dir))
-    q = runner.refresh_stream(al.trap_rate_windows(traps), f"{out_dir}/rates", checkpoint,
-                              processing_time)
+    q = runner.batch_stream(traps, lambda batch, n: table.add(al.trap_panes(batch), n), checkpoint, processing_time)
     if processing_time:
         return q
     runner.run(q)
-    return spark.read.parquet(f"{out_dir}/rates")
+    return trap_rates(spark, out_dir)
+
+
+def _trap_panes(out_dir: str) -> MergedTable:
+    return MergedTable(f"{out_dir}/panes", "source_address string, pane timestamp, traps long, oids array<string>",
+                       {"traps": F.sum, "oids": al.united})
+
+
+def trap_rates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The windows that ``trap_rate_windows`` with this ``out_dir`` has so far."""
+    return al.trap_rate_windows(_trap_panes(out_dir).read(spark))
 
 
 def trap_spread_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None,

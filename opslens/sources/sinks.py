@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of one owner's report file; some 100 MB.
+ROWS_PER_FILE = 500_000
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -26,23 +33,39 @@ def write_and_read(df: DataFrame, path: str, **kwargs) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def packed_by_owner(rows: DataFrame, owner: list[str], rows_per_file: int) -> DataFrame:
+    """Deal rows to write tasks by size: small owners share a task, large ones span several.
+
+    An owner of up to ``rows_per_file`` rows stays in one task, so its folder gets
+    one file.  The number of tasks follows the counted rows; there is one for each
+    core at least, because creating many folders takes longer than writing them.
+    """
+    counts = rows.groupBy(*[F.col(name).alias(f"_{name}") for name in owner]).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // rows_per_file))
+    large = counts.where(F.col("_rows") > rows_per_file)  # no more than there are tasks
+    same = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in owner])
+    pieces = F.coalesce(F.ceil(F.col("_rows") / rows_per_file), F.lit(1))
+    piece = F.pmod(F.xxhash64(*[F.col(f"`{name}`") for name in rows.columns]), pieces)
+    task = F.pmod(F.xxhash64(*owner) + piece, F.lit(tasks)).cast("int")
+    return rows.join(F.broadcast(large), same, "left").repartitionById(tasks, task).select(rows.columns)
+
+
 def report_csv_sink(report: DataFrame, path: str, columns: list[str] | None = None,
-                    mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
+                    mode: str = "errorifexists", partition_by: list[str] | None = None,
+                    rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write a report as UTF-8 ';' CSV with a header, every field quoted.
 
     ``columns`` fixes the column order; the default writes a new report and
     fails on an existing path, ``append`` adds rows after an earlier write.
-    ``partition_by`` writes one folder per value (for example per owner).
+    ``partition_by`` writes one folder per value (for example per owner), with
+    one file for some ``rows_per_file`` rows.
     """
     if columns:
         keep = list(columns) + [c for c in (partition_by or []) if c not in columns]
         report = report.select(*keep)
     if partition_by:
-        # Rows of one folder meet in one task (range partitions), so each folder
-        # gets one file instead of one per task; an explicit partition count
-        # keeps the many folder writes spread over all cores.
-        parallelism = report.sparkSession.sparkContext.defaultParallelism
-        report = report.repartitionByRange(max(parallelism, 1), *partition_by)
+        report = packed_by_owner(report, partition_by, rows_per_file)
     writer = (report.write.mode(mode)
               .option("sep", ";").option("header", True).option("quoteAll", True)
               .option("escape", '"').option("encoding", "UTF-8"))

@@ -1,9 +1,13 @@
 """Results do not depend on shuffle partition counts, input order or the session time zone."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from opslens.operators import problems as ops
 from opslens.plans import inventory, maintenance, problems
+from opslens.sources.sinks import report_csv_sink
 from opslens.sources.tables import Tables
 
 JOBS = [problems.problems_from_events, problems.flapping_triggers, problems.top_noisy_hosts,
@@ -57,3 +61,14 @@ def test_same_result_in_any_session_time_zone(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert a == b
+
+
+def test_report_files_follow_the_owners_sizes(spark, tmp_path):
+    rows = [("large", f"row {i}") for i in range(1000)] + [(f"small {i}", "row") for i in range(60)] + [(None, "row")]
+    path = report_csv_sink(spark.createDataFrame(rows, "owner string, text string").withColumn("folder", F.col("owner")),
+                           str(tmp_path / "report"), partition_by=["folder"], rows_per_file=100)
+    files = {}
+    for file in Path(path).glob("folder=*/*.csv"):
+        files.setdefault(file.parent.name, []).append(len(file.read_text().splitlines()) - 1)
+    assert len(files) == 62 and sum(map(sum, files.values())) == len(rows)
+    assert 5 < len(files.pop("folder=large")) <= 10 and all(own == [1] for own in files.values())
