@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opslens.llm.byte_level import byte_level_encoder
 from opslens.llm.huffman import CHECKPOINT, Code, code_lengths
 from opslens.llm.ranges import range_bounds
 from opslens.llm.storage import stored
@@ -31,7 +32,7 @@ def _tokens(definition: str, keeps_blanks: bool, end_id: int):
     ending = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(definition, keeps_blanks)
+        own = byte_level_encoder(definition) if keeps_blanks else encoder(definition, False)
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
             ids = [np.frombuffer(found + ending, "<u4") for found in own.encode(texts)]
