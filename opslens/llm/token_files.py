@@ -20,7 +20,7 @@ from opslens.llm.byte_level import byte_level_encoder
 from opslens.llm.huffman import CHECKPOINT, Code, code_lengths
 from opslens.llm.ranges import range_bounds
 from opslens.llm.storage import stored
-from opslens.llm.tokenization import encoder
+from opslens.llm.tokenization import TEXTS_AT_ONCE, encoder
 
 BLOCK_TOKENS = 1 << 20
 PART_TOKENS = 1 << 22
@@ -33,13 +33,15 @@ def _tokens(definition: str, keeps_blanks: bool, end_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = byte_level_encoder(definition) if keeps_blanks else encoder(definition, False)
+        kind = "<u2" if own.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4"
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            ids = [np.frombuffer(found + ending, "<u4") for found in own.encode(texts)]
-            kind = "<u2" if own.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4"
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x.astype(kind).tobytes() for x in ids], pa.binary()),
-                 pa.array([len(x) for x in ids], pa.int32())], ["doc_id", "ids", "n_tokens"])
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                ids = [np.frombuffer(found + ending, "<u4") for found in own.encode(texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([x.astype(kind).tobytes() for x in ids], pa.binary()),
+                     pa.array([len(x) for x in ids], pa.int32())], ["doc_id", "ids", "n_tokens"])
     return run
 
 
