@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -13,6 +15,9 @@ EVENT = "clock long, ns int, eventid long, value int, acknowledged int, severity
 FIELDS = [field.split()[0] for field in EVENT.split(", ")]
 ORDER_FIELDS = 3  # clock, ns, eventid
 
+# The process that prepares keyed state doesn't get packages shipped with a job, so this module's code travels along.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _newest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep one event per trigger of each Arrow batch, so a flapping trigger sends few rows to its task."""
