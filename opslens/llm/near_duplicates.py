@@ -11,9 +11,14 @@ every document gets the smallest doc_id that links reach.
 2. Documents with equal sets collapse into the one with the smallest id.
 3. Representatives that share a band key are chained; a chain's length follows
    its members, never their pairs.  Chained documents form a family.
-4. Inside each family the full sets are compared exactly, in blocks of bounded
-   size; a block reports only a spanning forest of the links it confirms.
-5. Connected forests give the components.
+4. Boilerplate can chain unlike texts into huge families.  A family of more than
+   one block is therefore chained anew by its members' rarest shingles: two sets
+   that are similar enough always share one of those, so no link is lost.
+5. Full sets are compared exactly, in blocks of bounded size that each hold the
+   family's first document too.  Only documents that end up without a connection
+   to it are compared with the family's other blocks.
+6. A block reports a spanning forest of the links it confirms; connected forests
+   give the components.
 """
 
 from __future__ import annotations
@@ -37,6 +42,7 @@ COORDINATES = 256
 BANDS = 48
 BAND_ROWS = 7
 BLOCK_DOCUMENTS = 512
+CHAINED_KEYS = 1 << 22
 
 
 @lru_cache(maxsize=1)
@@ -101,28 +107,39 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
+def _key_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents and their keys, one element for each key, in runs of bounded size."""
+    documents, keys, size = [], [], 0
+    for batch in batches:
+        lists = batch.column("keys")
+        documents.append(np.repeat(batch.column("doc_id").to_numpy(), lists.value_lengths().to_numpy()))
+        keys.append(lists.flatten().to_numpy())
+        size += len(keys[-1])
+        if size >= CHAINED_KEYS:
+            yield np.concatenate(documents), np.concatenate(keys)
+            documents, keys, size = [], [], 0
+    if size:
+        yield np.concatenate(documents), np.concatenate(keys)
+
+
 def _own_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain documents of this partition that share a band key; pass on one row for each key.
+    """Chain documents of this partition that share a key; pass on one row for each key.
 
-    A key shared by many documents therefore reaches the shuffle once from
-    each partition.
+    A key shared by many documents therefore reaches the shuffle a few times
+    from each partition, not once for each document.
     """
-    documents, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        documents.append(np.repeat(batch.column("doc_id").to_numpy(), BANDS))
-        keys.append(batch.column("bands").flatten().to_numpy())
-    documents, keys = np.concatenate(documents), np.concatenate(keys)
-    order = np.argsort(keys, kind="stable")
-    documents, keys = documents[order], keys[order]
-    again = np.zeros(len(keys), bool)
-    again[1:] = keys[1:] == keys[:-1]
-    links = np.unique(np.stack([documents[again], documents[np.flatnonzero(again) - 1]], axis=1), axis=0)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([keys[~again], links[:, 0]])),
-         pa.array(np.concatenate([documents[~again], links[:, 0]])),
-         pa.array(np.concatenate([np.zeros((~again).sum(), np.int64), links[:, 1]]),
-                  mask=np.arange((~again).sum() + len(links)) < (~again).sum())],
-        ["key", "a", "b"])
+    for documents, keys in _key_runs(batches):
+        order = np.argsort(keys, kind="stable")
+        documents, keys = documents[order], keys[order]
+        again = np.zeros(len(keys), bool)
+        again[1:] = keys[1:] == keys[:-1]
+        links = np.unique(np.stack([documents[again], documents[np.flatnonzero(again) - 1]], axis=1), axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([keys[~again], links[:, 0]])),
+             pa.array(np.concatenate([documents[~again], links[:, 0]])),
+             pa.array(np.concatenate([np.zeros((~again).sum(), np.int64), links[:, 1]]),
+                      mask=np.arange((~again).sum() + len(links)) < (~again).sum())],
+            ["key", "a", "b"])
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +212,97 @@ def _verify(percent: int):
     return verify
 
 
+def _frequent_shingles(family: pd.DataFrame) -> pd.DataFrame:
+    """Shingles that at least one in 32 of these sets holds, rarest first."""
+    found, uses = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in family["shingles"]]), return_counts=True)
+    frequent = uses * 32 > len(family)
+    ordered = found[frequent][np.argsort(uses[frequent], kind="stable")]
+    return family[["family", "blocks"]].head(1).assign(frequent=[ordered.tobytes()])
+
+
+def rarest(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a sorted set of which any set similar enough must share one.
+
+    Similar sets have at least percent / 100 of either set in common.  Leaving
+    out one shingle fewer than that, in an order that is the same for both,
+    leaves a common one.  The order only decides how many unlike sets meet.
+    """
+    count = len(shingles) * (100 - percent) // 100 + 1
+    if not len(frequent):
+        return shingles[:count]
+    by_hash = np.argsort(frequent)
+    at = by_hash[np.minimum(np.searchsorted(frequent, shingles, sorter=by_hash), len(frequent) - 1)]
+    place = np.where(frequent[at] == shingles, at, -1)
+    return shingles[np.argsort(place, kind="stable")[:count]]
+
+
+def _rarest_keys(percent: int):
+    def keys(group: tuple, members: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
+        family = mix(np.array(group[:1], np.int64).view(np.uint64))
+        known = np.frombuffer(b"".join(frequent["frequent"]), np.uint64)
+        return pd.DataFrame({"doc_id": members["doc_id"], "keys": [
+            mix(rarest(np.frombuffer(s, np.uint64), known, percent) ^ family).view(np.int64)
+            for s in members["shingles"]]})
+    return keys
+
+
+def _families(keys: DataFrame) -> DataFrame:
+    """Documents (node) chained by shared keys, with the smallest doc_id of their family (component)."""
+    links = (keys.mapInArrow(_own_chains, "key long, a long, b long")
+             .repartition("key").sortWithinPartitions("key")
+             .mapInArrow(_chains, "a long, b long").where("a <> b").distinct())
+    return connected_components(links)
+
+
+def _blocks(families: DataFrame) -> DataFrame:
+    """Members of families (doc_id, family), dealt into blocks of bounded size."""
+    sizes = families.groupBy("component").agg(
+        F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    return stored(families.join(sizes, "component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks",
+        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "members")
+
+
+def _sets(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The full shingle sets of these members."""
+    return texts.join(sent_if_short(members), "doc_id").select("doc_id", "family", "block", "blocks", "text").mapInArrow(
+        _member_sets, "doc_id long, family long, block int, blocks int, shingles binary")
+
+
+def _split(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Members of large families in smaller ones, which still hold all their links."""
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    frequent = (_sets(texts, members.where("block = 0")).groupBy("family")
+                .applyInPandas(_frequent_shingles, "family long, blocks int, frequent binary").withColumn("block", every))
+    keys = (_sets(texts, members).groupBy("family", "block").cogroup(frequent.groupBy("family", "block"))
+            .applyInPandas(_rarest_keys(percent), "doc_id long, keys array<long>"))
+    return _blocks(_families(keys))
+
+
+def _components(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Components of the members over links that full sets confirm: node and component."""
+    number = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = F.when(F.col("doc_id") == F.col("family"), number).otherwise(F.array("block"))
+    links = stored(_sets(texts, members).withColumn("block", F.explode(first)).groupBy("family", "block")
+                   .applyInPandas(_verify(percent), "a long, b long").distinct(), "links")
+    components = stored(connected_components(links), "components")
+    large = members.where("blocks > 1")
+    apart = stored(large.join(components, large["doc_id"] == components["node"], "left")
+                   .where("component is null or component <> family").select("doc_id", "family"), "apart")
+    if apart.isEmpty():
+        return components
+    parts = apart.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("parts"))
+    dealt = apart.select("doc_id", F.lit(True).alias("apart")).distinct()
+    sets = _sets(texts, stored(large.join(parts.select("family"), "family", "left_semi"), "compared"))
+    sets = sets.join(parts, "family").join(dealt, "doc_id", "left")
+    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")).cast("int")
+    to_parts = sets.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    to_blocks = sets.where("apart").withColumns({"part": own, "block": F.explode(number)})
+    more = (to_parts.unionByName(to_blocks).groupBy("family", "part", "block")
+            .applyInPandas(_verify(percent), "a long, b long").distinct())
+    return connected_components(links.union(more))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Near-duplicate component of every document.
 
@@ -202,7 +310,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     each: doc_id, n_shingles, component_id (the smallest doc_id reachable over
     links, itself included) and kept (doc_id = component_id).  Null, empty and
     blank texts have no shingles and no links.  Rows with a null doc_id are
-    left out; rows that repeat a doc_id are separate rows.
+    left out; rows that repeat a doc_id are separate rows, but a text linked to
+    one of them is linked to all.  A very long text costs one task eight bytes
+    for each of its words.
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -211,23 +321,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     identity = ["n_shingles", "set_a", "set_b"]
     classes = sketches.where("n_shingles > 0").groupBy(*identity).agg(F.min("doc_id").alias("first_id"))
     first = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    links = (first.select("doc_id", "bands").mapInArrow(_own_chains, "key long, a long, b long")
-             .repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_chains, "a long, b long").where("a <> b").distinct())
-    families = stored(connected_components(links), "families")
-    sizes = families.groupBy("component").agg(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    members = stored(families.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "members")
-    sets = texts.join(sent_if_short(members), "doc_id").select("doc_id", "family", "block", "blocks", "text").mapInArrow(
-        _member_sets, "doc_id long, family long, block int, blocks int, shingles binary")
-    confirmed = (
-        sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where("other <> block or blocks = 1")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("family", "low", "high").applyInPandas(_verify(percent), "a long, b long").distinct())
-    components = connected_components(confirmed)
+    members = _blocks(_families(first.select("doc_id", F.col("bands").alias("keys"))))
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        members = members.where("blocks = 1").union(_split(texts, stored(large, "large-families"), percent))
+    components = _components(texts, stored(members, "members"), percent)
     answer = classes.join(components, classes["first_id"] == components["node"], "left").select(
         *identity, F.coalesce("component", "first_id").alias("component_id"))
     return sketches.join(answer, identity, "left").select(

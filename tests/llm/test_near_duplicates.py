@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from opslens.llm import near_duplicates as nd
@@ -70,6 +71,45 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert answer(spark, rows, 80) == brute_force(rows, 80)
 
 
+def boilerplate_corpus(seed, count):
+    """Invented texts that share 60 of 90 words; every tenth text comes with an edited copy."""
+    pick = random.Random(seed)
+    words = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    shared, rows = words(60), []
+    for number in range(0, 2 * count, 2):
+        own = shared + words(30)
+        rows.append((number, " ".join(own)))
+        if number % 20 == 0:
+            rows.append((number + 1, " ".join(own[:-1] + words(1))))
+    return rows
+
+
+def test_boilerplate_makes_no_large_families(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_DOCUMENTS", 16)
+    seen = []
+    components = nd._components
+    monkeypatch.setattr(nd, "_components", lambda texts, members, percent: seen.append(
+        members.groupBy("family").count().agg({"count": "max"}).first()[0]) or components(texts, members, percent))
+    rows = boilerplate_corpus(4, 400)
+    assert answer(spark, rows, 80) == brute_force(rows, 80)
+    assert seen == [2]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_rarest_shingle(percent):
+    random_sets, met = np.random.default_rng(percent), 0
+    for _ in range(3000):
+        base = random_sets.integers(0, 2**60, random_sets.integers(1, 60), dtype=np.uint64)
+        frequent = random_sets.permutation(np.unique(base))[:random_sets.integers(0, 60)]
+        one, two = (np.union1d(base[random_sets.random(len(base)) < 0.95],
+                               random_sets.integers(0, 2**60, random_sets.integers(0, 4), dtype=np.uint64)) for _ in "ab")
+        common = len(np.intersect1d(one, two))
+        if common and 100 * common >= percent * len(np.union1d(one, two)):
+            met += 1
+            assert len(np.intersect1d(*(nd.rarest(s, frequent, percent) for s in (one, two))))
+    assert met > 500
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert answer(spark, [], 80) == {}
     frame = spark.createDataFrame([(1, "a b", 5, "x"), (None, "a b", 6, "y")],
