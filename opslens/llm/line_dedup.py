@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from opslens.llm.storage import sent_if_short, stored
 
 WINDOW_LINES = 3
+FREQUENT_WINDOWS = 5_000
 LINE = r"^\s+|\S++(?:(?<![.!?])(?<!(?<!\S)\S{7})[^\S\n]++\S++){0,7}+\s*+"
 
 
@@ -41,10 +42,15 @@ def later_uses(windows: DataFrame) -> DataFrame:
     smallest doc_id, then place.
     """
     windows = stored(windows, "windows")
-    repeated = windows.groupBy("window").agg(F.count("*").alias("uses")).where("uses > 1").select("window")
-    again = stored(windows.join(repeated, "window"), "repeated-windows")
-    first = again.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
-    return again.join(first, "window").where(F.struct("doc_id", "place") != F.col("earliest"))
+    uses = stored(windows.groupBy("window").agg(F.count("*").alias("uses")).where("uses > 1"), "repeated")
+    # At most FREQUENT_WINDOWS windows can have more uses than this; their rows stay where they are.
+    often = F.col("uses") > windows.count() / FREQUENT_WINDOWS
+    frequent = F.broadcast(stored(uses.where(often).select("window"), "frequent-windows"))
+    again = windows.join(frequent, "window", "left_anti").join(uses.where(~often).select("window"), "window")
+    again, common = stored(again, "repeated-windows"), windows.join(frequent, "window", "left_semi")
+    first = lambda rows: rows.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
+    found = again.join(first(again), "window").unionByName(common.join(F.broadcast(first(common)), "window"))
+    return found.where(F.struct("doc_id", "place") != F.col("earliest"))
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
