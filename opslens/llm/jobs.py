@@ -19,13 +19,12 @@ from opslens.llm.sharding import shard_documents
 from opslens.llm.shared_passages import shared_passages
 from opslens.llm.token_files import read_token_file, write_token_file
 from opslens.llm.tokenization import read_definition
-from opslens.llm.url_filter import host, judge_urls
+from opslens.llm.url_filter import judge_urls
+from opslens.llm.url_labels import labelled_urls
 from opslens.session import fresh_path, table_path
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
              ("block", "com/de/")]
-# Host names with these words label the URLs that the URL model learns from.
-UNWANTED_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
 QUALITY_THRESHOLD = 0.3
 
 
@@ -56,8 +55,7 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every page's URL, by rule where one fits and by the learned model elsewhere."""
     pages = _table(spark, base_dir, "pages").select("page_id", "url")
-    words = rf"(^|[^a-z])({'|'.join(UNWANTED_HOST_WORDS)})([^a-z]|$)"
-    labelled = pages.where("url is not null").select("url", host("url").rlike(words).alias("blocked"))
+    labelled = spark.createDataFrame(labelled_urls(), "url string, blocked boolean")
     return judge_urls(pages, labelled, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -1,8 +1,10 @@
 """URL parts, rules by hand-computed cases, and held-out accuracy of the model."""
 
 import random
+import re
 
 from opslens.llm import url_filter as uf
+from opslens.llm.url_labels import labelled_urls
 
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("allow", "com/fr/"), ("block", "com/fr/1")]
 
@@ -34,3 +36,30 @@ def test_held_out_accuracy():
     weights = uf.train(rows[:600])
     right = sum((weights[own].sum() > 0) == row[2] for row in rows[600:] for own in [uf.features(*row[:2])])
     assert right >= 0.97 * 300
+
+
+def parts(url):
+    host, path = re.match(r"[a-z]+://([^/?#]*)([^?#]*)", url).groups()
+    return host, path
+
+
+def accuracy(weights, rows):
+    return sum((weights[uf.features(*parts(url))].sum() > 0) == blocked for url, blocked in rows) / len(rows)
+
+
+def test_labelled_urls_teach_unseen_hosts():
+    rows = labelled_urls()
+    folds = [accuracy(uf.train([(*parts(url), blocked) for at, (url, blocked) in enumerate(rows) if at % 10 != fold]),
+                      rows[fold::10]) for fold in range(10)]
+    assert sum(folds) / 10 >= 0.85
+
+
+def test_unwanted_pages_on_hosts_without_a_known_word():
+    """Made-up hosts that share no word with the labelled ones; only the path gives some away."""
+    rows = [(f"https://{name}.invalid/{path}", blocked) for name in ("quokka", "zumbido", "fjordvik", "kwartz")
+            for path, blocked in [("slots/free-spins", True), ("buy/viagra-online", True), ("live/porn", True),
+                                  ("recipes/soup", False), ("en/640", False), ("2020/02/council-meeting", False)]]
+    known = {word for url, _ in labelled_urls() for word in re.findall("[a-z]+", parts(url)[0])}
+    assert not known & {word for url, _ in rows for word in parts(url)[0].split(".")}
+    weights = uf.train([(*parts(url), blocked) for url, blocked in labelled_urls()])
+    assert accuracy(weights, rows) >= 0.9
