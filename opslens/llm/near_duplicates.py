@@ -283,8 +283,8 @@ def _components(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame
     """Components of the members over links that full sets confirm: node and component."""
     number = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = F.when(F.col("doc_id") == F.col("family"), number).otherwise(F.array("block"))
-    links = stored(_sets(texts, members).withColumn("block", F.explode(first)).groupBy("family", "block")
-                   .applyInPandas(_verify(percent), "a long, b long").distinct(), "links")
+    links = (_sets(texts, members).withColumn("block", F.explode(first)).groupBy("family", "block")
+             .applyInPandas(_verify(percent), "a long, b long"))
     components = stored(connected_components(links), "components")
     large = members.where("blocks > 1")
     apart = stored(large.join(components, large["doc_id"] == components["node"], "left")
@@ -299,8 +299,9 @@ def _components(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame
     to_parts = sets.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     to_blocks = sets.where("apart").withColumns({"part": own, "block": F.explode(number)})
     more = (to_parts.unionByName(to_blocks).groupBy("family", "part", "block")
-            .applyInPandas(_verify(percent), "a long, b long").distinct())
-    return connected_components(links.union(more))
+            .applyInPandas(_verify(percent), "a long, b long"))
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(more))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
