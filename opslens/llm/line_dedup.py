@@ -42,15 +42,17 @@ def later_uses(windows: DataFrame) -> DataFrame:
     smallest doc_id, then place.
     """
     windows = stored(windows, "windows")
-    uses = stored(windows.groupBy("window").agg(F.count("*").alias("uses")).where("uses > 1"), "repeated")
-    # At most FREQUENT_WINDOWS windows can have more uses than this; their rows stay where they are.
+    repeated = stored(windows.groupBy("window").agg(
+        F.count("*").alias("uses"), F.min(F.struct("doc_id", "place")).alias("first")).where("uses > 1"), "repeated")
+    # At most FREQUENT_WINDOWS windows can have more uses than this.  Their rows are dealt by place, not by window.
     often = F.col("uses") > windows.count() / FREQUENT_WINDOWS
-    frequent = F.broadcast(stored(uses.where(often).select("window"), "frequent-windows"))
-    again = windows.join(frequent, "window", "left_anti").join(uses.where(~often).select("window"), "window")
-    again, common = stored(again, "repeated-windows"), windows.join(frequent, "window", "left_semi")
-    first = lambda rows: rows.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
-    found = again.join(first(again), "window").unionByName(common.join(F.broadcast(first(common)), "window"))
-    return found.where(F.struct("doc_id", "place") != F.col("earliest"))
+    frequent = stored(repeated.where(often).select("window", F.col("first").alias("known")), "frequent-windows")
+    rare = repeated.where(~often).select(F.col("window").alias("key"), "first")
+    dealt = windows.join(F.broadcast(frequent), "window", "left").withColumn(
+        "key", F.when(F.col("known").isNull(), F.col("window")).otherwise(F.xxhash64("doc_id", "place")))
+    return dealt.join(rare, "key", "left").select(
+        "window", "doc_id", "place", F.coalesce("known", "first").alias("earliest")
+    ).where(F.struct("doc_id", "place") != F.col("earliest"))
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
