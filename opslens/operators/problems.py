@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from opslens.functions.codes import SEVERITY_LABELS, decode
 from opslens.functions.timefn import SECONDS_PER_DAY, floor_minute, local_wall, utc_date
-from opslens.operators.topology import dependency_edges, host_groups, trigger_hosts, trigger_items
+from opslens.operators.topology import (dependency_edges, first_shared, host_group_sets, host_groups, trigger_hosts,
+                                       trigger_items)
 
 EVENT_ORDER = ["clock", "ns", "eventid"]
 
@@ -418,26 +419,41 @@ def problems_during_maintenance(problems: DataFrame, triggers: DataFrame, items:
                                 hosts: DataFrame, maintenances: DataFrame) -> DataFrame:
     """Problems that started inside a one-time period of a maintenance covering their host.
 
-    Periods are spelled out as one row per host and UTC day, so a problem meets
-    only periods of its own day, followed by the interval test
-    ``start <= clock < start + period``.
+    A problem meets the periods that its host or one of the host's groups has on
+    the problem's UTC day.  Groups are never spelled out to their hosts, and every
+    meeting that passes the tests is a row of the result, so what is shuffled
+    grows with the tables and not with hosts times maintenances.
     """
-    periods = maintenances.select(
-        "maintenanceid", "maintenance_type", F.explode("timeperiods").alias("tp")
-    ).filter(F.col("tp.timeperiod_type") == 0).select(
-        "maintenanceid", "maintenance_type",
-        F.col("tp.start_date").alias("start_date"),
-        (F.col("tp.start_date") + F.col("tp.period")).alias("end_date"))
     day = lambda second: F.floor(second / SECONDS_PER_DAY)
-    periods = periods.filter(F.col("start_date") < F.col("end_date")).withColumn(
-        "day", F.explode(F.sequence(day(F.col("start_date")), day(F.col("end_date") - 1))))
-    covered_hosts = host_group_targets(maintenances, hosts).join(periods, "maintenanceid")
-    ph = problem_hosts(problems.select("eventid", "objectid", "clock"), triggers, items)
-    hits = ph.withColumn("day", day(F.col("clock"))).join(covered_hosts, ["hostid", "day"]).filter(
-        (F.col("start_date") <= F.col("clock")) & (F.col("clock") < F.col("end_date")))
-    return hits.groupBy("eventid", "hostid", "maintenanceid").agg(
-        F.min("start_date").alias("first_start"),
-        F.first("maintenance_type").alias("maintenance_type"))
+    periods = maintenances.select("maintenanceid", "maintenance_type", F.explode("timeperiods").alias("tp")).where(
+        "tp.timeperiod_type = 0").select(
+        "maintenanceid", "maintenance_type", F.col("tp.start_date").alias("first_start"),
+        (F.col("tp.start_date") + F.col("tp.period")).alias("until"))
+    # Of overlapping periods, the one that starts first keeps the time that they share.
+    earlier = Window.partitionBy("maintenanceid").orderBy("first_start", "until").rowsBetween(
+        Window.unboundedPreceding, -1)
+    periods = periods.withColumn("since", F.greatest("first_start", F.max("until").over(earlier))).where(
+        "since < until").withColumn("day", F.explode(F.sequence(day(F.col("since")), day(F.col("until") - 1))))
+
+    groups = host_group_sets(hosts)
+    listed = maintenances.groupBy("maintenanceid").agg(
+        F.array_distinct(F.flatten(F.collect_list("groupids"))).alias("listed"))
+    direct = maintenances.select("maintenanceid", F.explode("hostids").alias("target")).distinct().join(
+        listed, "maintenanceid").join(groups.withColumnRenamed("hostid", "target"), "target", "left").where(
+        ~F.coalesce(F.arrays_overlap("groupids", "listed"), F.lit(False)))
+    targets = listed.select("maintenanceid", "listed", F.lit("group").alias("kind"), F.explode("listed").alias(
+        "target")).unionByName(direct.select("maintenanceid", "listed", F.lit("host").alias("kind"), "target"))
+
+    on_hosts = trigger_hosts(triggers, items).withColumnRenamed("triggerid", "objectid").join(groups, "hostid", "left")
+    found = problems.select("eventid", "objectid", "clock").distinct().join(on_hosts, "objectid")
+    target = lambda kind, of: F.struct(F.lit(kind).alias("kind"), of.alias("target"))
+    sought = F.concat(F.array(target("host", F.col("hostid"))), F.transform(
+        F.coalesce("groupids", F.array().cast("array<bigint>")), lambda g: target("group", g)))
+    return found.select("eventid", "hostid", "clock", "groupids", day(F.col("clock")).alias("day"), F.inline(sought)).join(
+        targets.join(periods, "maintenanceid"), ["kind", "target", "day"]).where(
+        (F.col("since") <= F.col("clock")) & (F.col("clock") < F.col("until")) & (
+            (F.col("kind") == "host") | first_shared(F.col("target"), F.col("groupids"), F.col("listed")))).select(
+        "eventid", "hostid", "maintenanceid", "first_start", "maintenance_type")
 
 
 # ---------------------------------------------------------------------------

@@ -42,3 +42,10 @@ def test_flagship_pushes_filters_and_prunes_columns(spark, sf0001):
     assert "ReadSchema: struct<itemid:bigint,hostid:bigint>" in plan
     assert "ReadSchema: struct<hostid:bigint,host:string>" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["problems_during_maintenance"])
+def test_matches_are_not_shuffled_again(spark, sf0001, name):
+    """Matches can far outnumber the rows of the tables, so each must leave its join as a row of the result."""
+    after_last_join = _plan(JOBS[name](spark, sf0001)).split("Join")[0]
+    assert "Exchange" not in after_last_join and "Aggregate" not in after_last_join

@@ -169,3 +169,19 @@ def test_a_later_load_replaces_only_its_dates(spark, tmp_path):
     assert load("b", [event(4, 1, day + 5, 1)]) == {1, 4}
     assert jobs.loaded_events(spark, out, "quarantine").count() == 0
     assert load("c", [event(4, 1, day + 5, 1)]) == {1, 4}
+
+
+def test_maintenance_is_listed_once_for_shared_groups_hosts_and_periods(spark):
+    trig = table(spark, "triggers", [trigger(100, [1]), trigger(200, [2])])
+    items = table(spark, "host_items", [item(1, 10), item(2, 20)])
+    hosts = table(spark, "hosts", [host(10, "a", groups=[(1, "x"), (2, "y")]), host(20, "b")])
+    periods = [dict(timeperiodid=i, timeperiod_type=0, start_date=start, period=length)
+               for i, (start, length) in enumerate([(100, 50), (120, 200_000), (130, 10), (110, 15)])]
+    maintenances = table(spark, "maintenances", [dict(
+        maintenanceid=7, name="m", maintenance_type=1, hostids=[10, 20, 20], groupids=[2, 1, 3], timeperiods=periods)])
+    problems = table(spark, "problems", [
+        problem(eventid, objectid, clock) for eventid, objectid, clock in
+        [(1, 100, 99), (2, 100, 100), (3, 100, 149), (4, 200, 150), (5, 100, 200_119), (6, 100, 200_120)]])
+    rows = ops.problems_during_maintenance(problems, trig, items, hosts, maintenances).collect()
+    assert sorted(map(tuple, rows)) == [
+        (2, 10, 7, 100, 1), (3, 10, 7, 100, 1), (4, 20, 7, 120, 1), (5, 10, 7, 120, 1)]
