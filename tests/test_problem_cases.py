@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from builders import event, host, item, problem, table, trigger
-from opslens.operators import graph
+from opslens.operators import availability, graph
 from opslens.operators import problems as ops
 from opslens.plans import problems as jobs
 from opslens.sources.tables import Tables
@@ -185,3 +185,12 @@ def test_maintenance_is_listed_once_for_shared_groups_hosts_and_periods(spark):
     rows = ops.problems_during_maintenance(problems, trig, items, hosts, maintenances).collect()
     assert sorted(map(tuple, rows)) == [
         (2, 10, 7, 100, 1), (3, 10, 7, 100, 1), (4, 20, 7, 120, 1), (5, 10, 7, 120, 1)]
+
+
+def test_overlapping_times_of_a_group_become_one_a_day(spark):
+    day = 86400
+    rows = spark.createDataFrame([(1, 10, 50), (1, 20, 30), (1, 50, 60), (1, 70, 80), (1, day - 5, day + 5), (2, 15, 25)],
+                                 "groupid int, since long, until long")
+    united = availability.united_by_day(rows, "groupid").select("groupid", "day", "since", "until")
+    assert sorted(map(tuple, united.collect())) == [
+        (1, 0, 10, 60), (1, 0, 70, 80), (1, 0, day - 5, day), (1, 1, day, day + 5), (2, 0, 15, 25)]
