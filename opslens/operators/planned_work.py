@@ -10,14 +10,14 @@ has passed.  Everything is column expressions over each row's piece arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.text import clean_host_list, has_word_char
 from opslens.functions.timefn import SECONDS_PER_DAY, duration_seconds, let, local_date, wall_to_epoch
 from opslens.operators.maintenance import MAX_NAME_CHARS, maintenance_periods
 from opslens.operators.matching import pattern_join
-from opslens.operators.topology import host_groups
+from opslens.operators.topology import host_group_sets, host_groups
 
 DATE_RE = r"^\d{1,2}\.\d{1,2}\.\d{4}"
 PADDED_DATE_RE = r"^\d{2}\.\d{2}\.\d{4}"
@@ -291,6 +291,13 @@ def maintenance_apply(maintenances: DataFrame, plan: DataFrame) -> tuple[DataFra
     return next_snapshot, rejected
 
 
+def outer_periods(periods: DataFrame, owner: list[str]) -> DataFrame:
+    """Periods without those that lie inside another one of the same owner."""
+    earlier = Window.partitionBy(*owner).orderBy("m_start", F.desc("m_end")).rowsBetween(Window.unboundedPreceding, -1)
+    return periods.withColumn("reached", F.max("m_end").over(earlier)).filter(
+        F.col("reached").isNull() | (F.col("m_end") > F.col("reached"))).drop("reached")
+
+
 def planned_work_uncovered(windows: DataFrame, targets: DataFrame, maintenances: DataFrame,
                            hosts: DataFrame) -> DataFrame:
     """Planned work on hosts that no one-time maintenance period fully covers.
@@ -300,15 +307,21 @@ def planned_work_uncovered(windows: DataFrame, targets: DataFrame, maintenances:
     host directly or through one of its groups.  Periods are spelled out as one
     row per UTC day, so an order meets only its host's periods of the day it starts.
     """
-    from opslens.operators.problems import host_group_targets
     day = lambda second: F.floor(second / SECONDS_PER_DAY)
     periods = maintenance_periods(maintenances).filter(F.col("timeperiod_type") == 0).select(
         "maintenanceid", F.col("start_date").alias("m_start"), F.col("end_date").alias("m_end")).filter(
         "m_start <= m_end").withColumn("day", F.explode(F.sequence(day(F.col("m_start")), day(F.col("m_end")))))
-    covering = host_group_targets(maintenances, hosts).join(periods, "maintenanceid")
+    target = lambda kind, ids: F.transform(ids, lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("target")))
+    covering = maintenances.select("maintenanceid", F.inline(F.concat(
+        target("host", F.col("hostids")), target("group", F.col("groupids"))))).join(periods, "maintenanceid")
+    covering = outer_periods(covering, ["kind", "target", "day"])
     work_hosts = (windows.join(targets.select("work_id", F.explode("hostids").alias("hostid")), "work_id")
                   .select("work_id", "hostid", "start_date", "end_date"))
-    covered = work_hosts.withColumn("day", day(F.col("start_date"))).join(covering, ["hostid", "day"]).filter(
+    groupids = F.coalesce("groupids", F.array().cast("array<bigint>"))
+    sought = work_hosts.join(host_group_sets(hosts), "hostid", "left").select(
+        "work_id", "hostid", "start_date", "end_date", day(F.col("start_date")).alias("day"),
+        F.inline(F.concat(target("host", F.array("hostid")), target("group", groupids))))
+    covered = sought.join(covering, ["kind", "target", "day"]).filter(
         (F.col("m_start") <= F.col("start_date")) & (F.col("end_date") <= F.col("m_end"))
     ).select("work_id", "hostid").distinct()
     return (work_hosts.join(covered, ["work_id", "hostid"], "left_anti")

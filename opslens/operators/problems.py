@@ -406,15 +406,6 @@ def top_noisy_hosts(problems: DataFrame, triggers: DataFrame, items: DataFrame,
         F.col("top.n").cast("bigint").alias("top_count"))
 
 
-def host_group_targets(maintenances: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``(maintenanceid, hostid)`` for hosts a maintenance targets directly or by group."""
-    direct = maintenances.select("maintenanceid", F.explode("hostids").alias("hostid"))
-    by_group = (maintenances.select("maintenanceid", F.explode("groupids").alias("groupid"))
-                .join(host_groups(hosts).select("hostid", "groupid"), "groupid")
-                .select("maintenanceid", "hostid"))
-    return direct.unionByName(by_group).distinct()
-
-
 def problems_during_maintenance(problems: DataFrame, triggers: DataFrame, items: DataFrame,
                                 hosts: DataFrame, maintenances: DataFrame) -> DataFrame:
     """Problems that started inside a one-time period of a maintenance covering their host.

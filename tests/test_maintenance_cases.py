@@ -243,3 +243,10 @@ def test_apply_plan_appends_creates_once_and_is_idempotent(spark):
     again, _ = pw.maintenance_apply(nxt, plan.filter("action = 'update'"))
     assert [(p.start_date, p.period) for p in {r.name: r for r in again.collect()}["ПГ-4 Move"].timeperiods] == \
         [(50, 10), (300, 100)]
+
+
+def test_only_periods_that_reach_further_stay(spark):
+    periods = spark.createDataFrame([(1, 0, 10), (1, 0, 5), (1, 2, 10), (1, 3, 12), (1, 20, 30), (2, 2, 9), (2, 2, 9)],
+                                    "target int, m_start int, m_end int")
+    assert sorted(map(tuple, pw.outer_periods(periods, ["target"]).collect())) == [
+        (1, 0, 10), (1, 3, 12), (1, 20, 30), (2, 2, 9)]
