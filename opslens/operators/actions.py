@@ -78,9 +78,8 @@ def alert_coverage(problems: DataFrame, triggers: DataFrame, items: DataFrame, h
 
     An action fits a trigger when each kind among its conditions has a
     condition that names the trigger, one of its hosts or one of their groups.
-    Triggers that the same actions fit share one count of people, so the work
-    grows with the distinct sets of actions instead of with triggers times
-    people.
+    Triggers for which the same conditions hold share one count of actions and
+    people, so no trigger carries a list of its actions.
     """
     enabled = actions.where(F.col("status") == 0)
     open_problems = problems.where(F.col("r_clock") == 0).select("eventid", "objectid", "severity")
@@ -93,27 +92,28 @@ def alert_coverage(problems: DataFrame, triggers: DataFrame, items: DataFrame, h
         in_groups.select("objectid", F.lit("hostgroup").alias("kind"), F.col("groupid").alias("id")).distinct())
     conditions = enabled.select("actionid", F.inline("conditions")).where("kind IS NOT NULL").distinct()
     kinds = conditions.groupBy("actionid").agg(F.count_distinct("kind").alias("kinds"))
-    fitting = facts.join(conditions, ["kind", "id"]).groupBy("objectid", "actionid").agg(
-        F.count_distinct("kind").alias("met")).join(kinds, "actionid").where("met = kinds")
+    held = facts.join(conditions.select("kind", "id").distinct(), ["kind", "id"], "left_semi").groupBy("objectid").agg(
+        F.array_sort(F.collect_set(F.struct("kind", "id"))).alias("held"))
+    sets = held.groupBy("held").agg(F.min("objectid").alias("like"))  # named by one of its triggers
+    fitting = sets.select("like", F.inline("held")).join(conditions, ["kind", "id"]).groupBy("like", "actionid").agg(
+        F.count_distinct("kind").alias("met")).join(kinds, "actionid").where("met = kinds").select("like", "actionid")
     always = enabled.join(kinds, "actionid", "left_anti")
 
-    chosen = fitting.groupBy("objectid").agg(F.array_sort(F.collect_set("actionid")).alias("chosen"))
-    by_trigger = firing.join(chosen, "objectid", "left").withColumn(
-        "chosen", F.coalesce("chosen", F.array().cast("array<bigint>")))
     people = _action_targets(enabled, users, groups)
     to_all = people.join(always.select("actionid"), "actionid", "left_semi").groupBy("userid").agg(
         F.bool_or("reached").alias("always_reached"))
     # People whom unconditional actions target count once for all problems; sets add only others.
-    extra = by_trigger.select("chosen").distinct().select("chosen", F.explode("chosen").alias("actionid")).join(
-        people, "actionid").groupBy("chosen", "userid").agg(F.bool_or("reached").alias("reached")).join(
-        to_all, "userid", "left").groupBy("chosen").agg(
+    extra = fitting.join(people, "actionid").groupBy("like", "userid").agg(F.bool_or("reached").alias("reached")).join(
+        to_all, "userid", "left").groupBy("like").agg(
         F.count_if(F.col("always_reached").isNull()).alias("targets"),
         F.count_if(F.col("reached") & ~F.coalesce("always_reached", F.lit(False))).alias("reached"))
+    counts = sets.join(fitting.groupBy("like").agg(F.count(F.lit(1)).alias("chosen")), "like").join(extra, "like", "left")
+    by_trigger = held.join(counts, "held").select("objectid", "chosen", "targets", "reached")
     total = lambda rows, value: rows.select(value).scalar()
     count = lambda column, base: F.coalesce(F.col(column), F.lit(0)) + base
     reached = count("reached", total(to_all, F.count_if("always_reached")))
-    return open_problems.join(by_trigger, "objectid").join(extra, "chosen", "left").select(
+    return open_problems.join(by_trigger, "objectid", "left").select(
         "eventid", "objectid", "severity",
-        (F.size("chosen") + total(always, F.count(F.lit(1)))).cast("bigint").alias("actions"),
+        count("chosen", total(always, F.count(F.lit(1)))).alias("actions"),
         count("targets", total(to_all, F.count(F.lit(1)))).alias("targets"), reached.alias("reached"),
         (reached == 0).alias("silent"))

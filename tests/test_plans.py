@@ -49,3 +49,7 @@ def test_matches_are_not_shuffled_again(spark, sf0001, name):
     """Matches can far outnumber the rows of the tables, so each must leave its join as a row of the result."""
     after_last_join = _plan(JOBS[name](spark, sf0001)).split("Join")[0]
     assert "Exchange" not in after_last_join and "Aggregate" not in after_last_join
+
+
+def test_no_trigger_carries_a_list_of_its_actions(spark, sf0001):
+    assert "collect_set(actionid" not in _plan(JOBS["alert_coverage"](spark, sf0001))
