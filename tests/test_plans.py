@@ -44,7 +44,7 @@ def test_flagship_pushes_filters_and_prunes_columns(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name", ["problems_during_maintenance", "trigger_search"])
+@pytest.mark.parametrize("name", ["problems_during_maintenance", "item_search", "trigger_search"])
 def test_matches_are_not_shuffled_again(spark, sf0001, name):
     """Matches can far outnumber the rows of the tables, so each must leave its join as a row of the result."""
     after_last_join = _plan(JOBS[name](spark, sf0001)).split("Join")[0]
