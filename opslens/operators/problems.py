@@ -177,15 +177,19 @@ def open_problems(problems: DataFrame, triggers: DataFrame, items: DataFrame,
 # Ordered scans of each trigger's events, chunked by time.
 # ---------------------------------------------------------------------------
 
+def _trigger_chunks(events: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Trigger events, copies included, hash-partitioned by (objectid, chunk)."""
+    return (events.filter((F.col("source") == 0) & (F.col("object") == 0))
+            .withColumn("chunk", F.floor(F.col("clock") / chunk_seconds)).repartition("objectid", "chunk"))
+
+
 def _chunked_trigger_events(events: DataFrame, chunk_seconds: int) -> DataFrame:
     """Trigger events, one row per eventid, hash-partitioned by (objectid, chunk).
 
     Copies of an event are identical, so they share the chunk and are removed
     inside the partition without another shuffle.
     """
-    ev = (events.filter((F.col("source") == 0) & (F.col("object") == 0))
-          .withColumn("chunk", F.floor(F.col("clock") / chunk_seconds)))
-    return ev.repartition("objectid", "chunk").dropDuplicates(["objectid", "chunk", "eventid"])
+    return _trigger_chunks(events, chunk_seconds).dropDuplicates(["objectid", "chunk", "eventid"])
 
 
 def problems_from_events(events: DataFrame,
@@ -237,11 +241,13 @@ def flapping_triggers(events: DataFrame, min_changes: int = 10,
     """
     if 86400 % chunk_seconds:
         raise ValueError("chunk_seconds must divide a day")
-    ev = _chunked_trigger_events(events, chunk_seconds)
+    ev = _trigger_chunks(events, chunk_seconds)
     w = Window.partitionBy("objectid", "chunk").orderBy(*EVENT_ORDER)
     prev = F.lag("value").over(w)
-    ev = ev.withColumn("inner_change", F.when(prev.isNotNull() & (prev != F.col("value")), 1)
-                       .otherwise(0))
+    # Copies of an event follow each other in this order, so no table of seen ids is held in memory.
+    ev = ev.withColumns({
+        "inner_change": F.when(prev.isNotNull() & (prev != F.col("value")), 1).otherwise(0),
+        "copy": F.coalesce(F.lag("eventid").over(w) == F.col("eventid"), F.lit(False))}).where("NOT copy")
     chunks = ev.groupBy("objectid", "chunk").agg(
         F.min(F.struct(*EVENT_ORDER, "value")).alias("first"),
         F.max(F.struct(*EVENT_ORDER, "value")).alias("last"),

@@ -1,5 +1,7 @@
 """Physical plans: built-in expressions only, no Cartesian products, pushed-down filters."""
 
+import re
+
 import pytest
 
 from opslens.jobs import catalogue
@@ -53,3 +55,7 @@ def test_matches_are_not_shuffled_again(spark, sf0001, name):
 
 def test_no_trigger_carries_a_list_of_its_actions(spark, sf0001):
     assert "collect_set(actionid" not in _plan(JOBS["alert_coverage"](spark, sf0001))
+
+
+def test_flapping_triggers_hold_no_table_of_event_ids(spark, sf0001):
+    assert not re.search(r"keys=\[[^]]*eventid", _plan(JOBS["flapping_triggers"](spark, sf0001)))
