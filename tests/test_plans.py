@@ -59,3 +59,8 @@ def test_no_trigger_carries_a_list_of_its_actions(spark, sf0001):
 
 def test_flapping_triggers_hold_no_table_of_event_ids(spark, sf0001):
     assert not re.search(r"keys=\[[^]]*eventid", _plan(JOBS["flapping_triggers"](spark, sf0001)))
+
+
+@pytest.mark.parametrize("name", ["item_search", "trigger_search"])
+def test_requests_get_no_list_of_their_hosts_or_triggers(spark, sf0001, name):
+    assert not re.search(r"keys=\[request_id#\w+, (hostid|triggerid)#", _plan(JOBS[name](spark, sf0001)))
