@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import host, item, table, trigger
@@ -64,6 +65,36 @@ def test_entity_search_and_or(spark):
     assert found == {(2, 1), (2, 2), (3, 3), (4, 5)}
 
 
+@pytest.mark.parametrize("sent", [1_000_000, 0])
+def test_entity_search_equals_testing_every_criterion(spark, monkeypatch, sent):
+    monkeypatch.setattr(inv, "SENT_CRITERIA", sent)
+    pick = random.Random(3)
+    # Made-up requests, and entities whose rows differ in their labels.
+    criteria = [(i % 40, pick.choice("xy"), pick.choice(["a", "b", "ab", "c*"]), pick.choice(["exact", "substring", "wildcard"]))
+                for i in range(110)]
+    rows = [(pick.randrange(25), pick.choice("kl") if i % 3 else "k", pick.choice("xy"), pick.choice(["a", "ab", "Bc", "cab"]))
+            for i in range(70)]
+    requests = spark.createDataFrame([(r, "host", f, t, m, "and" if r % 2 else "or") for r, f, t, m in criteria],
+                                     "request_id long, entity string, field string, term string, mode string, combine string")
+    fields = spark.createDataFrame([("host", f, i, label, v) for i, label, f, v in rows],
+                                   "entity string, field string, entity_id long, label string, value string")
+
+    def matches(term, mode, value):
+        if mode == "exact":
+            return term == value
+        return term in value.lower() if mode == "substring" else value.lower() == term or term == "c*" and value[0] == "c"
+
+    expected = set()
+    for request in range(40):
+        wanted = {c[1:] for c in criteria if c[0] == request}
+        for entity in {row[0] for row in rows}:
+            hits = [(c, label) for c in wanted for i, label, f, v in rows if i == entity and f == c[0] and matches(*c[1:], v)]
+            if hits and (request % 2 == 0 or {c for c, _ in hits} == wanted):
+                expected.add((request, entity, min(label for _, label in hits)))
+    found = [(r.request_id, r.entity_id, r.label) for r in inv.entity_search(requests, fields).collect()]
+    assert len(expected) > 100 and sorted(found) == sorted(expected)
+
+
 def test_trigger_flags_need_every_item_enabled(spark):
     hosts = _hosts(spark)
     items = table(spark, "host_items", [item(11, 1), item(12, 1, status=1)])

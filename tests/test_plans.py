@@ -53,6 +53,12 @@ def test_matches_are_not_shuffled_again(spark, sf0001, name):
     assert "Exchange" not in after_last_join and "Aggregate" not in after_last_join
 
 
+def test_found_entities_are_not_shuffled(spark, sf0001):
+    """Requests multiply what they find, so no shuffle or aggregate may follow where entities meet them."""
+    plan = _plan(JOBS["entity_search"](spark, sf0001))
+    assert not re.search(r"(Exchange|keys=).*request_id.*entity_id", plan)
+
+
 def test_no_trigger_carries_a_list_of_its_actions(spark, sf0001):
     assert "collect_set(actionid" not in _plan(JOBS["alert_coverage"](spark, sf0001))
 
