@@ -53,6 +53,12 @@ def test_matches_are_not_shuffled_again(spark, sf0001, name):
     assert "Exchange" not in after_last_join and "Aggregate" not in after_last_join
 
 
+@pytest.mark.parametrize("name", ["item_search", "trigger_search"])
+def test_rows_are_not_gathered_by_host_group(spark, sf0001, name):
+    """There may be few groups, so a task that holds all rows of one would grow with the table."""
+    assert not re.search(r"SortMergeJoin \[groupid#\w+\], \[groupid#\w+\], Inner, \(", _plan(JOBS[name](spark, sf0001)))
+
+
 def test_found_entities_are_not_shuffled(spark, sf0001):
     """Requests multiply what they find, so no shuffle or aggregate may follow where entities meet them."""
     plan = _plan(JOBS["entity_search"](spark, sf0001))
