@@ -14,11 +14,14 @@ from itertools import chain
 
 import numpy as np
 
-from opslens.llm.tokenization import KNOWN_PIECES, TEXTS_AT_ONCE, Encoder
+from opslens.llm.tokenization import TEXTS_AT_ONCE, Encoder
+
+# Some 100 MB in a worker, and as much again for what was known before.
+KNOWN_PIECES = 500_000
 
 WORDS_AT_ONCE = 200
-#: How byte-level vocabularies write a blank.
-BLANK = "Ġ"
+#: How byte-level vocabularies write a blank and a line feed.
+WRITTEN = {" ": "Ġ", "\n": "Ċ"}
 MARK_AFTER_NO_WORD = re.compile(r"[,.](?<![^\W_].)[ \n]")
 
 
@@ -28,8 +31,9 @@ class ByteLevelEncoder(Encoder):
     def __init__(self, definition: str):
         super().__init__(definition, keeps_blanks=True)
         vocabulary = self.tokenizer.get_vocab()
-        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.starts_word[[i for token, i in vocabulary.items() if token[0] == BLANK]] = True
+        self.starts = {mark: np.zeros(max(vocabulary.values()) + 1, bool) for mark in WRITTEN}
+        for mark, written in WRITTEN.items():
+            self.starts[mark][[i for token, i in vocabulary.items() if token[0] == written]] = True
         self.ends = {f"{mark}\n": self.marks[mark] for mark in ",."}
         self.seldom: dict[str, bytes] = {}
         self.pieces = dict(self.ends)
@@ -41,43 +45,44 @@ class ByteLevelEncoder(Encoder):
             cut = cut.replace(", ", " ,\n ").replace(". ", " .\n ")
         return cut.split(" ")
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Remember the ids of words of letters that follow a blank.
+    def _ids(self, words: list[str], mark: str) -> dict[str, bytes]:
+        """Ids of words that follow a blank or a lone line feed, with those of that mark.
 
-        Only the first token of such a word starts with the blank, so the ids of
+        Only the first token of such a word starts with the mark, so the ids of
         many words are cut there.
         """
         groups = [words[start:start + WORDS_AT_ONCE] for start in range(0, len(words), WORDS_AT_ONCE)]
-        found = self.tokenizer.encode_batch_fast([" " + " ".join(group) for group in groups], add_special_tokens=False)
-        for group, encoded in zip(groups, found):
+        texts, known = [mark + mark.join(group) for group in groups], {}
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(encoded.ids, "<u4")
-            starts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
+            starts = (4 * np.flatnonzero(self.starts[mark][ids])).tolist()
             if len(starts) == len(group):
                 data = ids.tobytes()
-                self.pieces.update(zip(group, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]))
+                known.update(zip(group, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]))
             else:
-                self.pieces.update((word, self.directly(" " + word)) for word in group)
+                known.update((word, self.directly(mark + word)) for word in group)
+        return known
 
     def _learn(self, pieces: set[str]) -> None:
         seldom = self.seldom
         again = [piece for piece in pieces if piece in seldom]
         self.pieces.update((piece, seldom[piece]) for piece in again)
-        pieces = pieces.difference(again)
-        plain = {piece for piece in pieces if piece.isalpha()}
-        cuts = {}  # other pieces: what stands before the word, the word and the mark that ends it
-        for piece in pieces.difference(plain):
+        words, lines, cuts = set(), set(), []  # cuts: pieces that aren't one word after a blank
+        for piece in pieces.difference(again):
+            if piece.isalpha():
+                words.add(piece)
+                continue
             line = piece.removeprefix("\n")
             if line and not line[0].isspace() and not line[-1].isspace():
                 end = line[-1] if line[-1] in ",." and line[-2:-1].isalnum() else ""
-                cuts[piece] = ("\n" if line != piece else "", line[:len(line) - len(end)], end)
-        stems = {word for start, word, _ in cuts.values() if not start and word.isalpha()}
-        self._learn_words(list(stems.union(plain).difference(self.pieces)))
-        others = list({word if start else " " + word for start, word, _ in cuts.values() if start or word not in stems})
-        known = dict(zip(others, [np.array(encoded.ids, "<u4").tobytes() for encoded in
-                                  self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]))
-        for piece, (start, word, end) in cuts.items():
-            ids = known[word] if start else self.pieces[word] if word in stems else known[" " + word]
-            self.pieces[piece] = self.marks[start] + ids + self.marks[end]
+                word = line[:len(line) - len(end)]
+                (words if line == piece else lines).add(word)
+                if word != piece:
+                    cuts.append((piece, line != piece, word, end))
+        self.pieces.update(self._ids(list(words.difference(self.pieces)), " "))
+        after_feed = self._ids(list(lines), "\n")
+        self.pieces.update([(piece, (after_feed if feed else self.pieces)[word] + self.marks[end])
+                            for piece, feed, word, end in cuts])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each whole text."""

@@ -34,3 +34,20 @@ def test_forgetting_words_changes_nothing(encoder, monkeypatch):
     monkeypatch.setattr(byte_level, "KNOWN_PIECES", 5)
     monkeypatch.setattr(byte_level, "TEXTS_AT_ONCE", 2)
     check(encoder, [f"One word{chr(97 + i % 9)} comes, another\ngoes. Some{i} stay" for i in range(40)])
+
+
+def test_new_words_of_any_kind_are_encoded_many_at_once(monkeypatch):
+    own = byte_level.ByteLevelEncoder(read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    tokenizer, given_texts = own.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given_texts.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+        def encode(self, text, **options):
+            return tokenizer.encode(text, **options)
+
+    own.tokenizer = Counting()
+    check(own, ["Start " + " ".join(f"a-{i} (b{i}), c{i}\nd{i}" for i in range(500))])
+    assert 0 < len(given_texts) < 20
