@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from opslens.operators import problems as ops
 from opslens.plans import inventory, maintenance, problems
+from opslens.sources import sinks
 from opslens.sources.sinks import report_csv_sink
 from opslens.sources.tables import Tables
 
@@ -72,3 +74,23 @@ def test_report_files_follow_the_owners_sizes(spark, tmp_path):
         files.setdefault(file.parent.name, []).append(len(file.read_text().splitlines()) - 1)
     assert len(files) == 62 and sum(map(sum, files.values())) == len(rows)
     assert 5 < len(files.pop("folder=large")) <= 10 and all(own == [1] for own in files.values())
+
+
+def test_report_folders_on_a_mounted_disk_equal_those_of_sparks_writer(spark, tmp_path, monkeypatch):
+    owners = ["a b", "a/b:c", "x=1%{y}[z]^'\"#*?\\", "new\nline", "é", "", None]
+    texts = ['say "no"', "semi;colon", "two\nlines", " blank ", "back\\slash", "", None, "ü"]
+    rows = [(owner, number, text) for owner in owners for number, text in enumerate(texts)]
+    report = spark.createDataFrame(rows, "owner string, number int, text string")
+
+    def written(name):
+        path = report_csv_sink(report, str(tmp_path / name), columns=["text", "number"], partition_by=["owner"])
+        report_csv_sink(report.where("number = 1"), path, columns=["text", "number"], partition_by=["owner"], mode="append")
+        with pytest.raises(AnalysisException):
+            report_csv_sink(report, path, partition_by=["owner"])
+        assert (Path(path) / "_SUCCESS").exists()
+        return sorted((file.parent.name, sorted(file.read_bytes().split(b"\n"))) for file in Path(path).glob("*/*.csv"))
+
+    ours = written("ours")
+    assert not list((tmp_path / "ours").glob("*/.*"))  # Spark's writer leaves a checksum file beside each file
+    monkeypatch.setattr(sinks, "mounted_path", lambda *_: None)
+    assert ours == written("sparks") and len({folder for folder, _ in ours}) == 6
