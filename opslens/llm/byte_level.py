@@ -3,6 +3,7 @@
 Texts are cut where such tokenizers always cut: before a blank or a lone line
 feed, and before a comma or full stop that ends a word.  New words go to the
 tokenizer many at a time, and a worker remembers the words that keep coming.
+Arrow cuts and joins, so Python looks up each distinct word once for many texts.
 """
 
 from __future__ import annotations
@@ -10,16 +11,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from opslens.llm.tokenization import TEXTS_AT_ONCE, Encoder
+from opslens.llm.tokenization import Encoder
 
 # Some 100 MB in a worker, and as much again for what was known before.
 KNOWN_PIECES = 500_000
 
 WORDS_AT_ONCE = 200
+TEXTS_AT_ONCE = 1024
+BLANK, NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar(b"", pa.large_binary())
 #: How byte-level vocabularies write a blank and a line feed.
 WRITTEN = {" ": "Ġ", "\n": "Ċ"}
 MARK_AFTER_NO_WORD = re.compile(r"[,.](?<![^\W_].)[ \n]")
@@ -39,11 +43,12 @@ class ByteLevelEncoder(Encoder):
         self.pieces = dict(self.ends)
 
     @staticmethod
-    def _split(text: str) -> list[str]:
+    def _spaced(text: str) -> str:
+        """The text with a blank at every place to cut."""
         cut = text.replace("\n", " \n")
         if not MARK_AFTER_NO_WORD.search(text):
             cut = cut.replace(", ", " ,\n ").replace(". ", " .\n ")
-        return cut.split(" ")
+        return cut
 
     def _ids(self, words: list[str], mark: str) -> dict[str, bytes]:
         """Ids of words that follow a blank or a lone line feed, with those of that mark.
@@ -89,17 +94,21 @@ class ByteLevelEncoder(Encoder):
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             if len(self.pieces) > KNOWN_PIECES:  # what doesn't come again before the next time is forgotten then
                 self.seldom, self.pieces = self.pieces, dict(self.ends)
-            split = [self._split(text) for text in texts[start:start + TEXTS_AT_ONCE]]
-            self._learn(set(chain.from_iterable(pieces[1:] for pieces in split)).difference(self.pieces))
-            for text, pieces in zip(texts[start:], split):
-                first = pieces[0]
-                if len(pieces) > 1 and first and not first[-1].isspace():
-                    try:
-                        yield self.directly(first) + b"".join(map(self.pieces.__getitem__, pieces[1:]))
-                        continue
-                    except KeyError:
-                        pass
-                yield self.directly(text)
+            own = texts[start:start + TEXTS_AT_ONCE]
+            split = pc.split_pattern(pa.array(map(self._spaced, own), pa.large_string(), size=len(own)), " ")
+            ends = split.offsets.to_numpy()
+            firsts = split.values.take(pa.array(ends[:-1])).to_pylist()
+            others = np.ones(len(split.values), bool)
+            others[ends[:-1]] = False
+            pieces = split.values.filter(pa.array(others)).dictionary_encode()
+            every = pa.ListArray.from_arrays(pa.array([0, len(pieces.dictionary)], pa.int32()), pieces.dictionary)
+            distinct = pc.binary_join(every, BLANK)[0].as_py().split(" ")  # much faster than to_pylist
+            self._learn(set(distinct).difference(self.pieces))
+            ids = pa.array(map(self.pieces.get, distinct), pa.large_binary(), size=len(distinct)).take(pieces.indices)
+            ends = ends - np.arange(len(ends))
+            rests = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), NOTHING).to_pylist()
+            for text, first, rest in zip(own, firsts, rests):  # a text without a rest, or with unknown pieces, goes whole
+                yield self.directly(first) + rest if rest and first and not first[-1].isspace() else self.directly(text)
 
 
 @lru_cache(maxsize=2)

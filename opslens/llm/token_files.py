@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opslens.llm.byte_level import byte_level_encoder
+from opslens.llm.byte_level import TEXTS_AT_ONCE, byte_level_encoder
 from opslens.llm.huffman import CHECKPOINT, Code, code_lengths
 from opslens.llm.ranges import range_bounds
 from opslens.llm.storage import stored
-from opslens.llm.tokenization import TEXTS_AT_ONCE, encoder
+from opslens.llm.tokenization import encoder
 
 BLOCK_TOKENS = 1 << 20
 PART_TOKENS = 1 << 22

@@ -51,3 +51,21 @@ def test_new_words_of_any_kind_are_encoded_many_at_once(monkeypatch):
     own.tokenizer = Counting()
     check(own, ["Start " + " ".join(f"a-{i} (b{i}), c{i}\nd{i}" for i in range(500))])
     assert 0 < len(given_texts) < 20
+
+
+def test_a_word_is_looked_up_once_for_many_texts(encoder, monkeypatch):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+        def __getitem__(self, key):
+            self.asked += 1
+            return super().__getitem__(key)
+
+    monkeypatch.setattr(encoder, "pieces", Counted(encoder.pieces))
+    texts = ["one two three two one"] * 200
+    assert list(encoder.encode(texts)) == [encoder.directly(text) for text in texts]
+    assert encoder.pieces.asked <= 6
