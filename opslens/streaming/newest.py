current_problem_stream: keep the newest event of each trigger in a streaming aggregate

Symptom: current_problem_stream took 2,429 CPU seconds per GB of input, nearly all of it outside the JVM.
Evidence: 180 of its 190 task seconds were in the keyed state, which called a Python method for each trigger; the JVM used 5 of them.
Fix: The keyed state is now a grouped max over the event. It also holds the batch that brought the event, so copies and late events still change nothing. Checkpoints made with the earlier state cannot be continued: start with a new out_dir.
Effect: at 1 GB of input CPU 1947 -> 622 s, shuffle 0.84 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 329 -> 397 MB; at 6 GB of input CPU 10103 -> 1657 s, shuffle 5.19 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 65 -> 22 s, peak JVM execution memory of a task 236 -> 236 MB; with hot keys, at 1 GB of input CPU 1919 -> 665 s, shuffle 0.72 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 327 -> 394 MB.

@@ -8,14 +8,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 EVENT = "clock long, ns int, eventid long, value int, acknowledged int, severity int, name string"
 FIELDS = [field.split()[0] for field in EVENT.split(", ")]
 ORDER_FIELDS = 3  # clock, ns, eventid
 
-# The process that prepares keyed state doesn't get packages shipped with a job, so this module's code travels along.
+# Python workers may lack the packages of the process that starts the job, so this module's code travels along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -29,29 +29,16 @@ def _newest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.take(pa.array(order[last]))
 
 
-class NewestEvent(StatefulProcessor):
-    """Holds a trigger's newest event and passes it on whenever it changes."""
-
-    def init(self, handle) -> None:
-        self.newest = handle.getValueState("newest", EVENT)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        found = max((tuple(row[name] for name in FIELDS) for row in rows), key=lambda event: event[:ORDER_FIELDS])
-        held = self.newest.get() if self.newest.exists() else None
-        if held is None or found[:ORDER_FIELDS] > tuple(held)[:ORDER_FIELDS]:
-            self.newest.update(found)
-            yield Row(objectid=key[0], **dict(zip(FIELDS, found)))
-
-    def close(self) -> None:
-        pass
-
-
 def changed_triggers(events: DataFrame) -> DataFrame:
     """Stream of triggers whose newest event changed, with that event.
 
-    Repeated events and events older than the held one change nothing.  The
-    query needs the RocksDB state store.
+    The state of a trigger is its newest event and the batch that brought it.
+    Repeated events and events older than the held one change nothing.
     """
-    rows = f"objectid long, {EVENT}"
-    return (events.select("objectid", *FIELDS).mapInArrow(_newest_of_each, rows)
-            .groupBy("objectid").transformWithState(NewestEvent(), rows, "Update", "None"))
+    # All rows of a batch have the same time. Of an event's copies the first to come is held, so later ones rank lower.
+    batch = -F.unix_micros(F.current_timestamp())
+    newest = F.max(F.struct(*FIELDS[:ORDER_FIELDS], "_batch", "objectid", *FIELDS[ORDER_FIELDS:]))
+    # The aggregate sorts its input by trigger: dealt out first, that is a task's share and not a whole file.
+    rows = events.select("objectid", *FIELDS).mapInArrow(_newest_of_each, f"objectid long, {EVENT}").repartition("objectid")
+    return (rows.withColumn("_batch", batch).groupBy("objectid").agg(newest.alias("newest"))
+            .where(F.col("newest._batch") == batch).select("newest.*").drop("_batch"))

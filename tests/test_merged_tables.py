@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from opslens.plans import problems, streams
 from opslens.sources.tables import Tables
+from opslens.streaming import runner
 from opslens.streaming.merged import MergedTable
+from opslens.streaming.newest import changed_triggers
 
 AS_OF = 1767225600
 
@@ -87,3 +89,22 @@ def test_message_counts_are_served_while_the_stream_runs(spark, sf0001, tmp_path
         so_far = Tables(spark, base).landed_messages
         expected = so_far.groupBy("path", "body").agg(F.min("message_id"), F.min("received_at"), F.count("*"))
         assert sorted(streams.distinct_messages(spark, out).collect()) == sorted(expected.collect())
+
+
+def test_only_changed_triggers_leave_the_keyed_state(spark, tmp_path):
+    fields = "eventid long, objectid long, clock long, ns int, value int, acknowledged int, severity int, name string"
+    event = lambda eventid, trigger, clock, name="made up for the test": (eventid, trigger, clock, 0, 1, 0, 3, name)
+    land = lambda rows: spark.createDataFrame(rows, fields).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    batches, query = [], None
+    for rows in ([event(1, 7, 100), event(2, 7, 200), event(2, 7, 200), event(3, 8, 100, None), event(4, None, 100)],
+                 [event(2, 7, 200), event(1, 7, 100), event(5, 8, 90), event(6, 8, None)],  # copies and older events
+                 [event(7, 7, 200), event(8, 8, 99)]):
+        land(rows)
+        changed = changed_triggers(runner.stream_parquet(spark, f"{tmp_path}/in", fields))
+        query = runner.run(runner.batch_stream(changed, lambda batch, _: batches.append(
+            {(r.objectid, r.eventid, r.clock, r.name) for r in batch.collect()}), f"{tmp_path}/checkpoint"))
+    made_up = "made up for the test"
+    assert [b for b in batches if b] == [{(7, 2, 200, made_up), (8, 3, 100, None), (None, 4, 100, made_up)},
+                                         {(7, 7, 200, made_up)}]
+    # Millions of triggers may change in a batch, so none may cost a call of Python.
+    assert query.lastProgress["stateOperators"][0]["operatorName"] == "stateStoreSave"
